@@ -67,3 +67,18 @@ def previous(df: DataFrame, keys: list[str], order: list[str], bucket: str,
     joined = local.join(carried, on=[*keys, bucket], how="inner")
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
     return joined.withColumns({prefix + c: prev[c] for c in carry}).drop("_prev_local", "_prev_bucket")
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], bucket: str, value: str,
+                out: str) -> DataFrame:
+    """Sum of ``value`` over the key's rows up to and including this one in ``order``."""
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_sum_local", F.sum(value).over(in_bucket))
+    summary = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_in_bucket"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(*keys, bucket, F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0))
+                             .alias("_offset"))
+    return (local.join(offsets, on=[*keys, bucket], how="inner")
+            .withColumn(out, F.col("_offset") + F.col("_sum_local"))
+            .drop("_offset", "_sum_local"))
