@@ -19,11 +19,13 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_record(admissions: DataFrame, out_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Fit on the train side, save the model, score the test side, record run metrics
-    and write the weights as JSON. Returns (model, weights, evaluation)."""
+    """Fit on the train side, save the model and load it back, score the test side with
+    the loaded copy, record run metrics and write the weights as JSON.
+    Returns (model, weights, evaluation)."""
     spark = admissions.sparkSession
     fitted = model.fit(model.model_rows(admissions, "train"))
     fitted.write().overwrite().save(f"{out_dir}/model")
+    fitted = PipelineModel.load(f"{out_dir}/model")
     weights = model.feature_weights(fitted)
     sinks.write_json(weights.coalesce(1), f"{out_dir}/feature_weights")
     evaluation = model.evaluate(model.predict(fitted, model.model_rows(admissions, "test")))

@@ -43,11 +43,3 @@ def append_run_metrics(spark: SparkSession, path: str, run_id: str, stage: str,
     df = spark.createDataFrame(rows, "run_id string, stage string, name string, value string, "
                                      "numeric_value double, recorded_at timestamp")
     df.write.mode("append").parquet(path)
-
-
-def observed_counts(df: DataFrame, name: str):
-    """Attach a row-count observation to ``df``; read it after an action from the
-    returned ``Observation`` (no extra pass over the data)."""
-    from pyspark.sql import Observation
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens import schemas
 
+# A nullValue that never occurs in text: only unquoted empty fields read as NULL.
+NO_NULL_MARKER = "\u0000"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<tables_dir>/<name>.parquet``; Spark prunes and pushes down."""
@@ -16,11 +19,13 @@ def read_admissions_csv(spark: SparkSession, path: str) -> DataFrame:
     """The admissions export: CSV with a header, bound to the fixed schema.
 
     Fields that do not parse as their column's type become NULL (PERMISSIVE mode),
-    and text keeps its surrounding white space.
+    and text keeps its surrounding white space. An unquoted empty field is NULL and
+    a quoted empty field ("") is empty text, so the two stay apart.
     """
     return (spark.read.schema(schemas.ADMISSIONS)
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("nullValue", NO_NULL_MARKER)
             .option("dateFormat", "yyyy-MM-dd")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
