@@ -45,7 +45,7 @@ def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -
         "readmission_rate": rate["readmission_rate"], "total_patients": rate["total_patients"],
         "total_cost": costs["total_cost"], "readmission_cost": costs["readmission_cost"],
         "cost_savings_potential": costs["cost_savings_potential"]})
-    train_and_record(enriched, f"{out_dir}/model")
+    train_and_record(enriched, f"{out_dir}/model", f"{out_dir}/run_metrics", run_id)
     return enriched
 
 

@@ -18,7 +18,8 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.train_test_split(read_table(spark, tables_dir, "admissions"))
 
 
-def train_and_record(admissions: DataFrame, out_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+def train_and_record(admissions: DataFrame, out_dir: str, metrics_path: str | None = None,
+                     run_id: str | None = None) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit on the train side, save the model and load it back, score the test side with
     the loaded copy, record run metrics and write the weights as JSON.
     Returns (model, weights, evaluation)."""
@@ -31,7 +32,7 @@ def train_and_record(admissions: DataFrame, out_dir: str) -> tuple[PipelineModel
     evaluation = model.evaluate(model.predict(fitted, model.model_rows(admissions, "test")))
     row = evaluation.first()
     params = {f"param_{k}": v for k, v in model.LR_PARAMS.items()}
-    sinks.append_run_metrics(spark, f"{out_dir}/run_metrics", uuid.uuid4().hex, "train",
+    sinks.append_run_metrics(spark, metrics_path or f"{out_dir}/run_metrics", run_id or uuid.uuid4().hex, "train",
                              {"auc_roc": row["auc_roc"], "test_rows": row["test_rows"], **params})
     return fitted, weights, evaluation
 
