@@ -53,8 +53,7 @@ def has_kind(v: Column, name: str, kind: str) -> Column:
     if kind == "string":
         return t == "STRING"
     if kind == "datetime":
-        return (t == "STRING") & F.try_variant_get(v, f"$.{name}", "string").rlike(ISO_DATETIME) \
-            & iso_timestamp(F.try_variant_get(v, f"$.{name}", "string")).isNotNull()
+        return (t == "STRING") & iso_timestamp(F.try_variant_get(v, f"$.{name}", "string")).isNotNull()
     raise ValueError(f"unknown field kind {kind}")
 
 
@@ -71,22 +70,26 @@ def typed(v: Column, name: str, kind: str) -> Column:
     return F.when(has_kind(v, name, kind), F.try_variant_get(v, f"$.{name}", spark_type))
 
 
-def reject_reason(value: str | Column = "value") -> Column:
+def reject_reason(value: str | Column = "value", v: Column | None = None) -> Column:
     """First failed rule of a message, or NULL when it is accepted:
-    'null_value', 'not_json', 'bad_patient_id', 'bad_timestamp'."""
+    'null_value', 'not_json', 'bad_patient_id', 'bad_timestamp'.
+
+    ``v`` is the message already parsed with :func:`parsed` (parse once per row and
+    pass the column, since branches of a CASE are not shared between conditions).
+    """
     text = col(value)
-    v = parsed(text)
+    v = parsed(text) if v is None else v
     return (F.when(text.isNull(), F.lit("null_value"))
-            .when(~is_object(text), F.lit("not_json"))
+            .when(~(v.isNotNull() & text.rlike(r"^\s*\{")), F.lit("not_json"))
             .when(~F.coalesce(has_kind(v, "patient_id", "long"), F.lit(False)), F.lit("bad_patient_id"))
             .when(~F.coalesce(has_kind(v, "timestamp", "datetime"), F.lit(False)), F.lit("bad_timestamp")))
 
 
-def complies(value: Column, fields: list[tuple[str, str]]) -> Column:
+def complies(value: Column, fields: list[tuple[str, str]], v: Column | None = None) -> Column:
     """A JSON object with patient_id and timestamp present and non-null, and every
-    listed field that is present and non-null of its kind."""
-    v = parsed(value)
-    ok = is_object(value) & is_present(v, "patient_id") & is_present(v, "timestamp")
+    listed field that is present and non-null of its kind (``v``: the parsed message)."""
+    v = parsed(value) if v is None else v
+    ok = v.isNotNull() & value.rlike(r"^\s*\{") & is_present(v, "patient_id") & is_present(v, "timestamp")
     for name, kind in fields:
         ok = ok & (~is_present(v, name) | has_kind(v, name, kind))
     return F.coalesce(ok, F.lit(False))

@@ -21,8 +21,20 @@ def topic_rows(feed: DataFrame, topic: str) -> DataFrame:
     return feed.where(F.col("topic") == topic)
 
 
+def with_parsed(feed: DataFrame) -> DataFrame:
+    """Add ``_v``, the message parsed once as VARIANT (NULL when not complete JSON).
+
+    The parse is the output of a one-element ``explode``: a filter on ``_v`` cannot
+    be pushed below it, so the optimizer cannot copy the parse into every branch of
+    the acceptance rules (a plain projection would be inlined into the filter).
+    """
+    return feed.select("*", F.explode(F.array(ff.parsed("value"))).alias("_v"))
+
+
 def accepted(feed: DataFrame) -> DataFrame:
-    return feed.where(ff.reject_reason("value").isNull())
+    """Messages that pass all four acceptance rules (with their parsed ``_v``)."""
+    p = with_parsed(feed)
+    return p.where(ff.reject_reason("value", F.col("_v")).isNull())
 
 
 def typed_events(messages: DataFrame, topic: str) -> DataFrame:
@@ -31,7 +43,7 @@ def typed_events(messages: DataFrame, topic: str) -> DataFrame:
     event_time is the message timestamp; other columns take the field of the same
     name and are NULL when absent, JSON null or of another JSON type.
     """
-    v = ff.parsed("value")
+    v = F.col("_v")
     cols = []
     for name, kind in schemas.FEED_FIELDS[topic]:
         out = "event_time" if name == "timestamp" else name
@@ -47,7 +59,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Rejected messages with the first reason, one row per (topic, partition, offset)."""
-    return (feed.withColumn("reason", ff.reject_reason("value"))
+    return (with_parsed(feed).withColumn("reason", ff.reject_reason("value", F.col("_v")))
             .where(F.col("reason").isNotNull())
             .dropDuplicates(MESSAGE_KEY)
             .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason"))
@@ -57,14 +69,15 @@ def schema_compliance(feed: DataFrame) -> DataFrame:
     """Per topic and overall ('all'): distinct messages, compliant ones and the percent."""
     ok = None
     for topic, fields in schemas.FEED_FIELDS.items():
-        test = ff.complies(F.col("value"), fields)
+        test = ff.complies(F.col("value"), fields, F.col("_v"))
         ok = F.when(F.col("topic") == topic, test) if ok is None else ok.when(F.col("topic") == topic, test)
-    msgs = feed.dropDuplicates(MESSAGE_KEY).withColumn("_ok", ok.otherwise(F.lit(False)))
+    msgs = with_parsed(feed.dropDuplicates(MESSAGE_KEY)).withColumn("_ok", ok.otherwise(F.lit(False)))
 
     def summary(df):
         return df.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_ok")).alias("compliant"))
     per_topic = summary(msgs.groupBy("topic"))
-    overall = summary(msgs).select(F.lit("all").alias("topic"), "*")
-    out = per_topic.unionByName(overall)
+    out = per_topic.unionByName(per_topic.agg(
+        F.lit("all").alias("topic"), F.coalesce(F.sum("messages"), F.lit(0)).cast("bigint").alias("messages"),
+        F.coalesce(F.sum("compliant"), F.lit(0)).cast("bigint").alias("compliant")))
     return out.withColumn("compliance_pct",
                           F.try_divide(F.col("compliant").cast("double") * 100.0, F.col("messages").cast("double")))
