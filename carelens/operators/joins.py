@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.session import checkpoint_base
+
 # Largest number of rows a dimension may have to be shipped whole to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -17,6 +19,7 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     it is returned unmarked and the join shuffles as usual; AQE may still switch
     strategy at run time.
     """
+    checkpoint_base(df.sparkSession)
     materialised = df.checkpoint(eager=True)
     if materialised.count() <= max_rows:
         return F.broadcast(materialised)
@@ -26,6 +29,7 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 def require_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Like :func:`bounded`, but a table above the bound is an error (for pairings
     whose output is a product with the table)."""
+    checkpoint_base(df.sparkSession)
     materialised = df.checkpoint(eager=True)
     n = materialised.count()
     if n > max_rows:

@@ -5,7 +5,8 @@ which fails when one key (a clearing account, a busy service) holds a large shar
 of the rows. These helpers window over ``(key, time bucket)`` instead -- a group is
 bounded by the key's rate times the bucket width -- and carry what crosses a
 bucket boundary through a small per-bucket summary table (one row per key and
-non-empty bucket).
+non-empty bucket). The summary is a grouped aggregate of the input, combined
+map-side, so its shuffle carries one row per (key, bucket) per task, not the rows.
 """
 
 from __future__ import annotations

@@ -35,20 +35,26 @@ def build_session(master: str | None = None, app_name: str = "carelens",
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the cluster's shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, registering it with the context.
 
     The base is ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without either gets a local temporary base, which
-    is then registered as its checkpoint folder.
+    Only a local-mode session without either gets a local temporary base.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="carelens-")
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for ``name`` under the session's shared checkpoint folder."""
+    base = checkpoint_base(spark)
     path = base.rstrip("/") + f"/carelens/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
