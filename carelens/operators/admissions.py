@@ -170,3 +170,38 @@ def means_with_defaults(df: DataFrame) -> DataFrame:
 def head_sample(df: DataFrame, n: int = 1000, key: str = "admission_id") -> DataFrame:
     """The first ``n`` lines in key order (a top-k: each task keeps its own first n)."""
     return df.orderBy(F.col(key).asc()).limit(n)
+
+
+def readmitted_only(df: DataFrame) -> DataFrame:
+    """Lines whose readmission label is exactly 'Yes'."""
+    return df.where(_readmitted())
+
+
+# Stays are ordered per patient in buckets of this many days of admission date.
+STAY_BUCKET_DAYS = 31
+READMISSION_WINDOW_DAYS = 30
+_NO_DATE = -1_000_000_000
+
+
+def readmission_intervals(df: DataFrame, bucket_days: int = STAY_BUCKET_DAYS) -> DataFrame:
+    """Per distinct stay: days from its discharge to the same patient's next admission,
+    and whether that next admission falls within 30 days.
+
+    Stays of a patient are ordered by admission date (missing dates first), then
+    admission_id. One patient may hold very many stays, so the "next stay" is found
+    with the bucketed helper (in reverse order) rather than one window per patient.
+    """
+    from carelens.operators.series import previous
+    stays = df.dropDuplicates(["admission_id"]).select(
+        "admission_id", "patient_id", "admission_date", "discharge_date", "readmitted_30_days")
+    day = F.coalesce(F.unix_date("admission_date"), F.lit(_NO_DATE))
+    rev = stays.withColumns({"_r": -day, "_rid": -F.col("admission_id")})
+    rev = rev.withColumn("_b", F.floor(F.col("_r") / F.lit(bucket_days)).cast("long"))
+    nxt = previous(rev, ["patient_id"], ["_r", "_rid"], "_b", ["admission_id", "admission_date"], prefix="next_")
+    days = F.datediff(F.col("next_admission_date"), F.col("discharge_date"))
+    return nxt.select(
+        "admission_id", "patient_id", "admission_date", "discharge_date",
+        F.col("next_admission_id"), F.col("next_admission_date"),
+        days.alias("days_to_next_admission"),
+        F.coalesce(days.between(0, READMISSION_WINDOW_DAYS), F.lit(False)).alias("readmitted_within_30_days"),
+        "readmitted_30_days")

@@ -159,3 +159,20 @@ def detection_quality(scored: DataFrame, predicted: str = "is_fraud", actual: st
              pct(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision_pct"),
              pct(F.col("fp"), F.col("transactions")).alias("fp_share_pct"),
              pct(F.col("fp"), F.col("fp") + F.col("tn")).alias("fpr_pct"))
+
+
+def account_profile(scored: DataFrame) -> DataFrame:
+    """Per account and UTC month: transactions, flagged, labelled fraud, true positives,
+    precision and recall of the rule score. Combined map-side, so the clearing
+    account costs one partial row per task."""
+    from carelens.functions.common import utc_month
+    g = scored.groupBy("account_id", utc_month("event_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("is_fraud")).alias("flagged"),
+        F.count_if(F.col("is_fraud_actual")).alias("labelled_fraud"),
+        F.count_if(F.col("is_fraud") & F.col("is_fraud_actual")).alias("true_positives"),
+        F.avg("risk_score").alias("avg_risk_score"))
+    return g.withColumns({
+        "precision_pct": pct(F.col("true_positives"), F.col("flagged"), None),
+        "recall_pct": pct(F.col("true_positives"), F.col("labelled_fraud"), None),
+    })

@@ -194,3 +194,22 @@ def head_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HEAD_SAMPLE_SQL = "SELECT * FROM admissions ORDER BY admission_id LIMIT 1000"
+
+
+def patient_readmission_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from each stay's discharge to the patient's next admission, and whether
+    it is a 30-day readmission, derived from the stays themselves."""
+    return ops.readmission_intervals(_admissions(spark, tables_dir))
+
+
+PATIENT_READMISSION_INTERVALS_SQL = """
+WITH s AS (SELECT DISTINCT admission_id, patient_id, admission_date, discharge_date, readmitted_30_days FROM admissions),
+n AS (SELECT *,
+        lead(admission_id) OVER w AS next_admission_id, lead(admission_date) OVER w AS next_admission_date
+      FROM s WINDOW w AS (PARTITION BY patient_id ORDER BY admission_date ASC NULLS FIRST, admission_id))
+SELECT admission_id, patient_id, admission_date, discharge_date, next_admission_id, next_admission_date,
+       (next_admission_date - discharge_date)::INTEGER AS days_to_next_admission,
+       coalesce((next_admission_date - discharge_date) BETWEEN 0 AND 30, false) AS readmitted_within_30_days,
+       readmitted_30_days
+FROM n
+"""

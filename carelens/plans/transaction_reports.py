@@ -32,6 +32,11 @@ def transaction_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         "location_mismatch", "unusual_time", "risk_category", "risk_score", "is_fraud", "is_fraud_actual")
 
 
+def account_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and month: scored, flagged and labelled transactions, precision and recall."""
+    return fraud.account_profile(scored_transactions(spark, tables_dir))
+
+
 def detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and rates of the fraud flags against investigated labels."""
     return fraud.detection_quality(scored_transactions(spark, tables_dir))
@@ -95,3 +100,17 @@ SELECT n::BIGINT AS transactions, tp::BIGINT AS tp, fp::BIGINT AS fp, fn::BIGINT
   CASE WHEN fp + tn = 0 THEN 0.0 ELSE 100.0 * fp / (fp + tn) END AS fpr_pct
 FROM c
 """
+
+ACCOUNT_FRAUD_PROFILE_SQL = f"""
+WITH {_SCORED}, f AS (SELECT *, risk_score > 0.7 AS is_fraud FROM s)
+SELECT account_id, CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*)::BIGINT AS transactions, (count(*) FILTER (WHERE is_fraud))::BIGINT AS flagged,
+       (count(*) FILTER (WHERE is_fraud_actual))::BIGINT AS labelled_fraud,
+       (count(*) FILTER (WHERE is_fraud AND is_fraud_actual))::BIGINT AS true_positives,
+       avg(risk_score) AS avg_risk_score,
+       CASE WHEN count(*) FILTER (WHERE is_fraud) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE is_fraud AND is_fraud_actual) / count(*) FILTER (WHERE is_fraud) END AS precision_pct,
+       CASE WHEN count(*) FILTER (WHERE is_fraud_actual) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE is_fraud AND is_fraud_actual) / count(*) FILTER (WHERE is_fraud_actual) END AS recall_pct
+FROM f GROUP BY 1, 2
+"""

@@ -98,3 +98,27 @@ def test_by_hospital_month_sums_to_totals(spark, sf01):
     g = ops.readmission_by_hospital_month(adm).agg(F.sum("admissions"), F.sum("total_cost")).first()
     assert g[0] == adm.count()
     assert g[1] == pytest.approx(ops.hospital_costs(adm).first().total_cost)
+
+
+def test_readmission_intervals_with_a_busy_patient(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(1)
+    rows = []
+    for i in range(400):
+        pid = 1 if i % 2 else rnd.randint(2, 30)
+        start = dt.date(2026, 1, 1) + dt.timedelta(days=rnd.randint(0, 89))
+        rows.append((i, pid, None if i % 37 == 0 else start, start + dt.timedelta(days=rnd.randint(0, 5)), "No"))
+    df = _adm(spark, rows + rows[:5], ["admission_id", "patient_id", "admission_date", "discharge_date",
+                                       "readmitted_30_days"])
+    got = {r.admission_id: (r.next_admission_id, r.days_to_next_admission, r.readmitted_within_30_days)
+           for r in ops.readmission_intervals(df, bucket_days=3).collect()}
+    assert len(got) == 400
+    by_patient = {}
+    for r in rows:
+        by_patient.setdefault(r[1], []).append(r)
+    for stays in by_patient.values():
+        stays.sort(key=lambda r: (r[2] is not None, r[2] or dt.date.min, r[0]))
+        for a, b in zip(stays, stays[1:] + [None]):
+            days = None if b is None or b[2] is None else (b[2] - a[3]).days
+            assert got[a[0]] == (None if b is None else b[0], days, days is not None and 0 <= days <= 30)

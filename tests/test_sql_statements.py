@@ -12,12 +12,12 @@ CASES = [
         (admissions_reports, ["blood_pressure_split", "destination_index", "readmission_risk", "numeric_profile",
                               "readmission_stats", "age_readmission_counts", "chronic_condition_stats",
                               "readmission_rate", "hospital_costs", "readmission_by_hospital_month",
-                              "means_with_defaults", "head_sample"]),
+                              "means_with_defaults", "head_sample", "patient_readmission_intervals"]),
         (fraud_reports, ["transaction_features", "admission_fraud_scoring", "fraud_summary", "fraud_by_category"]),
         (service_reports, ["latency_stats", "latency_percentiles", "availability", "throughput", "latest_requests",
                            "running_throughput", "service_daily_report", "latency_checks", "latency_headroom"]),
         (transaction_reports, ["transactions_last_hour", "time_since_last_transaction", "transaction_risk_scoring",
-                               "detection_quality"]),
+                               "detection_quality", "account_fraud_profile"]),
         (cost_reports, ["config_cost_scenario", "priced_workloads", "instance_sizing", "infrastructure_cost",
                         "cost_savings", "optimization_roi", "cost_efficiency", "savings_projection"]),
         (requirement_reports, ["slo_checks", "requirements_rollup"]),
