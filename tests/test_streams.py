@@ -83,3 +83,22 @@ def test_service_metrics_within_tolerance(spark, sf01, scratch_dir):
         assert g.failed <= r.failed
         if r.avg is not None:
             assert g.avg_latency_ms == pytest.approx(r.avg, rel=0.03)
+
+
+def test_live_feed_publishes_valid_messages(spark, scratch_dir):
+    import time
+    from carelens.streaming.publisher import start_patient_feed
+    q = start_patient_feed(spark, 20, f"{scratch_dir}/ckpt", folder=f"{scratch_dir}/feed")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and not (q.recentProgress and any(p["numInputRows"] for p in q.recentProgress)):
+            time.sleep(1)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    msgs = spark.read.text(f"{scratch_dir}/feed")
+    assert msgs.count() > 0 and {r.topic for r in msgs.select("topic").distinct().collect()} <= {
+        "hospital_admissions", "patient_vitals", "lab_results"}
+    full = msgs.select("topic", F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
+                       F.current_timestamp().alias("kafka_ts"), "value")
+    assert feed.quarantine(full).count() == 0
