@@ -4,7 +4,9 @@ the job's output read back as a table."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens import schemas
 from carelens.session import work_dir
@@ -14,11 +16,20 @@ from carelens.streaming.runner import drain
 from carelens.streaming.sources import FEED_SCHEMA, table_stream
 
 
+def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's output folder with its known schema (empty when nothing was written)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _ingest(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     out = work_dir(spark, f"ingest-{topic}")
     messages = table_stream(spark, tables_dir, "patient_feed", FEED_SCHEMA)
+    schema = feed_ingest.events_stream(messages, topic).schema
     drain(*feed_ingest.start_ingest(messages, topic, f"{out}/events", f"{out}/quarantine", f"{out}/_checkpoints"))
-    return spark.read.parquet(f"{out}/events")
+    return _read_output(spark, f"{out}/events", schema)
 
 
 def admission_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,16 +51,19 @@ def transaction_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFram
     """Transactions scored as they arrive against the static accounts table."""
     out = work_dir(spark, "stream-scoring")
     tx = table_stream(spark, tables_dir, "transactions")
-    drain(scoring.start_scoring(tx, read_table(spark, tables_dir, "accounts"), f"{out}/scored", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/scored")
+    accounts = read_table(spark, tables_dir, "accounts")
+    schema = scoring.scored_stream(tx, accounts).schema
+    drain(scoring.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint"))
+    return _read_output(spark, f"{out}/scored", schema)
 
 
 def service_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service and hour request figures kept current from the request stream."""
     out = work_dir(spark, "service-metrics")
     reqs = table_stream(spark, tables_dir, "requests")
+    schema = service_metrics.windowed_metrics(reqs).withColumn("batch_id", F.lit(0).cast("long")).schema
     drain(service_metrics.start_metrics(reqs, f"{out}/updates", f"{out}/_checkpoint"))
-    return service_metrics.current_metrics(spark.read.parquet(f"{out}/updates"))
+    return service_metrics.current_metrics(_read_output(spark, f"{out}/updates", schema))
 
 
 def _typed_sql(field: str, kind: str) -> str:

@@ -62,3 +62,20 @@ def test_parquet_and_run_metrics(spark, sf001, scratch_dir):
     sinks.append_run_metrics(spark, f"{scratch_dir}/m", "r1", "load", {"rows": 5})
     m = {r.name: r for r in spark.read.parquet(f"{scratch_dir}/m").collect()}
     assert m["auc"].numeric_value == 0.7 and m["note"].numeric_value is None and m["rows"].stage == "load"
+
+
+def test_inferred_csv(spark, scratch_dir):
+    from carelens.sources.tables import read_csv_inferred
+    path = f"{scratch_dir}/inferred.csv"
+    with open(path, "w") as fh:
+        fh.write("id,amount,flag,day\n1,2.5,true,2026-01-02\n2,,false,2026-01-03\n")
+    df = read_csv_inferred(spark, path)
+    assert dict(df.dtypes) == {"id": "int", "amount": "double", "flag": "boolean", "day": "date"}
+    assert df.count() == 2
+
+
+def test_readmitted_only(spark, sf001):
+    from carelens.operators.admissions import readmission_rate, readmitted_only
+    adm = read_table(spark, sf001, "admissions")
+    r = readmission_rate(adm).first()
+    assert readmitted_only(adm).count() == round(r.readmission_rate * r.total_patients)
