@@ -114,5 +114,7 @@ def run_fraud_cost_report(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def fraud_cost_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fraud and cost report job, writing under the session's checkpoint folder."""
+    """Admissions scored as payments, detections, service levels, configuration costs and
+    requirement verdicts in one nested summary with a PASS/FAIL verdict (written as JSON
+    under the session's checkpoint folder)."""
     return run_fraud_cost_report(spark, tables_dir, work_dir(spark, "fraud-cost-report"))

@@ -19,7 +19,9 @@ OPTIMISED_CONFIG = "highly_optimized"
 
 
 def slo_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One verdict row per (scope, requirement)."""
+    """Verdicts on the stated requirements, one row per (scope, requirement): p95 latency
+    and availability per service, the false-positive share of fraud flags, and the cost
+    saving of the optimised configuration."""
     reqs = read_table(spark, tables_dir, "requests")
     latency = service.latency_percentiles(reqs).select(
         *checks.verdict("service", "p95_latency_ms", "p95_latency_ms", P95_LIMIT_MS, at_least=False))
