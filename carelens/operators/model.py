@@ -50,14 +50,15 @@ def model_rows(admissions: DataFrame, side: str, seed: int = SEED, test_fraction
     return rows.select("admission_id", *FEATURES, F.col(LABEL).cast("int").alias(LABEL))
 
 
-def pipeline(params: dict | None = None) -> Pipeline:
+def estimator(params: dict | None = None) -> Pipeline:
+    """Feature assembly and logistic regression as one MLlib Pipeline."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, **(params or LR_PARAMS))
     return Pipeline(stages=[assembler, lr])
 
 
 def fit(train: DataFrame, params: dict | None = None) -> PipelineModel:
-    return pipeline(params).fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    return estimator(params).fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
 def feature_weights(model: PipelineModel) -> DataFrame:

@@ -19,7 +19,8 @@ OPTIMISED_CONFIG = "highly_optimized"
 
 def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Load the admissions export, enrich it, analyse cohorts and costs, train the
-    readmission model and save everything under ``out_dir``.
+    readmission model and save everything under ``out_dir`` (a new folder: earlier
+    output is never deleted, so give each run its own folder).
 
     The enriched table is written once as Parquet (``out_dir/enriched``) and every
     later step reads that columnar copy, so the CSV is parsed once and the lineage

@@ -25,7 +25,7 @@ def train_and_record(admissions: DataFrame, out_dir: str, metrics_path: str | No
     Returns (model, weights, evaluation)."""
     spark = admissions.sparkSession
     fitted = model.fit(model.model_rows(admissions, "train"))
-    fitted.write().overwrite().save(f"{out_dir}/model")
+    fitted.write().save(f"{out_dir}/model")
     fitted = PipelineModel.load(f"{out_dir}/model")
     weights = model.feature_weights(fitted)
     sinks.write_json(weights.coalesce(1), f"{out_dir}/feature_weights")

@@ -8,25 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``."""
-    w = df.write.mode("overwrite")
+# Sinks never delete what is already at a path: writing to an existing folder is an
+# error unless the caller appends. Jobs write each run into a fresh folder.
+ERROR_IF_EXISTS = "errorifexists"
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  mode: str = ERROR_IF_EXISTS) -> None:
+    """Write a Parquet table to ``path`` (a new folder unless ``mode='append'``)."""
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a CSV export with a header; text is written exactly (no trimming)
-    and an empty text stays distinguishable from NULL."""
-    (df.write.mode("overwrite").option("header", True)
+def write_csv(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> None:
+    """Write a CSV export with a header; text is written exactly (no trimming) and an
+    empty text stays distinguishable from NULL."""
+    (df.write.mode(mode).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Replace a JSON-lines document; NULL fields are kept as JSON null."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+def write_json(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> None:
+    """Write a JSON-lines document; NULL fields are kept as JSON null."""
+    df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
 def append_run_metrics(spark: SparkSession, path: str, run_id: str, stage: str,

@@ -21,8 +21,8 @@ def publish(messages: DataFrame, folder: str | None = None, bootstrap_servers: s
     """Deliver (topic, value) messages without keys.
 
     With ``bootstrap_servers`` they go to the Kafka topics (needs the
-    spark-sql-kafka connector); otherwise to ``folder/topic=<name>/`` as text
-    files with one message per line.
+    spark-sql-kafka connector); otherwise they are appended to
+    ``folder/topic=<name>/`` as text files with one message per line.
     """
     if bootstrap_servers:
         (messages.select("topic", F.col("value").cast("binary").alias("value"))
@@ -30,7 +30,7 @@ def publish(messages: DataFrame, folder: str | None = None, bootstrap_servers: s
         return
     if not folder:
         raise ValueError("give a folder or Kafka bootstrap servers")
-    messages.select("topic", "value").write.mode("overwrite").partitionBy("topic").text(folder)
+    messages.select("topic", "value").write.mode("append").partitionBy("topic").text(folder)
 
 
 def read_published(spark, folder: str) -> DataFrame:

@@ -37,14 +37,15 @@ def windowed_metrics(requests: DataFrame, watermark: str = WATERMARK, window: st
 
 def start_metrics(requests: DataFrame, output_path: str, checkpoint: str, available_now: bool = True,
                   watermark: str = WATERMARK, window: str = WINDOW) -> StreamingQuery:
-    """Write every micro-batch's updated windows to ``output_path/batch_id=<n>``.
+    """Append every micro-batch's updated windows to ``output_path/batch_id=<n>``.
 
-    Writing a batch replaces that batch's folder, so a batch replayed after a
-    failure leaves one copy.
+    A batch replayed after a failure recomputes the same rows from the same offsets
+    and state; its copy is appended, and :func:`current_metrics` keeps one row per
+    window, so nothing already written is deleted.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}"))
+         .write.mode("append").parquet(f"{output_path}/batch_id={batch_id}"))
 
     w = (windowed_metrics(requests, watermark, window).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(write_batch))

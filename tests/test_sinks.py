@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from carelens import schemas
@@ -56,8 +58,11 @@ def test_csv_bad_fields_become_null(spark, scratch_dir):
 def test_parquet_and_run_metrics(spark, sf001, scratch_dir):
     adm = read_table(spark, sf001, "admissions")
     sinks.write_parquet(adm, f"{scratch_dir}/t")
-    sinks.write_parquet(adm, f"{scratch_dir}/t")
     assert spark.read.parquet(f"{scratch_dir}/t").count() == adm.count()
+    with pytest.raises(Exception):
+        sinks.write_parquet(adm, f"{scratch_dir}/t")  # an existing table is never replaced
+    sinks.write_parquet(adm, f"{scratch_dir}/t", mode="append")
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 2 * adm.count()
     sinks.append_run_metrics(spark, f"{scratch_dir}/m", "r1", "train", {"auc": 0.7, "maxIter": 100, "note": "x"})
     sinks.append_run_metrics(spark, f"{scratch_dir}/m", "r1", "load", {"rows": 5})
     m = {r.name: r for r in spark.read.parquet(f"{scratch_dir}/m").collect()}
