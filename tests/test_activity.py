@@ -1,5 +1,7 @@
 """Per-account velocity and gaps against brute force, with one hot account."""
 
+# Transactions built in these tests are made up for the test.
+
 import datetime as dt
 import random
 

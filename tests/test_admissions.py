@@ -1,5 +1,7 @@
 """Hand-worked cases for the admissions operators."""
 
+# Admissions rows built in these tests are made up for the test.
+
 import pytest
 from pyspark.sql import functions as F
 

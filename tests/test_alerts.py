@@ -1,5 +1,7 @@
 """Sustained alerts and capacity signals on hand-built series."""
 
+# Monitoring samples and requests built in these tests are made up for the test.
+
 import datetime as dt
 
 import pytest

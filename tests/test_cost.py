@@ -1,5 +1,7 @@
 """Cost model: the published figures and the per-workload reports."""
 
+# Configurations, prices and requests built in these tests are made up for the test.
+
 import datetime as dt
 
 import pytest

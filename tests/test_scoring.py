@@ -1,5 +1,7 @@
 """Fraud rule scoring: hand-worked scores, boundaries and invariants."""
 
+# Transactions and admissions built in these tests are made up for the test.
+
 import pytest
 from pyspark.sql import functions as F
 

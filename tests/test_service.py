@@ -1,5 +1,7 @@
 """Request-log figures: hand-worked latency cases, rank percentiles and partitioning."""
 
+# Request lines built in these tests are made up for the test.
+
 import datetime as dt
 
 import pytest
