@@ -99,24 +99,26 @@ def fraud_summary(scored: DataFrame) -> DataFrame:
 def fraud_by_category(scored: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Per risk category: rows, flagged, flagged percent and mean score.
 
-    Every listed category gets a row, zeros when empty. The per-category aggregate
-    is combined map-side; the category list is a literal table joined on the left.
+    Every listed category gets a row, in list order, zeros when empty. The list is a
+    parameter, so the figures are conditional aggregates of one global aggregate
+    (one partial row per task, no grouped shuffle, no join), unfolded into rows.
     """
     categories = categories or RISK_CATEGORIES
-    agg = scored.groupBy("risk_category").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.count_if(F.col("is_fraud")).alias("fraud_detected"),
-        F.avg("risk_score").alias("avg_risk_score"))
-    spark = scored.sparkSession
-    cats = spark.createDataFrame([(c, i) for i, c in enumerate(categories)],
-                                 "risk_category string, _order int")
-    out = F.broadcast(cats).join(agg, "risk_category", "left")
-    return out.orderBy("_order").select(
+    aggs = []
+    for i, c in enumerate(categories):
+        in_c = F.col("risk_category") == c
+        aggs += [F.count_if(in_c).alias(f"_n{i}"),
+                 F.count_if(in_c & F.col("is_fraud")).alias(f"_f{i}"),
+                 F.avg(F.when(in_c, F.col("risk_score"))).alias(f"_m{i}")]
+    rows = F.array(*[F.struct(F.lit(c).alias("risk_category"), F.col(f"_n{i}").alias("transactions"),
+                              F.col(f"_f{i}").alias("fraud_detected"), F.col(f"_m{i}").alias("_mean"))
+                     for i, c in enumerate(categories)])
+    return scored.agg(*aggs).select(F.inline(rows)).select(
         "risk_category",
-        F.coalesce(F.col("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.coalesce(F.col("fraud_detected"), F.lit(0)).cast("bigint").alias("fraud_detected"),
+        F.col("transactions").cast("bigint").alias("transactions"),
+        F.col("fraud_detected").cast("bigint").alias("fraud_detected"),
         pct(F.col("fraud_detected"), F.col("transactions")).alias("fraud_rate_pct"),
-        F.coalesce(F.col("avg_risk_score"), F.lit(0.0)).alias("avg_risk_score"))
+        F.coalesce(F.col("_mean"), F.lit(0.0)).alias("avg_risk_score"))
 
 
 def account_scoring_input(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
