@@ -11,27 +11,35 @@ from carelens.session import checkpoint_base
 BROADCAST_MAX_ROWS = 100_000
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def _within(df: DataFrame, max_rows: int) -> int:
+    """Row count of ``df`` if it is at most ``max_rows``, else ``max_rows + 1``; stops
+    reading once the bound is exceeded."""
+    return df.limit(max_rows + 1).count()
+
+
+def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
     """``df`` marked for broadcast only when its row count is proven ``<= max_rows``.
 
-    The table is first materialised with a reliable checkpoint (so it is computed
-    once and survives lost executors), then counted from that copy. Above the bound
-    it is returned unmarked and the join shuffles as usual; AQE may still switch
-    strategy at run time.
+    With ``materialize`` (for tables derived from large inputs, such as aggregates)
+    the table is first written with a reliable checkpoint, so it is computed once and
+    survives lost executors, then counted from that copy. Without it (for small
+    dimension tables read from storage) the bound is checked with a count that stops
+    after ``max_rows + 1`` rows. Above the bound the table is returned unmarked and
+    the join shuffles as usual; AQE may still switch strategy at run time.
     """
-    checkpoint_base(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
-    if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
+    if materialize:
+        checkpoint_base(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    return F.broadcast(df) if _within(df, max_rows) <= max_rows else df
 
 
-def require_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+def require_bounded(df: DataFrame, max_rows: int, what: str, materialize: bool = False) -> DataFrame:
     """Like :func:`bounded`, but a table above the bound is an error (for pairings
     whose output is a product with the table)."""
-    checkpoint_base(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
-    n = materialised.count()
+    if materialize:
+        checkpoint_base(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    n = _within(df, max_rows)
     if n > max_rows:
-        raise ValueError(f"{what} has {n} rows; at most {max_rows} may be paired with every row")
-    return F.broadcast(materialised)
+        raise ValueError(f"{what} has more than {max_rows} rows; it cannot be paired with every row")
+    return F.broadcast(df)
