@@ -1,6 +1,8 @@
 """Every query that has a SQL statement beside it returns the same rows as DuckDB
 running that statement over the same tables."""
 
+import os
+
 import pytest
 
 from carelens.plans import (admissions_reports, alert_reports, cost_reports, feed_reports, fraud_reports,
@@ -43,3 +45,16 @@ def test_alerts_match_sql_where_runs_exist(spark, data_dir):
     _, expected = duck(alert_reports.SUSTAINED_ALERTS_SQL, tables)
     assert expected, "the larger tables hold sustained runs"
     assert_same_rows(rows(df), expected)
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_query_matches_sql_on_dirty_tables(spark, data_dir, module, name):
+    """The same comparison on a small copy of the tables with NULLs, repeated rows and
+    repeated keys, where one is available next to the scale folders."""
+    tables = f"{data_dir}/odd"
+    if not os.path.isdir(tables):
+        pytest.skip("no dirty copy of the tables")
+    df = getattr(module, name)(spark, tables)
+    cols, expected = duck(getattr(module, name.upper() + "_SQL"), tables)
+    assert df.columns == cols
+    assert_same_rows(rows(df), expected)
