@@ -46,3 +46,12 @@ def test_generated_transactions(spark, sf001):
     tx = synthetic.transactions(acc, 5, 1_767_225_600_000_000, 86_400)
     assert tx.count() == 5 * acc.count() == tx.select("transaction_id").distinct().count()
     assert tx.where(F.col("amount") < 1).where(~F.col("is_fraud_actual")).count() == 0
+
+
+def test_command_line(spark, sf001, scratch_dir):
+    from carelens.__main__ import main
+    assert main(["query", "fraud_reports.fraud_by_category", "--tables", sf001, "--out", f"{scratch_dir}/q"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/q").count() == 3
+    code = main(["fraud-cost-report", "--tables", sf001, "--out", f"{scratch_dir}/r"])
+    verdict = spark.read.json(f"{scratch_dir}/r/summary").first().verdict
+    assert code == (0 if verdict == "PASS" else 1)
