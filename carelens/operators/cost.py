@@ -127,11 +127,9 @@ def config_scenario(configs: DataFrame, prices: DataFrame, tps: float = 500.0,
                     hours: int = HOURS_PER_MONTH, investment: float = INVESTMENT,
                     baseline: str = BASELINE_CONFIG) -> DataFrame:
     """Every configuration priced for one fixed workload, with savings and payback."""
-    spark = configs.sparkSession
-    workload = spark.createDataFrame([(float(tps), int(hours))], "tx_per_second double, hours int") \
-        .withColumn("_scenario", F.lit(1))
-    dims = require_bounded(priced_configs(configs, prices), MAX_CONFIGS, "cluster configuration table")
-    rows = roi(savings(costs(sizing(workload.crossJoin(dims))), ["_scenario"], baseline), investment)
+    scenario = priced_configs(configs, prices).withColumns({
+        "tx_per_second": F.lit(float(tps)), "hours": F.lit(int(hours)), "_scenario": F.lit(1)})
+    rows = roi(savings(costs(sizing(scenario)), ["_scenario"], baseline), investment)
     return rows.select("config_name", F.col("total_instances").cast("int").alias("total_instances"),
                        "monthly_cost", "cost_per_1000_tx", "monthly_saving", "saving_pct", "yearly_saving",
                        "payback_months", "roi_pct")
