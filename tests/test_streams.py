@@ -67,18 +67,33 @@ def test_stream_scoring_equals_batch(spark, sf01, scratch_dir):
     assert got.count() == expected_ids == got.select("transaction_id").distinct().count()
 
 
-def test_service_metrics_within_tolerance(spark, sf01, scratch_dir):
+@pytest.mark.parametrize("parts", [1, 3])
+def test_service_metrics_within_tolerance(spark, sf01, scratch_dir, parts):
     out = f"{scratch_dir}/out"
-    reqs = table_stream(spark, sf01, "requests")
-    drain(service_metrics.start_metrics(reqs, f"{out}/updates", f"{out}/ckpt"))
+    if parts == 1:
+        drain(service_metrics.start_metrics(table_stream(spark, sf01, "requests"), f"{out}/updates", f"{out}/ckpt"))
+    else:
+        src_dir = f"{scratch_dir}/src"
+        paths = _split_table(f"{sf01}/requests.parquet", src_dir, "requests", parts)
+        for p in paths:  # stop and restart from the checkpoint after every file
+            _release([p], src_dir, "requests")
+            drain(service_metrics.start_metrics(table_stream(spark, src_dir, "requests"),
+                                                f"{out}/updates", f"{out}/ckpt"))
     got = {(r.service, r.window_start): r for r in
            service_metrics.current_metrics(spark.read.parquet(f"{out}/updates")).collect()}
     batch = read_table(spark, sf01, "requests").dropDuplicates(["request_id"])
     exact = batch.groupBy("service", F.window("event_time", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("ok")).alias("failed"),
         F.avg("latency_ms").alias("avg"))
-    for r in exact.collect():
-        g = got[(r.service, r.window_start)]
+    exact_rows = exact.collect()
+    missing = [r for r in exact_rows if (r.service, r.window_start) not in got]
+    # one pass sees every line before the watermark moves; after restarts only windows made
+    # up of lines behind the watermark may be absent, and they are rare
+    assert not missing if parts == 1 else len(missing) <= 0.03 * len(exact_rows)
+    for r in exact_rows:
+        g = got.get((r.service, r.window_start))
+        if g is None:
+            continue
         assert 0.97 * r.requests <= g.requests <= r.requests
         assert g.failed <= r.failed
         if r.avg is not None:
