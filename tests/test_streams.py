@@ -117,3 +117,30 @@ def test_live_feed_publishes_valid_messages(spark, scratch_dir):
     full = msgs.select("topic", F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
                        F.current_timestamp().alias("kafka_ts"), "value")
     assert feed.quarantine(full).count() == 0
+
+
+def test_late_line_behind_the_watermark_is_dropped(spark, scratch_dir):
+    """Lines more than 10 minutes of event time behind the newest one seen may be left
+    out; lines within that delay are counted. The lines are made up for the test."""
+    import datetime as dt
+    utc = dt.timezone.utc
+    src = f"{scratch_dir}/src/requests.parquet"
+    os.makedirs(src)
+    schema = ("request_id long, event_time timestamp, service string, host string, latency_ms double, "
+              "ok boolean, status_code int, n_transactions int")
+
+    def line(i, h, m):
+        return (i, dt.datetime(2026, 1, 1, h, m, tzinfo=utc), "svc", "h", 10.0, True, 200, 1)
+
+    first = [line(1, 10, 0), line(2, 10, 30), line(3, 11, 30)]
+    second = [line(4, 10, 5), line(5, 11, 25), line(6, 11, 40)]  # 4 is late, 5 is within the delay
+    out = f"{scratch_dir}/out"
+    for i, batch in enumerate([first, second]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{scratch_dir}/stage{i}")
+        part = [f for f in os.listdir(f"{scratch_dir}/stage{i}") if f.endswith(".parquet")][0]
+        os.link(f"{scratch_dir}/stage{i}/{part}", f"{src}/part-{i}.parquet")
+        drain(service_metrics.start_metrics(table_stream(spark, f"{scratch_dir}/src", "requests"),
+                                            f"{out}/updates", f"{out}/ckpt"))
+    got = {r.window_start.astimezone(utc).hour: r.requests
+           for r in service_metrics.current_metrics(spark.read.parquet(f"{out}/updates")).collect()}
+    assert got == {10: 2, 11: 3}
