@@ -25,20 +25,27 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def latency_stats(requests: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def latency_stats(requests: DataFrame, keys: list[str] | None = None, latest: int | None = None) -> DataFrame:
+    """Measured count, mean and maximum latency per group (0 without a latency).
+
+    ``latest`` limits each service to its ``latest`` most recent requests first, the
+    window a live scorer reports on.
+    """
     keys = keys or ["service"]
-    return distinct_requests(requests).groupBy(*keys).agg(
+    reqs = latest_requests(requests, latest) if latest else distinct_requests(requests)
+    return reqs.groupBy(*keys).agg(
         F.count("latency_ms").alias("measured"),
         F.coalesce(F.avg("latency_ms"), F.lit(0.0)).alias("avg_latency_ms"),
         F.coalesce(F.max("latency_ms"), F.lit(0.0)).alias("max_latency_ms"))
 
 
 def latency_percentiles(requests: DataFrame, keys: list[str] | None = None,
-                        probs: dict[str, float] | None = None) -> DataFrame:
-    """Exact rank-rule percentiles per group; 0 (and measured 0) for a group with no latency."""
+                        probs: dict[str, float] | None = None, latest: int | None = None) -> DataFrame:
+    """Exact rank-rule percentiles per group; 0 (and measured 0) for a group with no
+    latency. ``latest`` works as in :func:`latency_stats`."""
     keys = keys or ["service"]
     probs = probs or TAIL_PROBS
-    reqs = distinct_requests(requests)
+    reqs = latest_requests(requests, latest) if latest else distinct_requests(requests)
     groups = reqs.select(*keys).distinct()
     p = rank_percentiles(reqs, keys, "latency_ms", probs)
     out = groups.join(p, on=keys, how="left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,11 @@ def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -
     is cut at a shared, durable folder. Returns the enriched table.
     """
     run_id = uuid.uuid4().hex
+    started = time.perf_counter()
     raw = read_admissions_csv(spark, csv_path)
     sinks.write_parquet(adm_ops.enrich(raw), f"{out_dir}/enriched")
     enriched = spark.read.parquet(f"{out_dir}/enriched")
+    loaded = time.perf_counter()
 
     sinks.write_csv(adm_ops.head_sample(enriched.select(*raw.columns), 1000), f"{out_dir}/sample")
     sinks.write_csv(adm_ops.numeric_profile(enriched), f"{out_dir}/numeric_profile")
@@ -40,13 +43,16 @@ def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -
 
     rate = adm_ops.readmission_rate(enriched).first()
     costs = adm_ops.hospital_costs(enriched).first()
+    analysed = time.perf_counter()
     sinks.append_run_metrics(spark, f"{out_dir}/run_metrics", run_id, "load", {
-        "rows": enriched.count(), "columns": len(raw.columns)})
+        "rows": enriched.count(), "columns": len(raw.columns), "seconds": round(loaded - started, 3)})
     sinks.append_run_metrics(spark, f"{out_dir}/run_metrics", run_id, "analyse", {
         "readmission_rate": rate["readmission_rate"], "total_patients": rate["total_patients"],
         "total_cost": costs["total_cost"], "readmission_cost": costs["readmission_cost"],
-        "cost_savings_potential": costs["cost_savings_potential"]})
+        "cost_savings_potential": costs["cost_savings_potential"], "seconds": round(analysed - loaded, 3)})
     train_and_record(enriched, f"{out_dir}/model", f"{out_dir}/run_metrics", run_id)
+    sinks.append_run_metrics(spark, f"{out_dir}/run_metrics", run_id, "train", {
+        "seconds": round(time.perf_counter() - analysed, 3)})
     return enriched
 
 

@@ -114,3 +114,11 @@ def test_approx_percentiles_within_rank_error(spark, sf01):
             k = math.ceil(n * p)
             lo, hi = max(1, k - math.floor(0.01 * n)), min(n, k + math.floor(0.01 * n))
             assert v in xs[lo - 1:hi]
+
+
+def test_latest_window_for_latency(spark):
+    df = _requests(spark, [1000.0] * 50 + [1.0] * 20)
+    assert service.latency_stats(df, latest=20).first().max_latency_ms == 1.0
+    p = service.latency_percentiles(df, latest=20).first()
+    assert (p.measured, p.p99_latency_ms) == (20, 1.0)
+    assert service.latency_stats(df).first().max_latency_ms == 1000.0
