@@ -70,3 +70,26 @@ def test_detection_quality_zero_denominators(spark):
     df = spark.createDataFrame([(False, False), (False, True)], "is_fraud boolean, is_fraud_actual boolean")
     q = fraud.detection_quality(df).first()
     assert (q.tp, q.fp, q.fn, q.tn, q.precision_pct, q.fp_share_pct, q.fpr_pct) == (0, 0, 1, 1, 0.0, 0.0, 0.0)
+
+
+def _rule(amount, avg, count, loc, unusual, category):
+    """The weighted rule written out directly, term by term in the same order."""
+    raw = ((1.0 if amount > avg * 2.5 else 0.0) * 0.35 + (1.0 if count > 8 else 0.0) * 0.25
+           + (1.0 if loc else 0.0) * 0.20 + (1.0 if unusual else 0.0) * 0.10
+           + min(amount / (avg + 1.0), 2.0) / 2.0 * 0.10) * {"HIGH": 1.5, "MEDIUM": 1.0, "LOW": 0.5}.get(category, 1.0)
+    return min(max(raw, 0.0), 1.0)
+
+
+def test_score_matches_the_rule_on_random_inputs(spark):
+    import random
+    rnd = random.Random(17)
+    rows = []
+    for i in range(3000):
+        avg = rnd.choice([0.0, 1.0, 999.0, 10000.0, rnd.uniform(1, 5000)])
+        amount = rnd.choice([0.0, -250.0, avg * 2.5, avg * 2.5 + 0.01, rnd.uniform(-100, 40000), 1e12])
+        rows.append((i, amount, avg, rnd.choice([0, 8, 9, 15]), rnd.random() < 0.5, rnd.random() < 0.5,
+                     rnd.choice(["HIGH", "MEDIUM", "LOW", "low", "CRITICAL"])))
+    got = {r.transaction_id: (r.risk_score, r.is_fraud) for r in fraud.score(_inputs(spark, rows)).collect()}
+    for r in rows:
+        exp = _rule(*r[1:])
+        assert got[r[0]][0] == exp and got[r[0]][1] == (exp > 0.7), r
