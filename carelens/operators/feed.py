@@ -81,3 +81,27 @@ def schema_compliance(feed: DataFrame) -> DataFrame:
         F.coalesce(F.sum("compliant"), F.lit(0)).cast("bigint").alias("compliant")))
     return out.withColumn("compliance_pct",
                           F.try_divide(F.col("compliant").cast("double") * 100.0, F.col("messages").cast("double")))
+
+
+DAY_SECONDS = 86_400
+
+
+def lateness(feed: DataFrame, late_after_s: int = DAY_SECONDS) -> DataFrame:
+    """Per topic and UTC day of broker time: accepted messages, median, p99 and maximum
+    delay from the message timestamp to the broker time (seconds), and the share later
+    than ``late_after_s``. One row per distinct (topic, partition, offset)."""
+    from carelens.functions.common import pct, seconds_between, utc_date
+    from carelens.operators.percentiles import rank_percentiles
+    msgs = accepted(feed.dropDuplicates(MESSAGE_KEY))
+    delays = msgs.select(
+        "topic", utc_date("kafka_ts").alias("day"),
+        seconds_between(F.col("kafka_ts"), ff.typed(F.col("_v"), "timestamp", "datetime")).alias("delay_s"))
+    base = delays.groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > F.lit(late_after_s)).alias("_late"))
+    p = rank_percentiles(delays, ["topic", "day"], "delay_s",
+                         {"p50_delay_s": 0.5, "p99_delay_s": 0.99}).drop("measured")
+    return base.join(p, ["topic", "day"], "left").select(
+        "topic", "day", "messages", "p50_delay_s", "p99_delay_s", "max_delay_s",
+        pct(F.col("_late"), F.col("messages")).alias("late_share_pct"))

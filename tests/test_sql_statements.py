@@ -25,7 +25,7 @@ CASES = [
         (requirement_reports, ["slo_checks", "requirements_rollup"]),
         (quality_reports, ["completeness", "data_drift", "drift_by_month", "schema_compliance",
                            "data_quality_checks"]),
-        (feed_reports, ["feed_quarantine"]),
+        (feed_reports, ["feed_quarantine", "feed_lateness"]),
         (alert_reports, ["sustained_alerts", "capacity_signal"]),
     ] for name in names
 ]
