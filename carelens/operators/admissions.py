@@ -193,7 +193,7 @@ def readmission_intervals(df: DataFrame, bucket_days: int = STAY_BUCKET_DAYS) ->
     """
     from carelens.operators.series import previous
     stays = df.dropDuplicates(["admission_id"]).select(
-        "admission_id", "patient_id", "admission_date", "discharge_date", "readmitted_30_days")
+        "admission_id", "patient_id", "hospital_code", "admission_date", "discharge_date", "readmitted_30_days")
     day = F.coalesce(F.unix_date("admission_date"), F.lit(_NO_DATE))
     rev = stays.withColumns({"_r": -day, "_rid": -F.col("admission_id")})
     rev = rev.withColumn("_b", F.floor(F.col("_r") / F.lit(bucket_days)).cast("long"))
@@ -204,4 +204,21 @@ def readmission_intervals(df: DataFrame, bucket_days: int = STAY_BUCKET_DAYS) ->
         F.col("next_admission_id"), F.col("next_admission_date"),
         days.alias("days_to_next_admission"),
         F.coalesce(days.between(0, READMISSION_WINDOW_DAYS), F.lit(False)).alias("readmitted_within_30_days"),
-        "readmitted_30_days")
+        "readmitted_30_days", "hospital_code")
+
+
+def readmission_label_agreement(intervals: DataFrame) -> DataFrame:
+    """Per hospital and admission month: stays, stays labelled readmitted (exactly 'Yes'),
+    stays followed by a readmission within 30 days, both, and the percent of stays where
+    label and stays agree."""
+    label = F.col("readmitted_30_days") == "Yes"
+    label = F.coalesce(label, F.lit(False))
+    derived = F.col("readmitted_within_30_days")
+    g = intervals.groupBy("hospital_code", F.trunc("admission_date", "month").alias("admission_month")).agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_if(label).alias("labelled"),
+        F.count_if(derived).alias("derived"),
+        F.count_if(label & derived).alias("both"),
+        F.count_if(label == derived).alias("_agree"))
+    from carelens.functions.common import pct
+    return g.withColumn("agreement_pct", pct(F.col("_agree"), F.col("stays"))).drop("_agree")

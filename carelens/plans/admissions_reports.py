@@ -199,7 +199,13 @@ HEAD_SAMPLE_SQL = "SELECT * FROM admissions ORDER BY admission_id LIMIT 1000"
 def patient_readmission_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each stay's discharge to the patient's next admission, and whether
     it is a 30-day readmission, derived from the stays themselves."""
-    return ops.readmission_intervals(_admissions(spark, tables_dir))
+    return ops.readmission_intervals(_admissions(spark, tables_dir)).drop("hospital_code")
+
+
+def readmission_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hospital and month, how often the stored 30-day label agrees with the
+    readmission derived from the stays."""
+    return ops.readmission_label_agreement(ops.readmission_intervals(_admissions(spark, tables_dir)))
 
 
 PATIENT_READMISSION_INTERVALS_SQL = """
@@ -213,3 +219,18 @@ SELECT admission_id, patient_id, admission_date, discharge_date, next_admission_
        readmitted_30_days
 FROM n
 """
+
+READMISSION_LABEL_AGREEMENT_SQL = """
+WITH s AS (SELECT DISTINCT admission_id, patient_id, hospital_code, admission_date, discharge_date, readmitted_30_days
+           FROM admissions),
+n AS (SELECT *, lead(admission_date) OVER (PARTITION BY patient_id ORDER BY admission_date ASC NULLS FIRST, admission_id) AS nxt
+      FROM s),
+f AS (SELECT hospital_code, date_trunc('month', admission_date)::DATE AS admission_month,
+             coalesce(readmitted_30_days = 'Yes', false) AS label,
+             coalesce((nxt - discharge_date) BETWEEN 0 AND 30, false) AS derived FROM n)
+SELECT hospital_code, admission_month, count(*)::BIGINT AS stays,
+       (count(*) FILTER (WHERE label))::BIGINT AS labelled, (count(*) FILTER (WHERE derived))::BIGINT AS derived,
+       (count(*) FILTER (WHERE label AND derived))::BIGINT AS both,
+       100.0 * count(*) FILTER (WHERE label = derived) / count(*) AS agreement_pct
+FROM f GROUP BY 1, 2
+"""
