@@ -72,6 +72,14 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.table_shape(_admissions(spark, tables_dir))
 
 
+TABLE_SHAPE_SQL = """
+SELECT (SELECT count(*) FROM admissions)::BIGINT AS row_count,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'admissions')::INTEGER AS column_count,
+       (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+        WHERE table_name = 'admissions') AS column_names
+"""
+
+
 def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count / mean / stddev / min / max of age, cholesterol, BMI and stay."""
     return ops.numeric_profile(_admissions(spark, tables_dir))

@@ -11,7 +11,8 @@ from tests.helpers import assert_same_rows, duck, rows
 
 CASES = [
     (m, name) for m, names in [
-        (admissions_reports, ["blood_pressure_split", "destination_index", "readmission_risk", "numeric_profile",
+        (admissions_reports, ["blood_pressure_split", "destination_index", "readmission_risk", "table_shape",
+                              "numeric_profile",
                               "readmission_stats", "age_readmission_counts", "chronic_condition_stats",
                               "readmission_rate", "hospital_costs", "readmission_by_hospital_month",
                               "means_with_defaults", "head_sample", "patient_readmission_intervals",
