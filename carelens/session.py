@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark removes the reliable checkpoints it wrote once their DataFrames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (distinct-message digests, open windows) lives in RocksDB,
     # off the JVM heap, so large state does not pressure executor memory.
     "spark.sql.streaming.stateStore.providerClass":
