@@ -145,6 +145,7 @@ def account_scoring_input(transactions: DataFrame, accounts: DataFrame) -> DataF
         ((utc_hour("event_time") > 22) | (utc_hour("event_time") < 6)).alias("unusual_time"),
         F.coalesce(F.col("_acc_risk"), F.lit(fs.DEFAULT_RISK_CATEGORY)).alias("risk_category"),
         "is_fraud_actual",
+        "merchant_category",
     )
 
 
@@ -178,3 +179,20 @@ def account_profile(scored: DataFrame) -> DataFrame:
         "precision_pct": pct(F.col("true_positives"), F.col("flagged"), None),
         "recall_pct": pct(F.col("true_positives"), F.col("labelled_fraud"), None),
     })
+
+
+def category_profile(scored: DataFrame) -> DataFrame:
+    """Per merchant category (lower-cased, surrounding white space removed; NULL kept as a
+    group) and UTC month: scored, flagged and labelled transactions, precision and recall."""
+    from carelens.functions.common import trim_space, utc_month
+    category = F.lower(trim_space("merchant_category"))
+    g = scored.groupBy(category.alias("merchant_category"), utc_month("event_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("is_fraud")).alias("flagged"),
+        F.count_if(F.col("is_fraud_actual")).alias("labelled_fraud"),
+        F.count_if(F.col("is_fraud") & F.col("is_fraud_actual")).alias("true_positives"),
+        F.avg("amount").alias("avg_amount"))
+    return g.withColumns({
+        "precision_pct": pct(F.col("true_positives"), F.col("flagged"), None),
+        "recall_pct": pct(F.col("true_positives"), F.col("labelled_fraud"), None),
+    })

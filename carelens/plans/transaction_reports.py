@@ -37,6 +37,12 @@ def account_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.account_profile(scored_transactions(spark, tables_dir))
 
 
+def merchant_category_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant category and month: scored, flagged and labelled transactions, precision
+    and recall of the rule score."""
+    return fraud.category_profile(scored_transactions(spark, tables_dir))
+
+
 def detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and rates of the fraud flags against investigated labels."""
     return fraud.detection_quality(scored_transactions(spark, tables_dir))
@@ -70,7 +76,7 @@ i AS (SELECT tl.transaction_id, tl.account_id, tl.event_time, coalesce(tl.amount
         coalesce(a.avg_transaction_amount, 10000.0) AS avg_transaction, tl.transactions_last_hour,
         coalesce(tl.ip_region IS NOT NULL AND a.home_region IS NOT NULL AND tl.ip_region <> a.home_region, false) AS location_mismatch,
         hour(tl.event_time AT TIME ZONE 'UTC') > 22 OR hour(tl.event_time AT TIME ZONE 'UTC') < 6 AS unusual_time,
-        coalesce(a.risk_level, 'LOW') AS risk_category, tl.is_fraud_actual
+        coalesce(a.risk_level, 'LOW') AS risk_category, tl.is_fraud_actual, tl.merchant_category
       FROM tl LEFT JOIN accounts a ON tl.account_id = a.account_id),
 s AS (SELECT *, least(greatest((
         (CASE WHEN amount > avg_transaction * 2.5 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) * 0.35::DOUBLE
@@ -114,3 +120,18 @@ SELECT account_id, CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DA
             ELSE 100.0 * count(*) FILTER (WHERE is_fraud AND is_fraud_actual) / count(*) FILTER (WHERE is_fraud_actual) END AS recall_pct
 FROM f GROUP BY 1, 2
 """
+
+MERCHANT_CATEGORY_FRAUD_SQL = f"""
+WITH {_SCORED}, f AS (SELECT *, risk_score > 0.7 AS is_fraud,
+                        lower(regexp_replace(merchant_category, '^\\s+|\\s+$', '', 'g')) AS cat FROM s)
+SELECT cat AS merchant_category, CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*)::BIGINT AS transactions, (count(*) FILTER (WHERE is_fraud))::BIGINT AS flagged,
+       (count(*) FILTER (WHERE is_fraud_actual))::BIGINT AS labelled_fraud,
+       (count(*) FILTER (WHERE is_fraud AND is_fraud_actual))::BIGINT AS true_positives,
+       avg(amount) AS avg_amount,
+       CASE WHEN count(*) FILTER (WHERE is_fraud) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE is_fraud AND is_fraud_actual) / count(*) FILTER (WHERE is_fraud) END AS precision_pct,
+       CASE WHEN count(*) FILTER (WHERE is_fraud_actual) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE is_fraud AND is_fraud_actual) / count(*) FILTER (WHERE is_fraud_actual) END AS recall_pct
+FROM f GROUP BY 1, 2
+"""
