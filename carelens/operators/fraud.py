@@ -196,3 +196,22 @@ def category_profile(scored: DataFrame) -> DataFrame:
         "precision_pct": pct(F.col("true_positives"), F.col("flagged"), None),
         "recall_pct": pct(F.col("true_positives"), F.col("labelled_fraud"), None),
     })
+
+
+def region_mismatch_profile(scored: DataFrame) -> DataFrame:
+    """Per risk category and UTC month: transactions, those whose IP region differs from
+    the account's home region, their share, and the flagged and labelled fraud rates of
+    the mismatched and matched transactions."""
+    from carelens.functions.common import utc_month
+    mism, fraud_actual, flagged = F.col("location_mismatch"), F.col("is_fraud_actual"), F.col("is_fraud")
+    g = scored.groupBy("risk_category", utc_month("event_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(mism).alias("mismatched"),
+        F.count_if(mism & fraud_actual).alias("_mf"), F.count_if(~mism & fraud_actual).alias("_nf"),
+        F.count_if(mism & flagged).alias("_mflag"))
+    return g.select(
+        "risk_category", "month", "transactions", "mismatched",
+        pct(F.col("mismatched"), F.col("transactions")).alias("mismatch_pct"),
+        pct(F.col("_mf"), F.col("mismatched"), None).alias("fraud_pct_mismatched"),
+        pct(F.col("_nf"), F.col("transactions") - F.col("mismatched"), None).alias("fraud_pct_matched"),
+        pct(F.col("_mflag"), F.col("mismatched"), None).alias("flagged_pct_mismatched"))

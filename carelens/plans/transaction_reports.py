@@ -43,6 +43,12 @@ def merchant_category_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.category_profile(scored_transactions(spark, tables_dir))
 
 
+def region_mismatch_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per risk category and month: how often the IP region differs from the account's home
+    region, and the fraud rates of mismatched and matched transactions."""
+    return fraud.region_mismatch_profile(scored_transactions(spark, tables_dir))
+
+
 def detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and rates of the fraud flags against investigated labels."""
     return fraud.detection_quality(scored_transactions(spark, tables_dir))
@@ -135,3 +141,20 @@ SELECT cat AS merchant_category, CAST(date_trunc('month', event_time AT TIME ZON
             ELSE 100.0 * count(*) FILTER (WHERE is_fraud AND is_fraud_actual) / count(*) FILTER (WHERE is_fraud_actual) END AS recall_pct
 FROM f GROUP BY 1, 2
 """
+
+REGION_MISMATCH_BY_RISK_SQL = f"""
+WITH {_SCORED}, f AS (SELECT *, risk_score > 0.7 AS is_fraud FROM s)
+SELECT risk_category, CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*)::BIGINT AS transactions, (count(*) FILTER (WHERE location_mismatch))::BIGINT AS mismatched,
+       100.0 * count(*) FILTER (WHERE location_mismatch) / count(*) AS mismatch_pct,
+       CASE WHEN count(*) FILTER (WHERE location_mismatch) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE location_mismatch AND is_fraud_actual)
+                 / count(*) FILTER (WHERE location_mismatch) END AS fraud_pct_mismatched,
+       CASE WHEN count(*) FILTER (WHERE NOT location_mismatch) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE NOT location_mismatch AND is_fraud_actual)
+                 / count(*) FILTER (WHERE NOT location_mismatch) END AS fraud_pct_matched,
+       CASE WHEN count(*) FILTER (WHERE location_mismatch) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE location_mismatch AND is_fraud)
+                 / count(*) FILTER (WHERE location_mismatch) END AS flagged_pct_mismatched
+FROM f GROUP BY 1, 2
+"""

@@ -21,7 +21,8 @@ CASES = [
         (service_reports, ["latency_stats", "latency_percentiles", "availability", "throughput", "latest_requests",
                            "running_throughput", "service_daily_report", "latency_checks", "latency_headroom"]),
         (transaction_reports, ["transactions_last_hour", "time_since_last_transaction", "transaction_risk_scoring",
-                               "detection_quality", "account_fraud_profile", "merchant_category_fraud"]),
+                               "detection_quality", "account_fraud_profile", "merchant_category_fraud",
+                               "region_mismatch_by_risk"]),
         (cost_reports, ["config_cost_scenario", "priced_workloads", "instance_sizing", "infrastructure_cost",
                         "cost_savings", "optimization_roi", "cost_efficiency", "savings_projection"]),
         (requirement_reports, ["slo_checks", "requirements_rollup"]),
