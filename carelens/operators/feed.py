@@ -37,8 +37,9 @@ def accepted(feed: DataFrame) -> DataFrame:
     return p.where(ff.reject_reason("value", F.col("_v")).isNull())
 
 
-def typed_events(messages: DataFrame, topic: str) -> DataFrame:
-    """Accepted messages of ``topic`` as typed rows plus ``_digest`` of the text.
+def typed_events(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
+    """Accepted messages of ``topic`` as typed rows plus ``_digest`` of the text (and the
+    message columns listed in ``keep``).
 
     event_time is the message timestamp; other columns take the field of the same
     name and are NULL when absent, JSON null or of another JSON type.
@@ -49,7 +50,7 @@ def typed_events(messages: DataFrame, topic: str) -> DataFrame:
         out = "event_time" if name == "timestamp" else name
         cols.append(ff.typed(v, name, kind).alias(out))
     return accepted(topic_rows(messages, topic)).select(
-        F.sha2(F.col("value"), 256).alias("_digest"), *cols)
+        F.sha2(F.col("value"), 256).alias("_digest"), *cols, *(keep or []))
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -144,3 +144,12 @@ def test_late_line_behind_the_watermark_is_dropped(spark, scratch_dir):
     got = {r.window_start.astimezone(utc).hour: r.requests
            for r in service_metrics.current_metrics(spark.read.parquet(f"{out}/updates")).collect()}
     assert got == {10: 2, 11: 3}
+
+
+def test_feed_ingest_with_copy_horizon(spark, sf01, scratch_dir):
+    out = f"{scratch_dir}/out"
+    msgs = table_stream(spark, sf01, "patient_feed", FEED_SCHEMA)
+    drain(*feed_ingest.start_ingest(msgs, schemas.LABS_TOPIC, f"{out}/events", f"{out}/quarantine", f"{out}/ckpt",
+                                    copy_horizon="7 days"))
+    expected = feed.distinct_events(feed.typed_events(read_table(spark, sf01, "patient_feed"), schemas.LABS_TOPIC))
+    assert_same_rows(rows(spark.read.parquet(f"{out}/events")), rows(expected))
