@@ -27,13 +27,20 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if "://" not in path and os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can read (Hadoop API)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def kafka_feed(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                starting_offsets: str = "earliest") -> DataFrame:
     """The feed topics from a Kafka broker, in the feed table's shape.
