@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import admissions as fa
-from carelens.functions.common import ratio
+from carelens.functions.common import pct, ratio
 from carelens.functions.scoring import DEFAULT_MEANS
 from carelens.operators.joins import bounded
+from carelens.operators.series import previous
 
 PROFILE_COLUMNS = ["age", "cholesterol", "bmi", "length_of_stay"]
 
@@ -191,7 +192,6 @@ def readmission_intervals(df: DataFrame, bucket_days: int = STAY_BUCKET_DAYS) ->
     admission_id. One patient may hold very many stays, so the "next stay" is found
     with the bucketed helper (in reverse order) rather than one window per patient.
     """
-    from carelens.operators.series import previous
     stays = df.dropDuplicates(["admission_id"]).select(
         "admission_id", "patient_id", "hospital_code", "admission_date", "discharge_date", "readmitted_30_days")
     day = F.coalesce(F.unix_date("admission_date"), F.lit(_NO_DATE))
@@ -220,5 +220,4 @@ def readmission_label_agreement(intervals: DataFrame) -> DataFrame:
         F.count_if(derived).alias("derived"),
         F.count_if(label & derived).alias("both"),
         F.count_if(label == derived).alias("_agree"))
-    from carelens.functions.common import pct
     return g.withColumn("agreement_pct", pct(F.col("_agree"), F.col("stays"))).drop("_agree")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import admissions as fa
 from carelens.functions import scoring as fs
-from carelens.functions.common import pct, utc_hour
+from carelens.functions.common import pct, trim_space, utc_hour, utc_month
 from carelens.operators.admissions import means_with_defaults
 
 RISK_CATEGORIES = ["HIGH", "MEDIUM", "LOW"]
@@ -168,7 +168,6 @@ def account_profile(scored: DataFrame) -> DataFrame:
     """Per account and UTC month: transactions, flagged, labelled fraud, true positives,
     precision and recall of the rule score. Combined map-side, so the clearing
     account costs one partial row per task."""
-    from carelens.functions.common import utc_month
     g = scored.groupBy("account_id", utc_month("event_time").alias("month")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col("is_fraud")).alias("flagged"),
@@ -184,7 +183,6 @@ def account_profile(scored: DataFrame) -> DataFrame:
 def category_profile(scored: DataFrame) -> DataFrame:
     """Per merchant category (lower-cased, surrounding white space removed; NULL kept as a
     group) and UTC month: scored, flagged and labelled transactions, precision and recall."""
-    from carelens.functions.common import trim_space, utc_month
     category = F.lower(trim_space("merchant_category"))
     g = scored.groupBy(category.alias("merchant_category"), utc_month("event_time").alias("month")).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -202,7 +200,6 @@ def region_mismatch_profile(scored: DataFrame) -> DataFrame:
     """Per risk category and UTC month: transactions, those whose IP region differs from
     the account's home region, their share, and the flagged and labelled fraud rates of
     the mismatched and matched transactions."""
-    from carelens.functions.common import utc_month
     mism, fraud_actual, flagged = F.col("location_mismatch"), F.col("is_fraud_actual"), F.col("is_fraud")
     g = scored.groupBy("risk_category", utc_month("event_time").alias("month")).agg(
         F.count(F.lit(1)).alias("transactions"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators import feed, quality
+from carelens.schemas import FEED_FIELDS
 from carelens.sources.tables import read_table
 
 
@@ -90,7 +91,8 @@ SELECT month, column_name, psi, psi >= 0.2 AS drifted FROM psi, m0 WHERE month >
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 
-def _kind_ok(field: str, kind: str) -> str:
+def kind_check_sql(field: str, kind: str) -> str:
+    """SQL condition: the JSON field ``field`` of ``j`` holds a value of ``kind``."""
     t = f"json_type(j, '$.{field}')"
     if kind in ("int", "long"):
         return f"{t} IN ('UBIGINT', 'BIGINT')"
@@ -103,10 +105,9 @@ def _kind_ok(field: str, kind: str) -> str:
 
 
 def _compliance_sql() -> str:
-    from carelens.schemas import FEED_FIELDS
     cases = []
     for topic, fields in FEED_FIELDS.items():
-        conds = [f"(json_type(j, '$.{f}') IS NULL OR json_type(j, '$.{f}') = 'NULL' OR {_kind_ok(f, k)})"
+        conds = [f"(json_type(j, '$.{f}') IS NULL OR json_type(j, '$.{f}') = 'NULL' OR {kind_check_sql(f, k)})"
                  for f, k in fields]
         cases.append(f"WHEN topic = '{topic}' THEN " + " AND ".join(conds))
     present = ("json_type(j, '$.patient_id') IS NOT NULL AND json_type(j, '$.patient_id') <> 'NULL' AND "

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import checks, cost, fraud, service
-from carelens.plans.transaction_reports import scored_transactions
+from carelens.plans.cost_reports import CONFIG_COST_SCENARIO_SQL
+from carelens.plans.service_reports import AVAILABILITY_SQL, LATENCY_PERCENTILES_SQL
+from carelens.plans.transaction_reports import DETECTION_QUALITY_SQL, scored_transactions
 from carelens.sources.tables import read_table
 
 # Stated requirements: p95 latency below 50 ms, availability of at least 99.9 %,
@@ -41,14 +43,7 @@ def requirements_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.requirements_rollup(slo_checks(spark, tables_dir))
 
 
-def _sql_parts():
-    from carelens.plans.cost_reports import CONFIG_COST_SCENARIO_SQL
-    from carelens.plans.service_reports import AVAILABILITY_SQL, LATENCY_PERCENTILES_SQL
-    from carelens.plans.transaction_reports import DETECTION_QUALITY_SQL
-    return LATENCY_PERCENTILES_SQL, AVAILABILITY_SQL, DETECTION_QUALITY_SQL, CONFIG_COST_SCENARIO_SQL
-
-
-_LAT, _AV, _DQ, _CC = _sql_parts()
+_LAT, _AV, _DQ, _CC = LATENCY_PERCENTILES_SQL, AVAILABILITY_SQL, DETECTION_QUALITY_SQL, CONFIG_COST_SCENARIO_SQL
 
 SLO_CHECKS_SQL = f"""
 SELECT service AS scope, 'p95_latency_ms' AS requirement, p95_latency_ms AS value, 50.0::DOUBLE AS "limit",

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens import schemas
+from carelens.plans.feed_reports import FEED_QUARANTINE_SQL
+from carelens.plans.quality_reports import kind_check_sql
 from carelens.session import work_dir
 from carelens.sources.tables import read_table
 from carelens.streaming import feed_ingest, scoring, service_metrics
@@ -67,16 +69,14 @@ def service_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _typed_sql(field: str, kind: str) -> str:
-    from carelens.plans.quality_reports import _kind_ok
     if kind == "datetime":
-        return f"CASE WHEN {_kind_ok(field, kind)} THEN TRY_CAST(json_extract_string(j, '$.{field}') AS TIMESTAMP) END"
+        return f"CASE WHEN {kind_check_sql(field, kind)} THEN TRY_CAST(json_extract_string(j, '$.{field}') AS TIMESTAMP) END"
     sql_type = {"int": "INTEGER", "long": "BIGINT", "double": "DOUBLE", "string": "VARCHAR"}[kind]
     expr = f"json_extract_string(j, '$.{field}')" if kind == "string" else f"TRY_CAST(json_extract(j, '$.{field}') AS {sql_type})"
-    return f"CASE WHEN {_kind_ok(field, kind)} THEN {expr} END"
+    return f"CASE WHEN {kind_check_sql(field, kind)} THEN {expr} END"
 
 
 def _ingest_sql(topic: str) -> str:
-    from carelens.plans.feed_reports import FEED_QUARANTINE_SQL
     cols = ",\n  ".join(f"{_typed_sql(f, k)} AS {'event_time' if f == 'timestamp' else f}"
                         for f, k in schemas.FEED_FIELDS[topic])
     return f"""
