@@ -55,3 +55,11 @@ def test_command_line(spark, sf001, scratch_dir):
     code = main(["fraud-cost-report", "--tables", sf001, "--out", f"{scratch_dir}/r"])
     verdict = spark.read.json(f"{scratch_dir}/r/summary").first().verdict
     assert code == (0 if verdict == "PASS" else 1)
+
+
+def test_send_slots_follow_the_rate(spark):
+    ids = spark.range(0, 250).select((F.col("id") * 7 + 100_000).alias("patient_id"))
+    slotted = synthetic.send_slots(ids, "patient_id", 1_000_000, 10.0, bucket=50)
+    got = sorted((r.patient_id, r.send_time) for r in slotted.collect())
+    start = got[0][1]
+    assert [round((t - start).total_seconds(), 6) for _, t in got] == [k / 10.0 for k in range(250)]
