@@ -221,3 +221,29 @@ def readmission_label_agreement(intervals: DataFrame) -> DataFrame:
         F.count_if(label & derived).alias("both"),
         F.count_if(label == derived).alias("_agree"))
     return g.withColumn("agreement_pct", pct(F.col("_agree"), F.col("stays"))).drop("_agree")
+
+
+# Canonical discharge destinations; stored values are matched case-insensitively, with
+# surrounding space removed and inner spaces or underscores treated alike.
+DESTINATIONS = ["Home", "Nursing_Facility", "Rehab", "Hospice"]
+
+
+def canonical_destination(c: str = "discharge_destination") -> F.Column:
+    """The canonical name of a stored destination, 'other' when it matches none, NULL for NULL."""
+    key = F.lower(F.regexp_replace(F.trim(F.col(c)), r"[\s_]+", "_"))
+    out = F.when(F.col(c).isNull(), F.lit(None).cast("string"))
+    for d in DESTINATIONS:
+        out = out.when(key == d.lower(), F.lit(d))
+    return out.otherwise(F.lit("other"))
+
+
+def destination_outcomes(df: DataFrame) -> DataFrame:
+    """Per canonical discharge destination: lines, readmitted lines, the readmission rate,
+    mean stay and bed cost (combined map-side)."""
+    return (df.groupBy(canonical_destination().alias("destination"))
+            .agg(F.count(F.lit(1)).alias("stays"),
+                 F.count_if(_readmitted()).alias("readmitted"),
+                 F.avg("length_of_stay").alias("avg_los"),
+                 *_cost_columns()[:1])
+            .select("destination", "stays", "readmitted",
+                    ratio(F.col("readmitted"), F.col("stays")).alias("readmission_rate"), "avg_los", "total_cost"))

@@ -242,3 +242,21 @@ SELECT hospital_code, admission_month, count(*)::BIGINT AS stays,
        100.0 * count(*) FILTER (WHERE label = derived) / count(*) AS agreement_pct
 FROM f GROUP BY 1, 2
 """
+
+
+def destination_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readmission rate, mean stay and bed cost per discharge destination, with the stored
+    spellings of a destination joined under its canonical name."""
+    return ops.destination_outcomes(_admissions(spark, tables_dir))
+
+
+DESTINATION_OUTCOMES_SQL = r"""
+WITH d AS (SELECT *, CASE WHEN discharge_destination IS NULL THEN NULL
+    ELSE CASE lower(regexp_replace(trim(discharge_destination), '[\s_]+', '_', 'g'))
+      WHEN 'home' THEN 'Home' WHEN 'nursing_facility' THEN 'Nursing_Facility' WHEN 'rehab' THEN 'Rehab'
+      WHEN 'hospice' THEN 'Hospice' ELSE 'other' END END AS destination FROM admissions)
+SELECT destination, count(*)::BIGINT AS stays, (count(*) FILTER (WHERE readmitted_30_days = 'Yes'))::BIGINT AS readmitted,
+       (count(*) FILTER (WHERE readmitted_30_days = 'Yes'))::DOUBLE / count(*) AS readmission_rate,
+       avg(length_of_stay)::DOUBLE AS avg_los, 1500.0::DOUBLE * coalesce(sum(length_of_stay), 0) AS total_cost
+FROM d GROUP BY destination
+"""

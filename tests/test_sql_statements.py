@@ -16,7 +16,7 @@ CASES = [
                               "readmission_stats", "age_readmission_counts", "chronic_condition_stats",
                               "readmission_rate", "hospital_costs", "readmission_by_hospital_month",
                               "means_with_defaults", "head_sample", "patient_readmission_intervals",
-                              "readmission_label_agreement"]),
+                              "readmission_label_agreement", "destination_outcomes"]),
         (fraud_reports, ["transaction_features", "admission_fraud_scoring", "fraud_summary", "fraud_by_category"]),
         (service_reports, ["latency_stats", "latency_percentiles", "availability", "throughput", "latest_requests",
                            "running_throughput", "service_daily_report", "latency_checks", "latency_headroom"]),
