@@ -89,7 +89,7 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", source_column:
     sources are one source, and rows that repeat an id at the threshold share what is left.
     """
     place = F.shiftrightunsigned(F.xxhash64(id_column), 64 - _LINE_BITS)
-    rows = documents.select(*[F.col(c).alias(f"_{c}") for c in keep or []], F.col(id_column).alias("id"),
+    rows = documents.select(*[F.col(c).alias(f"kept_{c}") for c in keep or []], F.col(id_column).alias("id"),
                             F.col(source_column).alias("source"),
                             F.coalesce(F.col(size_column).cast("long"), F.lit(0)).alias("size"), place.alias("place"))
     sizes = stored(rows.select("id", "source", "size", "place"), "sizes")
@@ -100,6 +100,6 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", source_column:
                         F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     once_more = (F.when(F.col("place") < F.col("edge"), F.col("size"))
                  .when(F.col("place") < F.col("end"), F.floor(F.col("left") * F.col("size") / F.col("held"))).otherwise(0))
-    named = [F.col(f"_{c}").alias(c) for c in keep] if keep else [F.col("id").alias(id_column), F.col("source")]
+    named = [F.col(f"kept_{c}").alias(c) for c in keep] if keep else [F.col("id").alias(id_column), F.col("source")]
     return _join_source(rows if keep else sizes, told).select(
         *named, "size", "source_size", "target", (F.col("whole") * F.col("size") + once_more).alias("taken"))
