@@ -28,8 +28,7 @@ def components(links: DataFrame) -> DataFrame:
     reduced before it is shuffled, and its rows can be split in the joins.
     """
     a, b = links.columns
-    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).where(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
     edges, before = stored(edges.distinct(), "links"), None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()

@@ -96,8 +96,9 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", source_column:
     targets = stored(source_targets(sizes, weights, max_repeats)
                      .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))), "targets")
     budgets = targets.select("source", F.floor(F.col("target") - F.col("whole") * F.col("source_size")).alias("left"))
-    told = targets.join(_thresholds(sizes, budgets).withColumnRenamed("source", "_source"),
-                        F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    # Written, so that its size is known before the join: documents stay where they are.
+    told = stored(targets.join(_thresholds(sizes, budgets).withColumnRenamed("source", "_source"),
+                               F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"), "thresholds")
     once_more = (F.when(F.col("place") < F.col("edge"), F.col("size"))
                  .when(F.col("place") < F.col("end"), F.floor(F.col("left") * F.col("size") / F.col("held"))).otherwise(0))
     named = [F.col(f"kept_{c}").alias(c) for c in keep] if keep else [F.col("id").alias(id_column), F.col("source")]
