@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 from carelens.llm.ragged import ALPHANUMERIC, NOT_SPACE, Texts, hashes, runs, text_slices
 
 BITS = 18
+#: Bytes of a word's beginnings, which inflected and compound forms share.
+BEGINNINGS = (7,)
 #: Rated texts that the model is fitted on.
-SAMPLE_TEXTS = 6000
-EPOCHS = 4
+SAMPLE_TEXTS = 12_000
+EPOCHS = 6
 
-_ALPHA, _BETA, _L1, _L2 = 0.1, 1.0, 1.0, 0.1
+_ALPHA, _BETA, _L1, _L2 = 1.0, 1.0, 8.0, 1.0
 _THRESHOLD_STEP = 0.02
 
 
@@ -39,11 +41,13 @@ def _sigmoid(x):
 
 
 def _buckets(texts: Texts) -> list[np.ndarray]:
-    """The different buckets of each text."""
+    """The different buckets of each text; a word has several, for itself and its beginnings."""
     words, marks = runs(texts, ALPHANUMERIC), runs(texts, NOT_SPACE & ~ALPHANUMERIC)
-    of = lambda r, fold: (hashes(texts.data, r.starts, r.ends, fold) >> np.uint64(64 - BITS)).astype(np.int32)
-    a, b = of(words, True), of(marks, False)
-    return [np.unique(np.concatenate([a[i:j], b[k:m]]))
+    bucket = lambda starts, ends: (hashes(texts.data, starts, ends, True) >> np.uint64(64 - BITS)).astype(np.int32)
+    a = np.stack([bucket(words.starts, words.ends)] + [bucket(words.starts, np.minimum(words.ends, words.starts + n)) ^ n
+                                                       for n in BEGINNINGS], 1)
+    b = bucket(marks.starts, marks.ends)
+    return [np.unique(np.concatenate([a[i:j].ravel(), b[k:m]]))
             for i, j, k, m in zip(words.first[:-1], words.first[1:], marks.first[:-1], marks.first[1:])]
 
 

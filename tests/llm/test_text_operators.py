@@ -118,17 +118,20 @@ def test_languages_of_odd_documents(odd_documents):
     assert {r.language for r in language_id.identify_languages(odd_documents, none).collect()} == {"und"}
 
 
-def test_grades_tell_toxic_and_poor_documents_apart(spark, sf01):
-    documents = spark.read.parquet(f"{sf01}/documents.parquet")
+def test_grades_tell_toxic_and_poor_documents_apart(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"  # the smaller tables have too few toxic documents to learn from
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
     grade = F.expr("case when toxic = 1 then 0 when quality = 0 then 1 else 2 end")
-    rated = documents.join(spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", grade.alias("grade")), "doc_id")
+    rated = documents.join(spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", grade.alias("grade")), "doc_id")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = quality_classifier.train(rated.where(~held_out), 3)
     assert (model.thresholds[1:] >= model.thresholds[:-1]).all()
     told = quality_classifier.grade_documents(rated.where(held_out), model, keep=["grade"]).collect()
     assert all(r.at_least[0] >= r.at_least[1] for r in told)
     right = [(r.at_least[1] >= 0.5) == (r.grade == 2) for r in told]
-    assert sum(right) > 0.9 * len(right)
+    assert sum(right) > 0.93 * len(right)
+    toxic = [r.at_least[1] < 0.5 for r in told if r.grade == 0]
+    assert sum(toxic) > 0.93 * len(toxic)
 
 
 def test_grades_of_odd_documents(odd_documents):
