@@ -70,8 +70,9 @@ def judge(urls: DataFrame, rules: DataFrame, url_column: str = "url") -> DataFra
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    fitting = (urls.select("host").distinct().select(F.col("host").alias("_host"), F.explode(suffixes).alias("_suffix"))
-               .join(listed, "_suffix").groupBy("_host").agg(F.collect_list("_rule").alias("_rules")))
+    # Written, so that its size is known: a short list of hosts reaches the pages without a shuffle.
+    fitting = stored(urls.select("host").distinct().select(F.col("host").alias("_host"), F.explode(suffixes).alias("_suffix"))
+                     .join(listed, "_suffix").groupBy("_host").agg(F.collect_list("_rule").alias("_rules")), "host-rules")
     best = F.array_max(F.filter("_rules", lambda r: F.col("path").startswith(r["begins"])))
     return (urls.join(fitting, F.col("host") == F.col("_host"), "left").withColumn("_best", best)
             .withColumn("rule", F.col("_best.rule"))
