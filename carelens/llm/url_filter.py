@@ -44,7 +44,6 @@ def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     ``//`` or begin with ``/``; others are ignored.
     """
     url, html = F.col(url_column), F.col(html_column)
-    tag = F.regexp_extract(html, r"""(?i)<link\s[^>]*?rel\s*=\s*["']?canonical\b[^>]*>""", 0)
     canonical = F.regexp_extract(F.regexp_extract(
         html, r"""(?i)<link\s(?=[^>]*?rel\s*=\s*["']?canonical\b)[^>]*>""", 0), r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)<meta\s(?=[^>]*?http-equiv\s*=\s*["']?refresh\b)[^>]*?url=["']?([^"'\s>]+)""", 1)
