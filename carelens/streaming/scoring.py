@@ -10,20 +10,25 @@ from carelens.functions import scoring as fs
 from carelens.operators import fraud
 from carelens.streaming.runner import append_to_parquet
 
-# Copies of a transaction are identical rows, so they share ingest_time; state for
-# copies is kept this long in ingest (arrival) time, which bounds it.
-COPY_HORIZON = "1 day"
 
-
-def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: str = COPY_HORIZON) -> DataFrame:
+def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: str | None = None) -> DataFrame:
     """One scored row per distinct transaction_id, late events included.
 
     A stream-static left join attaches the account's profile (the static side is
     re-read per micro-batch, so account updates are picked up). The one-hour count
     is the fixed proxy on account_id, which needs no state.
+
+    By default the state holds every transaction_id for good, so any order of arrival
+    gives every transaction, backfills and replays included. With ``copy_horizon`` (for
+    example ``"7 days"``) an id is kept that long in arrival time (``ingest_time``), which
+    bounds the state; a transaction that arrives further behind the newest one is then
+    dropped as late.
     """
-    distinct = (transactions.withWatermark("ingest_time", copy_horizon)
-                .dropDuplicatesWithinWatermark(["transaction_id"]))
+    if copy_horizon is None:
+        distinct = transactions.dropDuplicates(["transaction_id"])
+    else:
+        distinct = (transactions.withWatermark("ingest_time", copy_horizon)
+                    .dropDuplicatesWithinWatermark(["transaction_id"]))
     with_velocity = distinct.withColumn(
         "transactions_last_hour",
         F.when(F.col("account_id").isNull(), F.lit(3)).otherwise(fs.velocity_proxy("account_id")))
@@ -35,6 +40,6 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: st
 
 
 def start_scoring(transactions: DataFrame, accounts: DataFrame, output_path: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    return append_to_parquet(scored_stream(transactions, accounts), output_path, checkpoint,
+                  available_now: bool = True, copy_horizon: str | None = None) -> StreamingQuery:
+    return append_to_parquet(scored_stream(transactions, accounts, copy_horizon), output_path, checkpoint,
                              available_now=available_now)

@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch counterparts, also across a restart."""
 
+import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,8 +65,21 @@ def test_stream_scoring_equals_batch(spark, sf01, scratch_dir):
         drain(scoring.start_scoring(tx, accounts, f"{out}/scored", f"{out}/ckpt"))
     got = spark.read.parquet(f"{out}/scored")
     batch = read_table(spark, sf01, "transactions")
-    expected_ids = distinct_transactions(batch).count()
-    assert got.count() == expected_ids == got.select("transaction_id").distinct().count()
+    assert got.count() == distinct_transactions(batch).count()
+    assert_same_rows(rows(got), rows(scoring.scored_stream(batch, accounts)))
+
+
+def test_stream_scoring_keeps_transactions_that_arrive_out_of_order(spark, sf01, scratch_dir):
+    src_dir, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    batch = read_table(spark, sf01, "transactions")
+    mixed = f"{scratch_dir}/mixed.parquet"
+    batch.repartition(2, "transaction_id").write.parquet(mixed)
+    for part in sorted(glob.glob(f"{mixed}/part-*")):
+        os.makedirs(f"{src_dir}/transactions.parquet", exist_ok=True)
+        shutil.copy(part, f"{src_dir}/transactions.parquet")
+        tx = table_stream(spark, src_dir, "transactions", batch.schema)
+        drain(scoring.start_scoring(tx, read_table(spark, sf01, "accounts"), f"{out}/scored", f"{out}/ckpt"))
+    assert spark.read.parquet(f"{out}/scored").count() == distinct_transactions(batch).count()
 
 
 @pytest.mark.parametrize("parts", [1, 3])
