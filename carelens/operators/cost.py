@@ -1,38 +1,38 @@
 """Infrastructure cost of cluster configurations for workloads from the usage log.
 
 A workload is a service and calendar month with its transaction rate. Every
-workload is priced under every candidate configuration (configurations are a
-small, size-checked dimension), and compared with the baseline configuration
-of the same workload.
+workload is priced under every candidate configuration, and compared with the
+baseline configuration of the same workload.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.common import pct, ratio, utc_month
-from carelens.operators.joins import require_bounded
 
 HOURS_PER_MONTH = 720
 TX_PER_INSTANCE = 1000.0       # transactions per second one instance serves
 BASELINE_CONFIG = "original"
 INVESTMENT = 2000.0            # one-off cost of the optimisation
 PROJECTION_FACTORS = [2, 5, 10]
-# Largest configuration table that is paired with every workload.
-MAX_CONFIGS = 10_000
 
 
 def priced_configs(configs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Configurations with their instance type's hourly price; an unpriced type stops the job."""
+    """Configurations with their instance type's hourly price; an unpriced type stops the job.
+
+    The check is part of ``config_name`` too, which every report reads, so it also stops
+    reports that don't need the price.
+    """
     p = prices.select("instance_type", "usd_per_hour")
     joined = configs.join(p, "instance_type", "left")
-    price = F.when(F.col("usd_per_hour").isNull(),
-                   F.raise_error(F.concat(F.lit("no price for instance type "),
-                                          F.coalesce(F.col("instance_type"), F.lit("NULL")))))\
-        .otherwise(F.col("usd_per_hour"))
-    return joined.select("config_name", "executor_instances", "instance_type",
-                         price.cast("double").alias("usd_per_hour"))
+    def if_priced(name: str) -> Column:
+        missing = F.concat(F.lit("no price for instance type "), F.coalesce(F.col("instance_type"), F.lit("NULL")))
+        return F.when(F.col("usd_per_hour").isNull(), F.raise_error(missing)).otherwise(F.col(name)).alias(name)
+
+    return joined.select(if_priced("config_name"), "executor_instances", "instance_type",
+                         if_priced("usd_per_hour").cast("double").alias("usd_per_hour"))
 
 
 def monthly_workloads(requests: DataFrame, hours: int = HOURS_PER_MONTH) -> DataFrame:
@@ -48,11 +48,10 @@ def monthly_workloads(requests: DataFrame, hours: int = HOURS_PER_MONTH) -> Data
 def priced_workloads(workloads: DataFrame, configs: DataFrame, prices: DataFrame) -> DataFrame:
     """Every workload paired with every priced configuration (rows = workloads x configs).
 
-    The pairing is the product the report asks for; the configuration side is
-    checked to be at most ``MAX_CONFIGS`` rows and broadcast.
+    The pairing is the product the report asks for; Spark sends the smaller side to all tasks
+    when its size allows.
     """
-    dims = require_bounded(priced_configs(configs, prices), MAX_CONFIGS, "cluster configuration table")
-    return workloads.crossJoin(dims).select(
+    return workloads.crossJoin(priced_configs(configs, prices)).select(
         "service", "month", "config_name", "tx_per_second", "hours", "executor_instances",
         "instance_type", "usd_per_hour")
 

@@ -31,15 +31,3 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool
         checkpoint_base(df.sparkSession)
         df = df.checkpoint(eager=True)
     return F.broadcast(df) if _within(df, max_rows) <= max_rows else df
-
-
-def require_bounded(df: DataFrame, max_rows: int, what: str, materialize: bool = False) -> DataFrame:
-    """Like :func:`bounded`, but a table above the bound is an error (for pairings
-    whose output is a product with the table)."""
-    if materialize:
-        checkpoint_base(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    n = _within(df, max_rows)
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it cannot be paired with every row")
-    return F.broadcast(df)

@@ -75,3 +75,20 @@ def test_workloads_and_sizing(spark):
     c = {(r.service, r.config_name): r for r in cost.costs(cost.sizing(priced)).collect()}
     assert c[("a", "original")].monthly_cost == pytest.approx(276.48)
     assert c[("b", "original")].cost_per_1000_tx == 0.0
+
+
+def test_unpriced_instance_type_stops_reports_that_need_no_price(spark):
+    configs, prices = _dims(spark)
+    workloads = spark.createDataFrame([("a", 1.0)], "service string, tx_per_second double").withColumns(
+        {"month": F.lit("2026-01-01").cast("date"), "hours": F.lit(720)})
+    unpriced = prices.where("instance_type is null")
+    with pytest.raises(Exception, match="no price"):
+        cost.sizing(cost.priced_workloads(workloads, configs, unpriced)).select("config_name", "total_instances").collect()
+
+
+def test_any_number_of_configurations(spark):
+    configs, prices = _dims(spark)
+    many = configs.limit(1).crossJoin(spark.range(10_001)).drop("id")
+    workloads = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "service string, tx_per_second double").withColumns(
+        {"month": F.lit("2026-01-01").cast("date"), "hours": F.lit(720)})
+    assert cost.priced_workloads(workloads, many, prices).count() == 2 * 10_001
