@@ -18,8 +18,21 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parsed(value: str | Column = "value") -> Column:
-    """The message as VARIANT; NULL when the text is not complete JSON."""
-    return F.try_parse_json(col(value))
+    """The message as VARIANT; NULL when the text is not one complete JSON value.
+
+    The parser stops after the first value, so the text is parsed as the only element of an
+    array, which shows what follows it. Only a text with a closing bracket could end that
+    array itself; it must also parse as the field of an object.
+    """
+    text = col(value)
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}")))
+
+    def only(found: Column) -> Column:
+        alone = F.try_variant_get(found, "$[1]", "variant").isNull() & (~text.contains("]") | as_field.isNotNull())
+        return F.when(alone, F.try_variant_get(found, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(as_element), only), 1)
 
 
 def is_object(value: str | Column = "value") -> Column:

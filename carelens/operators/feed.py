@@ -74,7 +74,9 @@ def schema_compliance(feed: DataFrame) -> DataFrame:
     for topic, fields in schemas.FEED_FIELDS.items():
         test = ff.complies(F.col("value"), fields, F.col("_v"))
         ok = F.when(F.col("topic") == topic, test) if ok is None else ok.when(F.col("topic") == topic, test)
-    msgs = with_parsed(feed.dropDuplicates(MESSAGE_KEY)).withColumn("_ok", ok.otherwise(F.lit(False)))
+    # Judged first, so that copies are removed from keys and verdicts, not from whole messages.
+    msgs = (with_parsed(feed).select(*MESSAGE_KEY, ok.otherwise(F.lit(False)).alias("_ok"))
+            .dropDuplicates(MESSAGE_KEY))
 
     def summary(df):
         return df.agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_ok")).alias("compliant"))

@@ -1,5 +1,6 @@
 """Feed message rules: rejection reasons, typing and schema compliance."""
 
+from carelens.functions import feed as ff
 from carelens.operators import feed
 
 # Messages below are made up for the test.
@@ -71,3 +72,12 @@ def test_quarantine_and_accepted_cover_every_message(spark, sf01):
     rejected = feed.quarantine(f).count()
     accepted = feed.accepted(f).select(*keys).distinct().count()
     assert rejected + accepted == distinct
+
+
+def test_text_after_the_object_is_no_message(spark):
+    good = '{"patient_id": 7, "timestamp": "2026-01-01T00:00:00", "l": [1, {"a": "]"}]}'  # made-up message
+    texts = [good, f" {good} ", good + " trailing", good + good, good + ",", good + "}", good + "]", good + "," + good,
+             good + "] , [" + good, good + ', "n": 1', good + ",null", good[:-1], "[" + good + "]", "", "7"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, value string")
+    got = {r.k for r in df.where(ff.reject_reason("value").isNull()).collect()}
+    assert got == {0, 1}
