@@ -37,6 +37,11 @@ def _long_measures(admissions: DataFrame, columns: list[str]) -> DataFrame:
             .where(F.col("x").isNotNull()))
 
 
+def _months(admissions: DataFrame) -> DataFrame:
+    """The months of all dated lines, whether or not any measure is filled in."""
+    return admissions.where(F.col("admission_date").isNotNull()).select(F.trunc("admission_date", "month").alias("month"))
+
+
 def _bin(x, a, b, w) -> F.Column:
     inner = F.least(F.lit(1) + F.floor((x - a) / w), F.lit(DRIFT_BINS)).cast("int")
     return (F.when(x < a, F.lit(0)).when(x > b, F.lit(DRIFT_BINS + 1))
@@ -54,7 +59,7 @@ def psi_by_month(admissions: DataFrame, columns: list[str] | None = None) -> Dat
     columns = columns or DRIFT_COLUMNS
     spark = admissions.sparkSession
     long = _long_measures(admissions, columns)
-    first = long.agg(F.min("month")).scalar()
+    first = _months(admissions).agg(F.min("month")).scalar()
     base = long.where(F.col("month") == first)
     stats = base.groupBy("column_name").agg(F.min("x").alias("_a"), F.max("x").alias("_b"))
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
@@ -64,7 +69,7 @@ def psi_by_month(admissions: DataFrame, columns: list[str] | None = None) -> Dat
         "bin", _bin(F.col("x"), F.col("_a"), F.col("_b"), F.col("_w")))
     counts = binned.groupBy("month", "column_name", "bin").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy("month", "column_name").agg(F.sum("_n").alias("_total"))
-    months = long.select("month").distinct()
+    months = _months(admissions).distinct()
     grid = (months.select("month", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
             .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(DRIFT_BINS + 1)))))
     shares = (grid.join(counts, ["month", "column_name", "bin"], "left")
@@ -85,14 +90,14 @@ def psi_by_month(admissions: DataFrame, columns: list[str] | None = None) -> Dat
 def data_drift(admissions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """PSI of the latest admission month against the earliest, per measure."""
     p = psi_by_month(admissions, columns)
-    last = _long_measures(admissions, columns or DRIFT_COLUMNS).agg(F.max("month")).scalar()
+    last = _months(admissions).agg(F.max("month")).scalar()
     return p.where(F.col("month") == last).select("column_name", "psi", "baseline_values", "current_values")
 
 
 def drift_by_month(admissions: DataFrame, columns: list[str] | None = None, limit: float = DRIFT_LIMIT) -> DataFrame:
     """PSI of each later month against the first, flagged when at least ``limit``."""
     p = psi_by_month(admissions, columns)
-    first = _long_measures(admissions, columns or DRIFT_COLUMNS).agg(F.min("month")).scalar()
+    first = _months(admissions).agg(F.min("month")).scalar()
     return p.where(F.col("month") > first).select("month", "column_name", "psi",
                                                   (F.col("psi") >= F.lit(limit)).alias("drifted"))
 

@@ -2,6 +2,8 @@
 
 # Tables built in these tests are made up for the test.
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,10 @@ def test_psi_zero_for_identical_months_and_positive_otherwise(spark):
     assert (d.baseline_values, d.current_values) == (500, 500)
     # out-of-range values fall in the outer bins, which the floor keeps finite
     assert d.psi == pytest.approx(got[(mar, "age")].psi)
+
+
+def test_a_month_without_measures_keeps_its_rows(spark):
+    lines = [(dt.date(2026, 1, 5), 40.0), (dt.date(2026, 1, 6), 60.0), (dt.date(2026, 2, 1), None), (dt.date(2026, 3, 1), 50.0)]
+    df = spark.createDataFrame(lines, "admission_date date, age double")
+    got = [(r.month.month, r.column_name) for r in quality.drift_by_month(df, ["age"]).orderBy("month").collect()]
+    assert got == [(2, "age"), (3, "age")]
