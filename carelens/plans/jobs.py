@@ -20,16 +20,20 @@ OPTIMISED_CONFIG = "highly_optimized"
 
 def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Load the admissions export, enrich it, analyse cohorts and costs, train the
-    readmission model and save everything under ``out_dir`` (a new folder: earlier
-    output is never deleted, so give each run its own folder).
+    readmission model and save everything under ``out_dir``.
 
-    The enriched table is written once as Parquet (``out_dir/enriched``) and every
+    Each run writes into a folder of its own, and its last step enters that folder in
+    ``out_dir/runs``, so readers of :func:`latest_output` see a finished run replace the one
+    before. Earlier output is never deleted.
+
+    The enriched table is written once as Parquet (``enriched``) and every
     later step reads that columnar copy, so the CSV is parsed once and the lineage
     is cut at a shared, durable folder. Returns the enriched table.
     """
     run_id = uuid.uuid4().hex
+    root, out_dir = out_dir, f"{out_dir}/{run_id}"
     started = time.perf_counter()
-    raw = read_admissions_csv(spark, csv_path)
+    raw = read_admissions_csv(spark, csv_path, multi_line=True)
     sinks.write_parquet(adm_ops.enrich(raw), f"{out_dir}/enriched")
     enriched = spark.read.parquet(f"{out_dir}/enriched")
     loaded = time.perf_counter()
@@ -53,9 +57,16 @@ def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -
     train_and_record(enriched, f"{out_dir}/model", f"{out_dir}/run_metrics", run_id)
     sinks.append_run_metrics(spark, f"{out_dir}/run_metrics", run_id, "train", {
         "seconds": round(time.perf_counter() - analysed, 3)})
+    sinks.append_run_metrics(spark, f"{root}/runs", run_id, "finished", {"folder": run_id})
     return enriched
 
 
+def latest_output(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest finished run of :func:`readmission_analysis_job`."""
+    newest = spark.read.parquet(f"{out_dir}/runs").agg(F.max_by("value", "recorded_at").alias("folder")).first()["folder"]
+    return f"{out_dir}/{newest}"
+
+
 def fraud_cost_summary(admissions: DataFrame, requests: DataFrame, configs: DataFrame,
                        prices: DataFrame) -> DataFrame:
     """One nested row: detections, performance, costs, ROI, requirement verdicts and

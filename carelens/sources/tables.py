@@ -15,16 +15,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_admissions_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_admissions_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The admissions export: CSV with a header, bound to the fixed schema.
 
     Fields that do not parse as their column's type become NULL (PERMISSIVE mode),
     and text keeps its surrounding white space. An unquoted empty field is NULL and
-    a quoted empty field ("") is empty text, so the two stay apart.
+    a quoted empty field ("") is empty text, so the two stay apart. With ``multi_line``
+    quoted text may hold line breaks; each file is then read by one task.
     """
     return (spark.read.schema(schemas.ADMISSIONS)
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("multiLine", multi_line)
             .option("nullValue", NO_NULL_MARKER)
             .option("dateFormat", "yyyy-MM-dd")
             .option("ignoreLeadingWhiteSpace", False)

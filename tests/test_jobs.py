@@ -15,12 +15,24 @@ def test_readmission_analysis_job(spark, sf001, scratch_dir):
     enriched = jobs.readmission_analysis_job(spark, f"{scratch_dir}/export", f"{scratch_dir}/job")
     assert enriched.count() == adm.count()
     assert len(enriched.columns) == len(adm.columns) + 8
+    out = jobs.latest_output(spark, f"{scratch_dir}/job")
     for part in ["sample", "numeric_profile", "readmission_stats", "age_readmission_counts"]:
-        assert spark.read.option("header", True).csv(f"{scratch_dir}/job/{part}").count() > 0
-    metrics = {r.name for r in spark.read.parquet(f"{scratch_dir}/job/run_metrics").collect()}
+        assert spark.read.option("header", True).csv(f"{out}/{part}").count() > 0
+    metrics = {r.name for r in spark.read.parquet(f"{out}/run_metrics").collect()}
     assert {"rows", "columns", "readmission_rate", "auc_roc"} <= metrics
 
 
+def test_readmission_analysis_job_runs_again_into_the_same_folder(spark, sf001, scratch_dir):
+    adm = read_table(spark, sf001, "admissions")
+    broken = F.when(F.col("admission_id") % 50 == 0, F.lit("two\nlines")).otherwise(F.col("gender"))  # made-up text
+    sinks.write_csv(adm, f"{scratch_dir}/first")
+    sinks.write_csv(adm.where("admission_id % 2 = 0").withColumn("gender", broken), f"{scratch_dir}/second")
+    for export in ("first", "second"):
+        jobs.readmission_analysis_job(spark, f"{scratch_dir}/{export}", f"{scratch_dir}/job")
+    got = spark.read.parquet(f"{jobs.latest_output(spark, f'{scratch_dir}/job')}/enriched")
+    assert got.count() == adm.where("admission_id % 2 = 0").count() > got.where("gender = 'two\nlines'").count() > 0
+
+
 def test_fraud_cost_report(spark, sf001, scratch_dir):
     s = jobs.run_fraud_cost_report(spark, sf001, scratch_dir).first()
     assert s.verdict in ("PASS", "FAIL") and s.all_passed == (s.verdict == "PASS")
