@@ -3,17 +3,16 @@ since the previous transaction.
 
 Repeated rows (same transaction_id) are one transaction. One clearing account may
 send a large share of all transactions, so neither operator windows a whole
-account in one task: both window over (account, one-minute bucket) and carry
-what crosses bucket boundaries through per-bucket summaries (``series``).
+account in one task: both window over (account, time bucket).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.common import MICROS_PER_SECOND, epoch_micros
-from carelens.operators.series import bucket_of, count_before, previous
+from carelens.operators.series import bucket_of, previous
 
 HOUR_US = 3600 * MICROS_PER_SECOND
 BUCKET_US = 60 * MICROS_PER_SECOND
@@ -23,34 +22,27 @@ def distinct_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.dropDuplicates(["transaction_id"])
 
 
-def last_hour_counts(transactions: DataFrame, window_us: int = HOUR_US,
-                     bucket_us: int = BUCKET_US) -> DataFrame:
-    """(transaction_id, transactions_last_hour) for transactions with an account.
+def with_last_hour(transactions: DataFrame, window_us: int = HOUR_US, bucket_us: int = HOUR_US) -> DataFrame:
+    """Distinct transactions with transactions_last_hour (0 without an account).
 
-    The count over [t - window, t) is rank(t) - rank(t - window), where rank(x) is
-    the number of the account's transactions strictly before x. Each transaction
-    contributes an event at t and a probe at t - window; both ranks come from one
-    bucketed pass.
+    The count covers [t - window, t). Every transaction is placed in its own time bucket and,
+    without its other columns, in the following ones that its window reaches; one range
+    window per (account, bucket) then sees all it needs. A narrower ``bucket_us`` splits a
+    very busy account further, for more copies of the times.
     """
-    keyed = (transactions.where(F.col("account_id").isNotNull())
-             .select("transaction_id", "account_id", epoch_micros("event_time").alias("_t")))
-    events = keyed.select("transaction_id", "account_id", F.col("_t").alias("_at"),
-                          F.lit(True).alias("_event"), F.lit(1).alias("_sign"))
-    probes = keyed.select("transaction_id", "account_id", (F.col("_t") - F.lit(window_us)).alias("_at"),
-                          F.lit(False).alias("_event"), F.lit(-1).alias("_sign"))
-    points = events.unionByName(probes).withColumn("_b", bucket_of(F.col("_at"), bucket_us))
-    ranked = count_before(points, ["account_id"], "_at", "_b", "_event", "_rank")
-    return ranked.groupBy("transaction_id").agg(
-        F.sum(F.col("_sign") * F.col("_rank")).cast("long").alias("transactions_last_hour"))
-
-
-def with_last_hour(transactions: DataFrame, window_us: int = HOUR_US, bucket_us: int = BUCKET_US) -> DataFrame:
-    """Distinct transactions with transactions_last_hour (0 without an account)."""
-    tx = distinct_transactions(transactions)
-    counts = last_hour_counts(tx, window_us, bucket_us)
-    return (tx.join(counts, "transaction_id", "left")
-            .withColumn("transactions_last_hour",
-                        F.coalesce(F.col("transactions_last_hour"), F.lit(0)).cast("long")))
+    reach = -(-window_us // bucket_us)
+    later = F.when(F.col("account_id").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(reach)))
+    placed = (distinct_transactions(transactions)
+              .select("account_id", epoch_micros("event_time").alias("_t"), F.struct("*").alias("_row"))
+              .withColumn("_later", F.explode(later))
+              .withColumn("_row", F.when(F.col("_later") == 0, F.col("_row")))
+              # Transactions without an account or a time are not counted, only spread.
+              .withColumn("_b", F.coalesce(bucket_of(F.col("_t"), bucket_us) + F.col("_later"), F.lit(0)))
+              .withColumn("_spread", F.when(F.col("account_id").isNull(), F.xxhash64("_row.transaction_id"))))
+    before = Window.partitionBy("account_id", "_b", "_spread").orderBy("_t").rangeBetween(-window_us, -1)
+    count = F.when(F.col("account_id").isNull() | F.col("_t").isNull(), F.lit(0)).otherwise(F.count("_t").over(before))
+    return (placed.withColumn("transactions_last_hour", count.cast("long")).where(F.col("_row").isNotNull())
+            .select("_row.*", "transactions_last_hour"))
 
 
 def time_since_last(transactions: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:

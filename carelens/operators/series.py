@@ -19,26 +19,6 @@ def bucket_of(micros: Column, width_us: int) -> Column:
     return F.floor(micros / F.lit(width_us)).cast("long")
 
 
-def count_before(points: DataFrame, keys: list[str], at: str, bucket: str, flag: str,
-                 out: str) -> DataFrame:
-    """For every row, how many rows of its key with ``flag`` true have ``at`` strictly
-    below this row's ``at`` (a LONG order position such as epoch microseconds).
-
-    ``bucket`` must not decrease as ``at`` increases. Rows with ``flag`` false (for
-    example probes placed at ``t - 1 hour``) are counted against but not counted.
-    """
-    f = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
-    in_bucket = Window.partitionBy(*keys, bucket).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
-    local = points.withColumn("_below_local", F.coalesce(F.sum(f).over(in_bucket), F.lit(0)))
-    summary = points.groupBy(*keys, bucket).agg(F.sum(f).alias("_in_bucket"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(*keys, bucket, F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0))
-                             .alias("_offset"))
-    return (local.join(offsets, on=[*keys, bucket], how="inner")
-            .withColumn(out, (F.col("_offset") + F.col("_below_local")).cast("long"))
-            .drop("_offset", "_below_local"))
-
-
 def position(df: DataFrame, keys: list[str], order: list[str], bucket: str, out: str) -> DataFrame:
     """Zero-based position of each row within its key in ``order`` (the first column
     of ``order`` determines ``bucket``); an exact global row number."""

@@ -8,7 +8,7 @@ bucketed helpers of ``series``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.common import epoch_micros, pct, ratio, seconds_between, utc_date
@@ -18,6 +18,8 @@ from carelens.operators.series import bucket_of, position
 TAIL_PROBS = {"p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
 # Width of the time buckets that split a service's ordered requests.
 ORDER_BUCKET_US = 60 * 1_000_000
+# Parts of a service whose newest requests are found side by side.
+LATEST_SLICES = 64
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -74,12 +76,15 @@ def latest_requests(requests: DataFrame, n: int = 1000) -> DataFrame:
     """Each service's ``n`` most recent requests (event_time, then request_id, descending).
 
     ``dense_rank`` gives copies of a request the same rank, so the limit is applied
-    before removing copies; Spark pushes the rank limit below the shuffle, so each
-    task forwards at most ``n`` rows per service.
+    before removing copies; Spark pushes the rank limit below the shuffle. Slices of each
+    service are limited first, so no task gathers what all others forward for one service.
     """
-    w = Window.partitionBy("service").orderBy(F.col("event_time").desc(), F.col("request_id").desc())
-    top = requests.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
-    return top.dropDuplicates(["request_id"])
+    def newest(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(F.col("event_time").desc(), F.col("request_id").desc())
+        return rows.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+    sliced = newest(requests, "service", F.pmod(F.xxhash64("request_id"), F.lit(LATEST_SLICES)))
+    return newest(sliced, "service").dropDuplicates(["request_id"])
 
 
 def running_throughput(requests: DataFrame, step: int = 200, bucket_us: int = ORDER_BUCKET_US) -> DataFrame:

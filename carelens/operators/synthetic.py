@@ -158,8 +158,6 @@ def transactions(accounts: DataFrame, per_account: int, start, span_seconds: int
         d.choice_from(seed, k, "device", F.col("device_types")).alias("device_type"),
         ip.alias("ip_address"),
         is_fraud.alias("is_fraud_actual"))
-    velocity = activity.last_hour_counts(out)
     gaps = activity.time_since_last(out).select("transaction_id", "seconds_since_last")
-    return (out.join(velocity, "transaction_id", "left").join(gaps, "transaction_id", "left")
-            .withColumn("transactions_last_hour", F.coalesce(F.col("transactions_last_hour"), F.lit(0)))
+    return (activity.with_last_hour(out).join(gaps, "transaction_id", "left")
             .withColumnRenamed("seconds_since_last", "time_since_last_transaction"))

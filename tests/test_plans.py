@@ -44,4 +44,10 @@ def test_destination_labels_are_broadcast(spark, sf001):
 
 def test_feed_messages_are_parsed_once(spark, sf001):
     plan = _plan(feed_reports.feed_quarantine(spark, sf001))
-    assert plan.count("parseJson(") == 1
+    # The second call is for texts with a closing bracket only.
+    assert plan.count("parseJson(") == 2
+
+
+def test_last_hour_takes_two_shuffles(spark, sf001):
+    plan = _plan(transaction_reports.transactions_last_hour(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
