@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.common import MICROS_PER_SECOND, epoch_micros
+from carelens.operators.percentiles import rank_percentiles
 from carelens.operators.series import bucket_of, previous
 
 HOUR_US = 3600 * MICROS_PER_SECOND
@@ -56,3 +57,16 @@ def time_since_last(transactions: DataFrame, bucket_us: int = BUCKET_US) -> Data
                            .alias("seconds_since_last"))
     no_account = tx.where(F.col("account_id").isNull()).withColumn("seconds_since_last", F.lit(None).cast("double"))
     return with_gap.unionByName(no_account)
+
+
+def velocity_profile(counted: DataFrame, frequent_above: int = 8) -> DataFrame:
+    """Per account: how many transactions it makes within an hour (median, p99, maximum),
+    and how many of its transactions come after more than ``frequent_above`` others."""
+    own = counted.where(F.col("account_id").isNotNull())
+    figures = own.groupBy("account_id").agg(
+        F.count("*").alias("transactions"), F.max("transactions_last_hour").alias("max_last_hour"),
+        F.count_if(F.col("transactions_last_hour") > frequent_above).alias("frequent"))
+    ranks = rank_percentiles(own, ["account_id"], "transactions_last_hour", {"median_last_hour": 0.5, "p99_last_hour": 0.99})
+    return figures.join(ranks, "account_id").select(
+        "account_id", "transactions", F.col("median_last_hour").cast("long").alias("median_last_hour"),
+        F.col("p99_last_hour").cast("long").alias("p99_last_hour"), "max_last_hour", "frequent")

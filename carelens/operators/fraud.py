@@ -212,3 +212,24 @@ def region_mismatch_profile(scored: DataFrame) -> DataFrame:
         pct(F.col("_mf"), F.col("mismatched"), None).alias("fraud_pct_mismatched"),
         pct(F.col("_nf"), F.col("transactions") - F.col("mismatched"), None).alias("fraud_pct_matched"),
         pct(F.col("_mflag"), F.col("mismatched"), None).alias("flagged_pct_mismatched"))
+
+
+def threshold_sweep(scored: DataFrame, steps: int = 20) -> DataFrame:
+    """Flags against labels for every threshold from 0 to 1 in ``steps`` steps.
+
+    Transactions are counted once, by the number of thresholds their score exceeds; a score
+    within 1e-9 of a threshold does not exceed it.
+    """
+    passed = F.greatest(F.lit(0), F.least(F.lit(steps + 1), F.ceil((F.col("risk_score") - 1e-9) * steps)))
+    counts = (scored.groupBy(F.coalesce(passed, F.lit(0)).alias("_passed"))
+              .agg(F.count("*").alias("_n"), F.count_if("is_fraud_actual").alias("_fraud")))
+    # One row per threshold with what lies above it; at most steps + 2 counts are paired with it.
+    grid = counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("_k"))
+    above = F.col("_passed") > F.col("_k")
+    rows = grid.groupBy("_k").agg(F.coalesce(F.sum(F.when(above, F.col("_n"))), F.lit(0)).alias("flagged"),
+                                  F.coalesce(F.sum(F.when(above, F.col("_fraud"))), F.lit(0)).alias("tp"),
+                                  F.sum("_n").alias("_all"), F.sum("_fraud").alias("_true"))
+    rows = rows.withColumn("fp", F.col("flagged") - F.col("tp"))
+    return rows.select((F.col("_k") / steps).cast("decimal(3,2)").alias("threshold"), "flagged", "tp", "fp",
+                       pct(F.col("tp"), F.col("flagged")).alias("precision_pct"), pct(F.col("tp"), F.col("_true")).alias("recall_pct"),
+                       pct(F.col("fp"), F.col("_all")).alias("fp_share_pct"))

@@ -131,3 +131,14 @@ def approx_latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> D
             .select("service", "day", "measured",
                     F.col("_q")[0].alias("p50_latency_ms"), F.col("_q")[1].alias("p95_latency_ms"),
                     F.col("_q")[2].alias("p99_latency_ms")))
+
+
+def resource_utilization(samples: DataFrame) -> DataFrame:
+    """Mean and peak CPU and memory use per service and UTC day, over all its instances."""
+    used = samples.where(F.col("metric").isin("cpu_percent", "memory_percent")
+                         & F.col("reading").isNotNull() & ~F.isnan("reading"))
+    figures = []
+    for kind in ("cpu", "memory"):
+        own = F.when(F.col("metric") == f"{kind}_percent", F.col("reading"))
+        figures += [F.avg(own).alias(f"avg_{kind}_percent"), F.max(own).alias(f"peak_{kind}_percent")]
+    return used.groupBy("service", utc_date("event_time").alias("day")).agg(*figures)

@@ -260,3 +260,11 @@ SELECT destination, count(*)::BIGINT AS stays, (count(*) FILTER (WHERE readmitte
        avg(length_of_stay)::DOUBLE AS avg_los, 1500.0::DOUBLE * coalesce(sum(length_of_stay), 0) AS total_cost
 FROM d GROUP BY destination
 """
+
+
+def readmitted_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines marked as readmitted within 30 days, for case review."""
+    return ops.readmitted_only(_admissions(spark, tables_dir))
+
+
+READMITTED_ADMISSIONS_SQL = "SELECT * FROM admissions WHERE readmitted_30_days = 'Yes'"

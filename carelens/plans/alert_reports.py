@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.operators import alerts
+from carelens.operators import alerts, service
 from carelens.sources.tables import read_table
 
 
@@ -54,3 +54,19 @@ SELECT cpu.service, cpu.window_start, cpu.cpu_percent, p.p95 AS p95_latency_ms,
             WHEN cpu.cpu_percent < 30 AND p.p95 < 30 THEN 'scale_in' ELSE 'hold' END AS action
 FROM cpu JOIN p ON cpu.service = p.service AND cpu.window_start = p.window_start
 """
+
+
+def resource_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and peak CPU and memory use per service and day."""
+    return service.resource_utilization(read_table(spark, tables_dir, "metric_samples"))
+
+
+RESOURCE_UTILIZATION_SQL = """
+SELECT service, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+  avg(reading) FILTER (metric = 'cpu_percent') AS avg_cpu_percent, max(reading) FILTER (metric = 'cpu_percent') AS peak_cpu_percent,
+  avg(reading) FILTER (metric = 'memory_percent') AS avg_memory_percent,
+  max(reading) FILTER (metric = 'memory_percent') AS peak_memory_percent
+FROM metric_samples
+WHERE metric IN ('cpu_percent', 'memory_percent') AND reading IS NOT NULL AND NOT isnan(reading)
+GROUP BY 1, 2
+"""

@@ -49,6 +49,16 @@ def region_mismatch_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.region_mismatch_profile(scored_transactions(spark, tables_dir))
 
 
+def account_velocity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many transactions each account makes within an hour, to tune the frequency rule."""
+    return activity.velocity_profile(transactions_last_hour(spark, tables_dir))
+
+
+def fraud_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and false positives of the rule score at every flagging threshold."""
+    return fraud.threshold_sweep(scored_transactions(spark, tables_dir))
+
+
 def detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and rates of the fraud flags against investigated labels."""
     return fraud.detection_quality(scored_transactions(spark, tables_dir))
@@ -158,3 +168,27 @@ SELECT risk_category, CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS
                  / count(*) FILTER (WHERE location_mismatch) END AS flagged_pct_mismatched
 FROM f GROUP BY 1, 2
 """
+
+ACCOUNT_VELOCITY_PROFILE_SQL = f"""
+WITH c AS ({TRANSACTIONS_LAST_HOUR_SQL}),
+v AS (SELECT account_id, list(transactions_last_hour ORDER BY transactions_last_hour) AS l, count(*) AS n,
+        count(*) FILTER (transactions_last_hour > 8) AS frequent
+      FROM c WHERE account_id IS NOT NULL GROUP BY 1)
+SELECT account_id, n AS transactions, CAST(l[n // 2 + 1] AS BIGINT) AS median_last_hour,
+  CAST(l[n * 99 // 100 + 1] AS BIGINT) AS p99_last_hour, CAST(l[n] AS BIGINT) AS max_last_hour, frequent
+FROM v
+"""
+
+FRAUD_THRESHOLD_SWEEP_SQL = f"""
+WITH r AS ({TRANSACTION_RISK_SCORING_SQL}),
+k AS (SELECT unnest(range(0, 21)) AS k),
+f AS (SELECT k, count(*) AS n, count(*) FILTER (is_fraud_actual) AS fraud,
+        count(*) FILTER (risk_score > k / 20.0 + 1e-9) AS flagged,
+        count(*) FILTER (risk_score > k / 20.0 + 1e-9 AND is_fraud_actual) AS tp
+      FROM r, k GROUP BY 1)
+SELECT CAST(k / 20.0 AS DECIMAL(3, 2)) AS threshold, flagged, tp, flagged - tp AS fp,
+  CASE WHEN flagged = 0 THEN 0.0 ELSE 100.0 * tp / flagged END::DOUBLE AS precision_pct,
+  CASE WHEN fraud = 0 THEN 0.0 ELSE 100.0 * tp / fraud END::DOUBLE AS recall_pct,
+  CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * (flagged - tp) / n END::DOUBLE AS fp_share_pct
+FROM f
+"""

@@ -59,3 +59,10 @@ def test_time_since_last_matches_brute_force(spark):
         for i, (t, tid) in enumerate(items):
             exp = None if acc is None or i == 0 else (t - items[i - 1][0]).total_seconds()
             assert got[tid] == exp or abs(got[tid] - exp) < 1e-6, tid
+
+
+def test_velocity_profile_of_known_counts(spark):
+    counts = [(1, k) for k in range(100)] + [(2, 0), (None, 50)]
+    df = spark.createDataFrame(counts, "account_id long, transactions_last_hour long")
+    got = sorted(tuple(r) for r in activity.velocity_profile(df).collect())
+    assert got == [(1, 100, 50, 99, 99, 91), (2, 1, 0, 0, 0, 0)]

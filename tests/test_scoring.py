@@ -93,3 +93,11 @@ def test_score_matches_the_rule_on_random_inputs(spark):
     for r in rows:
         exp = _rule(*r[1:])
         assert got[r[0]][0] == exp and got[r[0]][1] == (exp > 0.7), r
+
+
+def test_threshold_sweep_counts_scores_above_each_threshold(spark):
+    scores = [(0.0, False), (0.05, True), (0.7, True), (0.7000001, False), (1.0, True), (0.30000000000000004, False)]
+    df = spark.createDataFrame(scores, "risk_score double, is_fraud_actual boolean")
+    got = {str(r.threshold): (r.flagged, r.tp, r.fp, round(r.recall_pct, 2)) for r in fraud.threshold_sweep(df).collect()}
+    assert len(got) == 21 and got["0.00"] == (5, 3, 2, 100.0) and got["0.05"] == (4, 2, 2, 66.67)
+    assert got["0.30"] == (3, 2, 1, 66.67) and got["0.70"] == (2, 1, 1, 33.33) and got["1.00"] == (0, 0, 0, 0.0)
