@@ -3,9 +3,9 @@
     python -m carelens query fraud_reports.fraud_by_category --tables DIR --out DIR
     python -m carelens readmission-analysis --export CSV --out DIR
     python -m carelens fraud-cost-report --tables DIR --out DIR
+    python -m carelens release-gate --tables DIR --out DIR
 
-``query`` writes the result to a new Parquet folder. ``fraud-cost-report`` exits
-with status 1 when any requirement fails, so a scheduler can gate on it.
+``query`` writes the result to a new Parquet folder. The last two exit with status 1 when any requirement fails, so a scheduler can gate on it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import argparse
 import importlib
 import sys
 
-from carelens.plans import jobs
+from carelens.plans import jobs, requirement_reports
 from carelens.session import build_session
 from carelens.sources import sinks
 
@@ -39,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     f = sub.add_parser("fraud-cost-report", help="the fraud and cost report job")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
+    g = sub.add_parser("release-gate", help="the production acceptance checks")
+    g.add_argument("--tables", required=True)
+    g.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"carelens-{args.command}")
@@ -48,8 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "readmission-analysis":
         jobs.readmission_analysis_job(spark, args.export, args.out)
         return 0
+    if args.command == "release-gate":
+        return 1 if requirement_reports.run_release_gate(spark, args.tables, args.out).where("not passed").head(1) else 0
     summary = jobs.run_fraud_cost_report(spark, args.tables, args.out).first()
-    print(f"fraud and cost report: {summary.verdict}")
+    print(f"fraud and cost report: {'PASS' if summary.all_passed else 'FAIL'}")
     return 0 if summary.all_passed else 1
 
 

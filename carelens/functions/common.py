@@ -14,8 +14,8 @@ def col(c: str | Column) -> Column:
 
 
 def trim_space(c: str | Column) -> Column:
-    """Remove white space (any Unicode ``\\s``) around a text value."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Remove white space, Unicode's included, around a text value."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
 
 
 def parse_int(c: str | Column) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.common import MICROS_PER_SECOND, epoch_micros
+from carelens.functions.common import MICROS_PER_SECOND, epoch_micros, utc_date
 from carelens.operators.percentiles import rank_percentiles
 from carelens.operators.series import bucket_of, previous, running_sum
 
@@ -69,3 +69,31 @@ def capacity_signal(samples: DataFrame, requests: DataFrame, window: str = "5 mi
               .when((F.col("cpu_percent") < SCALE_IN_CPU) & (F.col("p95_latency_ms") < SCALE_IN_P95), "scale_in")
               .otherwise("hold"))
     return m.select("service", "window_start", "cpu_percent", "p95_latency_ms", action.alias("action"))
+
+
+def replay_scaling(signal: DataFrame, fewest: int = 1, most: int = 3) -> DataFrame:
+    """How many instances each service would have run, following the actions of
+    :func:`capacity_signal` from ``fewest`` instances on.
+
+    A day of windows is walked from every possible start at once; the days are then chained
+    through where each ends, so no task holds all windows of a service.
+    """
+    step = F.when(F.col("action") == "scale_out", 1).when(F.col("action") == "scale_in", -1).otherwise(0)
+
+    def after(count: Column, change: Column) -> Column:
+        return F.greatest(F.lit(fewest), F.least(F.lit(most), count + change))
+
+    def last(start: Column | int) -> Column:
+        return F.aggregate("_windows.step", F.lit(start), lambda count, change: after(count, change))
+
+    days = (signal.groupBy("service", utc_date("window_start").alias("_day"))
+            .agg(F.sort_array(F.collect_list(F.struct("window_start", "action", step.alias("step")))).alias("_windows"))
+            .withColumn("_ends", F.array(*[last(start) for start in range(fewest, most + 1)])))
+    earlier = Window.partitionBy("service").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.aggregate(F.collect_list("_ends").over(earlier), F.lit(fewest),
+                        lambda count, ends: F.element_at(ends, count - fewest + 1))
+    counts = F.aggregate("_windows.step", F.array("_start"),
+                         lambda path, change: F.concat(path, F.array(after(F.element_at(path, -1), change))))
+    return (days.withColumn("_start", start).withColumn("_counts", F.slice(counts, 2, F.size("_windows")))
+            .select("service", F.inline(F.arrays_zip("_windows", "_counts")))
+            .select("service", "_windows.window_start", "_windows.action", F.col("_counts").alias("instances")))

@@ -7,7 +7,7 @@ rolled up in one plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Latency target (ms) for p99 headroom and spare capacity advice.
@@ -16,6 +16,32 @@ LATENCY_TARGET_MS = 50.0
 PERCENTILE_RULES = {"avg_latency_ms": 50.0, "p95_latency_ms": 55.0, "p99_latency_ms": 60.0}
 MAX_RULES = {"avg_latency_ms": 50.0, "max_latency_ms": 60.0}
 
+# What a release must meet: (requirement, metric, limit, whether the value must reach it or stay below).
+RELEASE_RULES = [
+    ("cost_optimization", "saving_pct", 35.0, True),
+    ("sla_compliance", "availability_pct", 99.9, True),
+    ("latency_requirements", "avg_latency_ms", 50.0, False),
+    ("latency_requirements", "p95_latency_ms", 55.0, False),
+    ("latency_requirements", "p99_latency_ms", 60.0, False),
+    ("data_quality", "data_drift", 0.2, False),
+    ("data_quality", "schema_compliance_pct", 99.5, True),
+    ("data_quality", "completeness_pct", 99.0, True),
+]
+
+
+def release_gate(values: DataFrame) -> DataFrame:
+    """Verdicts on (metric, value) rows; a requirement passes when all its metrics do, and a
+    missing value fails."""
+    requirement, passed = F.lit(None).cast("string"), F.lit(False)
+    value = F.col("value")
+    for name, metric, limit, at_least in RELEASE_RULES:
+        requirement = F.when(F.col("metric") == metric, name).otherwise(requirement)
+        passed = F.when(F.col("metric") == metric, value >= limit if at_least else value < limit).otherwise(passed)
+    judged = values.select(requirement.alias("requirement"), "metric", "value",
+                           (F.coalesce(passed, F.lit(False)) & ~F.isnan("value")).alias("passed"))
+    all_passed = F.bool_and("passed").over(Window.partitionBy("requirement"))
+    return judged.withColumn("status", F.when(all_passed, "PASSED").otherwise("FAILED"))
+
 
 def latency_checks(stats: DataFrame, percentiles: DataFrame) -> DataFrame:
     """Two rule sets per service over mean, max, p95 and p99."""

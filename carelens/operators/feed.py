@@ -60,6 +60,26 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["_digest"]).drop("_digest")
 
 
+def patient_events(feed: DataFrame) -> DataFrame:
+    """One row per patient and event time with the fields of its newest accepted message of
+    each topic, and which topics had one.
+
+    Every message is read once and shuffled at most once: tasks first keep only the newest
+    message per event and topic.
+    """
+    topics = {schemas.ADMISSIONS_TOPIC: "admission", schemas.VITALS_TOPIC: "vitals", schemas.LABS_TOPIC: "labs"}
+    v, newest = F.col("_v"), F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+    messages = accepted(feed.where(F.col("topic").isin(*topics))).select(
+        ff.typed(v, "patient_id", "long").alias("patient_id"), ff.typed(v, "timestamp", "datetime").alias("event_time"),
+        *[F.when(F.col("topic") == topic, F.struct(newest.alias("at"), F.struct(
+            *[ff.typed(v, name, kind).alias(name) for name, kind in schemas.FEED_FIELDS[topic][2:]]).alias("fields"))).alias(part)
+          for topic, part in topics.items()])
+    events = messages.groupBy("patient_id", "event_time").agg(
+        *[F.max_by(f"{part}.fields", f"{part}.at").alias(part) for part in topics.values()])
+    return events.select("patient_id", "event_time", *[F.col(part).isNotNull().alias(f"has_{part}") for part in topics.values()],
+                         *[f"{part}.{name}" for topic, part in topics.items() for name, _ in schemas.FEED_FIELDS[topic][2:]])
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Rejected messages with the first reason, one row per (topic, partition, offset)."""
     return (with_parsed(feed).withColumn("reason", ff.reject_reason("value", F.col("_v")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carelens.functions import admissions as fa
 from carelens.functions import scoring as fs
 from carelens.functions.common import pct, trim_space, utc_hour, utc_month
+from carelens.operators.activity import distinct_transactions
 from carelens.operators.admissions import means_with_defaults
 
 RISK_CATEGORIES = ["HIGH", "MEDIUM", "LOW"]
@@ -233,3 +234,18 @@ def threshold_sweep(scored: DataFrame, steps: int = 20) -> DataFrame:
     return rows.select((F.col("_k") / steps).cast("decimal(3,2)").alias("threshold"), "flagged", "tp", "fp",
                        pct(F.col("tp"), F.col("flagged")).alias("precision_pct"), pct(F.col("tp"), F.col("_true")).alias("recall_pct"),
                        pct(F.col("fp"), F.col("_all")).alias("fp_share_pct"))
+
+
+def refresh_baselines(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Accounts with their usual amount taken from their own history.
+
+    The mean covers distinct transactions that are not fraud and whose amount is a finite
+    number above 0; an account without any keeps its stored amount.
+    """
+    regular = transactions.where(~F.col("is_fraud_actual") & (F.col("amount") > 0) & (F.col("amount") < float("inf")))
+    usual = (distinct_transactions(regular.select("transaction_id", "account_id", "amount")).groupBy("account_id")
+             .agg(F.avg("amount").alias("_usual"), F.count("*").alias("_used")))
+    return accounts.join(usual, "account_id", "left").select(
+        "account_id", "risk_level", F.coalesce("_usual", "avg_transaction_amount").alias("avg_transaction_amount"),
+        F.col("avg_transaction_amount").alias("previous_amount"), F.coalesce("_used", F.lit(0)).alias("transactions_used"),
+        "home_region", "device_types", "opened_at")

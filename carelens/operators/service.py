@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carelens.functions.common import epoch_micros, pct, ratio, seconds_between, utc_date
 from carelens.operators.percentiles import rank_percentiles
 from carelens.operators.series import bucket_of, position
+from carelens.session import checkpoint_base
 
 TAIL_PROBS = {"p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
 # Width of the time buckets that split a service's ordered requests.
@@ -63,6 +64,30 @@ def availability(requests: DataFrame, keys: list[str] | None = None) -> DataFram
     ).withColumn("availability_pct", pct(F.col("requests") - F.col("failed"), F.col("requests"), 100.0))
 
 
+def service_levels(requests: DataFrame) -> DataFrame:
+    """Availability and mean, tail and maximum latency per service (0 without a latency).
+
+    The distinct requests are written once, as the means and the percentiles both read them.
+    """
+    checkpoint_base(requests.sparkSession)
+    reqs = distinct_requests(requests.select("request_id", "service", "latency_ms", "ok")).drop("request_id").checkpoint()
+    figures = reqs.groupBy("service").agg(
+        F.count("*").alias("requests"), F.count_if(~F.col("ok")).alias("failed"),
+        pct(F.count_if("ok"), F.count("*"), 100.0).alias("availability_pct"),
+        F.avg("latency_ms").alias("avg_latency_ms"), F.max("latency_ms").alias("max_latency_ms"))
+    tails = rank_percentiles(reqs, ["service"], "latency_ms", TAIL_PROBS).drop("measured")
+    return figures.join(tails, "service", "left").select(
+        "service", "requests", "failed", "availability_pct",
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("avg_latency_ms", *TAIL_PROBS, "max_latency_ms")])
+
+
+def levels_of(requests: DataFrame, service: str) -> DataFrame:
+    """One row with the levels of one service; without requests it is fully available at 0 ms."""
+    levels = service_levels(requests.where(F.col("service") == service))
+    return levels.agg(F.coalesce(F.max("availability_pct"), F.lit(100.0)).alias("availability_pct"),
+                      *[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in ("avg_latency_ms", *TAIL_PROBS)])
+
+
 def throughput(requests: DataFrame) -> DataFrame:
     """Requests per second over the span of each service's event times."""
     return distinct_requests(requests).groupBy("service").agg(

@@ -70,3 +70,19 @@ FROM metric_samples
 WHERE metric IN ('cpu_percent', 'memory_percent') AND reading IS NOT NULL AND NOT isnan(reading)
 GROUP BY 1, 2
 """
+
+
+def autoscaling_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instances each service would have run under the scaling rules, between 1 and 3."""
+    return alerts.replay_scaling(capacity_signal(spark, tables_dir))
+
+
+AUTOSCALING_REPLAY_SQL = f"""
+WITH s AS ({CAPACITY_SIGNAL_SQL}),
+l AS (SELECT service, window_start, action,
+        list(CASE action WHEN 'scale_out' THEN 1 WHEN 'scale_in' THEN -1 ELSE 0 END) OVER
+          (PARTITION BY service ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS steps FROM s)
+SELECT service, window_start, action,
+  CAST(list_reduce(list_prepend(1, steps), lambda a, b: greatest(1, least(3, a + b))) AS INTEGER) AS instances
+FROM l
+"""

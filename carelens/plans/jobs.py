@@ -8,15 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.common import ratio
 from carelens.operators import admissions as adm_ops
-from carelens.operators import checks, cost, fraud, service
+from carelens.operators import cost, fraud, service
+from carelens.plans.cost_reports import CONFIG_COST_SCENARIO_SQL
+from carelens.plans.fraud_reports import FRAUD_SUMMARY_SQL
 from carelens.plans.model_reports import train_and_record
+from carelens.plans.requirement_reports import (AVAILABILITY_MIN_PCT, COST_SAVING_MIN_PCT, FALSE_POSITIVE_MAX_PCT,
+                                                OPTIMISED_CONFIG, P95_LIMIT_MS, SCORER)
+from carelens.plans.service_reports import AVAILABILITY_SQL, LATENCY_PERCENTILES_SQL, LATENCY_STATS_SQL
+from carelens.plans.transaction_reports import DETECTION_QUALITY_SQL, scored_transactions
 from carelens.session import work_dir
 from carelens.sources import sinks
 from carelens.sources.tables import read_admissions_csv, read_table
 
-OPTIMISED_CONFIG = "highly_optimized"
-
 
 def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Load the admissions export, enrich it, analyse cohorts and costs, train the
@@ -67,72 +72,76 @@ def latest_output(spark: SparkSession, out_dir: str) -> str:
     return f"{out_dir}/{newest}"
 
 
-def fraud_cost_summary(admissions: DataFrame, requests: DataFrame, configs: DataFrame,
-                       prices: DataFrame) -> DataFrame:
-    """One nested row: detections, performance, costs, ROI, requirement verdicts and
-    the overall verdict. Every part is a global aggregate (one row) and enters the
-    summary as a scalar subquery."""
-    spark = admissions.sparkSession
-    scored = fraud.score_admissions(admissions)
-    summary = fraud.fraud_summary(scored)
-    by_cat = fraud.fraud_by_category(scored)
-    detections = summary.select(F.struct("total_transactions", "fraud_detected", "fraud_rate_pct",
-                                         "avg_risk_score").alias("d"))
-    cats = by_cat.agg(F.map_from_entries(F.collect_list(F.struct(
-        "risk_category", F.struct("transactions", "fraud_detected", "fraud_rate_pct", "avg_risk_score")))).alias("m"))
-
-    pct = service.latency_percentiles(requests)
-    stats = service.latency_stats(requests)
-    avail = service.availability(requests)
-    per_service = (stats.join(pct.drop("measured"), "service").join(avail, "service")
-                   .agg(F.map_from_entries(F.collect_list(F.struct("service", F.struct(
-                       "requests", "failed", "availability_pct", "avg_latency_ms", "p95_latency_ms",
-                       "p99_latency_ms", "max_latency_ms")))).alias("m")))
-
-    scenario = cost.config_scenario(configs, prices)
-    configs_map = scenario.agg(F.map_from_entries(F.collect_list(F.struct(
-        "config_name", F.struct("total_instances", "monthly_cost", "cost_per_1000_tx", "monthly_saving",
-                                "saving_pct", "yearly_saving", "payback_months", "roi_pct")))).alias("m"))
-    optimised = scenario.where(F.col("config_name") == OPTIMISED_CONFIG)
-
-    verdicts = (pct.select(*checks.verdict("service", "p95_latency_ms", "p95_latency_ms", 50.0, at_least=False))
-                .unionByName(avail.select(*checks.verdict("service", "availability_pct", "availability_pct",
-                                                          99.9, at_least=True)))
-                .unionByName(optimised.select(*checks.verdict("cost", "cost_saving_pct", "saving_pct", 35.0,
-                                                              at_least=True))))
-    rollup = checks.requirements_rollup(verdicts)
-    req_map = rollup.agg(F.map_from_entries(F.collect_list(F.struct(
-        "scope", F.struct("all_passed", "passed_count", "failed_count", "failed")))).alias("m"))
-    overall = rollup.where(F.col("scope") == "all").select("all_passed")
-    roi = optimised.select(F.struct("monthly_saving", "yearly_saving", "saving_pct", "payback_months",
-                                    "roi_pct").alias("r"))
-
-    return spark.range(1).select(
-        detections.select("d").scalar().alias("detections"),
-        cats.select("m").scalar().alias("detections_by_category"),
-        per_service.select("m").scalar().alias("performance"),
-        configs_map.select("m").scalar().alias("costs"),
-        roi.select("r").scalar().alias("roi"),
-        req_map.select("m").scalar().alias("requirements"),
-        F.coalesce(overall.select("all_passed").scalar(), F.lit(False)).alias("all_passed"),
-        F.when(F.coalesce(overall.select("all_passed").scalar(), F.lit(False)), "PASS").otherwise("FAIL")
-        .alias("verdict"),
-    )
+def fraud_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested row: requirements, costs, performance, detections and return on investment.
+
+    Every part is a one-row aggregate that enters the summary as a scalar subquery. The
+    totals of the detections are added up from their risk categories.
+    """
+    by_category = fraud.fraud_by_category(fraud.score_admissions(read_table(spark, tables_dir, "admissions")))
+    detections = by_category.agg(
+        F.sum("transactions").alias("total_transactions"), F.sum("fraud_detected").alias("fraud_detected"),
+        ratio(F.sum(F.col("avg_risk_score") * F.col("transactions")), F.sum("transactions"), 0.0).alias("avg_risk_score"),
+        F.map_from_entries(F.collect_list(F.struct("risk_category", F.struct(
+            "transactions", "fraud_detected", "avg_risk_score")))).alias("by_category"))
+    labelled = fraud.detection_quality(scored_transactions(spark, tables_dir)).select(
+        F.col("fp_share_pct").alias("false_positive_pct"), "precision_pct")
+    levels = service.levels_of(read_table(spark, tables_dir, "requests"), SCORER)
+
+    scenario = cost.config_scenario(read_table(spark, tables_dir, "cluster_configs"), read_table(spark, tables_dir, "instance_prices"))
+
+    def of(config: str, column: str):
+        return F.max(F.when(F.col("config_name") == config, F.col(column)))
+
+    priced = scenario.agg(
+        of(cost.BASELINE_CONFIG, "monthly_cost").alias("original_monthly_cost"),
+        of(OPTIMISED_CONFIG, "monthly_cost").alias("optimized_monthly_cost"),
+        *[of(OPTIMISED_CONFIG, c).alias(c) for c in ("saving_pct", "payback_months", "roi_pct")])
+
+    parts = {"performance": levels, "detections": detections, "labelled": labelled, "costs": priced}
+    summary = spark.range(1).select(*[part.select(F.struct("*")).scalar().alias(name) for name, part in parts.items()])
+    met = {"latency": F.col("performance.p95_latency_ms") < P95_LIMIT_MS,
+           "false_positives": F.col("labelled.false_positive_pct") < FALSE_POSITIVE_MAX_PCT,
+           "availability": F.col("performance.availability_pct") >= AVAILABILITY_MIN_PCT,
+           "cost_saving": F.col("costs.saving_pct") >= COST_SAVING_MIN_PCT}
+    return summary.select(
+        F.struct(*[F.coalesce(passed, F.lit(False)).alias(name) for name, passed in met.items()]).alias("requirements"),
+        F.col("costs").dropFields("payback_months", "roi_pct").alias("costs"), "performance",
+        F.struct("detections.*", "labelled.*").alias("detections"),
+        F.struct("costs.payback_months", "costs.roi_pct").alias("return_on_investment"),
+    ).withColumn("all_passed", F.array_min(F.array(*[F.col(f"requirements.{name}") for name in met])))
 
 
 def run_fraud_cost_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Score admissions as payments, summarise detections and service levels, price
-    configurations, check requirements; write the summary as JSON and return it."""
-    summary = fraud_cost_summary(read_table(spark, tables_dir, "admissions"),
-                                 read_table(spark, tables_dir, "requests"),
-                                 read_table(spark, tables_dir, "cluster_configs"),
-                                 read_table(spark, tables_dir, "instance_prices"))
+    """Write the nested summary as JSON and return it."""
+    summary = fraud_cost_summary(spark, tables_dir)
     sinks.write_json(summary, f"{out_dir}/summary")
     return spark.read.schema(summary.schema).json(f"{out_dir}/summary")
 
 
 def fraud_cost_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Admissions scored as payments, detections, service levels, configuration costs and
-    requirement verdicts in one nested summary with a PASS/FAIL verdict (written as JSON
-    under the session's checkpoint folder)."""
-    return run_fraud_cost_report(spark, tables_dir, work_dir(spark, "fraud-cost-report"))
+    """The main figures of the fraud and cost summary and whether all requirements are met
+    (the summary itself is written as JSON under the session's checkpoint folder)."""
+    summary = run_fraud_cost_report(spark, tables_dir, work_dir(spark, "fraud-cost-report"))
+    return summary.select(
+        "all_passed", "performance.p95_latency_ms", "performance.avg_latency_ms", "performance.availability_pct",
+        "detections.false_positive_pct", "detections.precision_pct", "costs.original_monthly_cost",
+        "costs.optimized_monthly_cost", "costs.saving_pct", "return_on_investment.payback_months",
+        "return_on_investment.roi_pct", "detections.total_transactions", "detections.fraud_detected", "detections.avg_risk_score")
+
+
+FRAUD_COST_REPORT_JOB_SQL = f"""
+WITH c AS ({CONFIG_COST_SCENARIO_SQL}), o AS (SELECT * FROM c WHERE config_name = 'highly_optimized'),
+f AS (SELECT
+  coalesce((SELECT p95_latency_ms FROM ({LATENCY_PERCENTILES_SQL}) WHERE service = 'fraud-scorer'), 0) AS p95_latency_ms,
+  coalesce((SELECT avg_latency_ms FROM ({LATENCY_STATS_SQL}) WHERE service = 'fraud-scorer'), 0) AS avg_latency_ms,
+  coalesce((SELECT availability_pct FROM ({AVAILABILITY_SQL}) WHERE service = 'fraud-scorer'), 100) AS availability_pct,
+  q.fp_share_pct AS false_positive_pct, q.precision_pct,
+  (SELECT monthly_cost FROM c WHERE config_name = 'original') AS original_monthly_cost,
+  (SELECT monthly_cost FROM o) AS optimized_monthly_cost, (SELECT saving_pct FROM o) AS saving_pct,
+  (SELECT payback_months FROM o) AS payback_months, (SELECT roi_pct FROM o) AS roi_pct,
+  s.total_transactions, s.fraud_detected, s.avg_risk_score
+  FROM ({DETECTION_QUALITY_SQL}) q, ({FRAUD_SUMMARY_SQL}) s)
+SELECT coalesce(p95_latency_ms < 50 AND false_positive_pct < 1 AND availability_pct >= 99.9 AND saving_pct >= 35, false)
+  AS all_passed, * FROM f
+"""

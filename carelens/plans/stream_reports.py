@@ -68,7 +68,7 @@ def service_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service_metrics.current_metrics(_read_output(spark, f"{out}/updates", schema))
 
 
-def _typed_sql(field: str, kind: str) -> str:
+def typed_sql(field: str, kind: str) -> str:
     if kind == "datetime":
         return f"CASE WHEN {kind_check_sql(field, kind)} THEN TRY_CAST(json_extract_string(j, '$.{field}') AS TIMESTAMP) END"
     sql_type = {"int": "INTEGER", "long": "BIGINT", "double": "DOUBLE", "string": "VARCHAR"}[kind]
@@ -77,7 +77,7 @@ def _typed_sql(field: str, kind: str) -> str:
 
 
 def _ingest_sql(topic: str) -> str:
-    cols = ",\n  ".join(f"{_typed_sql(f, k)} AS {'event_time' if f == 'timestamp' else f}"
+    cols = ",\n  ".join(f"{typed_sql(f, k)} AS {'event_time' if f == 'timestamp' else f}"
                         for f, k in schemas.FEED_FIELDS[topic])
     return f"""
 WITH bad AS ({FEED_QUARANTINE_SQL}),

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelens.operators import activity, fraud
+from carelens.operators import activity, fraud, fraud_model, payments
+from carelens.session import work_dir
+from carelens.sources import sinks
 from carelens.sources.tables import read_table
 
 
@@ -59,6 +65,35 @@ def fraud_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.threshold_sweep(scored_transactions(spark, tables_dir))
 
 
+def scoring_latency_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency of scoring calls per risk category and flag of their transaction."""
+    return payments.scoring_latency(read_table(spark, tables_dir, "scoring_calls"), scored_transactions(spark, tables_dir))
+
+
+def stay_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments made for a patient during each stay, next to the stay's bed cost."""
+    return payments.stay_payments(read_table(spark, tables_dir, "admissions"), read_table(spark, tables_dir, "transactions"))
+
+
+def train_fraud_model(scored: DataFrame, out_dir: str) -> DataFrame:
+    """Learn from all months but the latest, save the model, and score the latest month with
+    the saved copy. The figures of model and rule score go to the run metrics."""
+    sinks.write_parquet(fraud_model.features(scored), f"{out_dir}/features")
+    rows = scored.sparkSession.read.parquet(f"{out_dir}/features")
+    latest = rows.agg(F.max("month")).scalar()
+    fraud_model.fit(rows.where(F.col("month") < latest)).write().save(f"{out_dir}/model")
+    model = PipelineModel.load(f"{out_dir}/model")
+    sinks.write_parquet(fraud_model.predict(model, rows.where(F.col("month") == latest)), f"{out_dir}/predictions")
+    predictions = scored.sparkSession.read.parquet(f"{out_dir}/predictions")
+    sinks.append_run_metrics(scored.sparkSession, f"{out_dir}/run_metrics", uuid.uuid4().hex, "train", fraud_model.compare(predictions))
+    return predictions
+
+
+def fraud_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest month's transactions with a learnt fraud probability, next to the rule score."""
+    return train_fraud_model(scored_transactions(spark, tables_dir), work_dir(spark, "fraud-model"))
+
+
 def detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and rates of the fraud flags against investigated labels."""
     return fraud.detection_quality(scored_transactions(spark, tables_dir))
@@ -192,3 +227,30 @@ SELECT CAST(k / 20.0 AS DECIMAL(3, 2)) AS threshold, flagged, tp, flagged - tp A
   CASE WHEN n = 0 THEN 0.0 ELSE 100.0 * (flagged - tp) / n END::DOUBLE AS fp_share_pct
 FROM f
 """
+
+SCORING_LATENCY_BY_RISK_SQL = f"""
+WITH r AS ({TRANSACTION_RISK_SCORING_SQL}),
+c AS (SELECT DISTINCT ON (call_id) * FROM scoring_calls),
+j AS (SELECT r.risk_category, r.is_fraud, c.ok, c.latency_ms FROM c LEFT JOIN r USING (transaction_id)),
+g AS (SELECT risk_category, is_fraud, count(*) AS calls, count(*) FILTER (NOT ok) AS failed, count(latency_ms) AS measured,
+        avg(latency_ms) AS mean, max(latency_ms) AS top, count(*) FILTER (latency_ms >= 50) AS over_limit,
+        list(latency_ms ORDER BY latency_ms) FILTER (latency_ms IS NOT NULL) AS l FROM j GROUP BY 1, 2)
+SELECT risk_category, is_fraud, calls, failed, measured, coalesce(mean, 0) AS avg_latency_ms,
+  coalesce(l[CAST(floor(measured * 0.95::DOUBLE) AS BIGINT) + 1], 0) AS p95_latency_ms,
+  coalesce(l[CAST(floor(measured * 0.99::DOUBLE) AS BIGINT) + 1], 0) AS p99_latency_ms,
+  coalesce(top, 0) AS max_latency_ms, over_limit
+FROM g
+"""
+
+STAY_PAYMENT_TOTALS_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) transaction_id, patient_id, amount,
+             CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM transactions),
+a AS (SELECT DISTINCT ON (admission_id) * FROM admissions),
+p AS (SELECT a.admission_id, count(*) AS payments, sum(t.amount) AS paid
+      FROM a JOIN t ON a.patient_id = t.patient_id AND t.day BETWEEN a.admission_date AND a.discharge_date GROUP BY 1)
+SELECT a.admission_id, a.patient_id, a.admission_date, a.discharge_date,
+  CASE WHEN a.admission_date IS NOT NULL AND a.discharge_date IS NOT NULL THEN coalesce(p.payments, 0) END AS payments,
+  CASE WHEN a.admission_date IS NOT NULL AND a.discharge_date IS NOT NULL THEN coalesce(p.paid, 0) END::DOUBLE AS paid_amount,
+  1500.0::DOUBLE * a.length_of_stay AS bed_cost
+FROM a LEFT JOIN p USING (admission_id)
+"""

@@ -34,6 +34,8 @@ def read_admissions_csv(spark: SparkSession, path: str, multi_line: bool = False
             .csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header and inferred types (an extra pass over the data)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A CSV file with a header and inferred types (an extra pass over the data);
+    ``multi_line`` as in :func:`read_admissions_csv`."""
+    return (spark.read.option("header", True).option("inferSchema", True).option("dateFormat", "yyyy-MM-dd")
+            .option("multiLine", multi_line).csv(path))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["admissions", "patient_feed", "accounts", "transactions", "requests",
-          "metric_samples", "cluster_configs", "instance_prices"]
+          "metric_samples", "scoring_calls", "cluster_configs", "instance_prices"]
 
 
 def norm(v):

@@ -1,10 +1,11 @@
 """Whole jobs and generators run over the tables."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from carelens.operators import synthetic
-from carelens.plans import jobs, publish_reports
+from carelens.operators import fraud_model, synthetic
+from carelens.plans import jobs, publish_reports, requirement_reports, transaction_reports
 from carelens.sources import sinks
 from carelens.sources.tables import read_table
 
@@ -35,10 +36,33 @@ def test_readmission_analysis_job_runs_again_into_the_same_folder(spark, sf001,
 
 def test_fraud_cost_report(spark, sf001, scratch_dir):
     s = jobs.run_fraud_cost_report(spark, sf001, scratch_dir).first()
-    assert s.verdict in ("PASS", "FAIL") and s.all_passed == (s.verdict == "PASS")
-    assert s.costs["highly_optimized"].saving_pct == pytest.approx(50.0)
-    assert set(s.detections_by_category) == {"HIGH", "MEDIUM", "LOW"}
-    assert s.requirements["all"].passed_count + s.requirements["all"].failed_count > 0
+    assert s.all_passed == all(s.requirements)
+    assert s.costs.saving_pct == pytest.approx(50.0)
+    assert set(s.detections.by_category) == {"HIGH", "MEDIUM", "LOW"}
+    assert s.detections.total_transactions == read_table(spark, sf001, "admissions").count()
+
+
+def test_fraud_model_beats_the_rule_and_loads_back(spark, sf01, scratch_dir):
+    scored = transaction_reports.scored_transactions(spark, sf01)
+    predictions = transaction_reports.train_fraud_model(scored, scratch_dir)
+    figures = fraud_model.compare(predictions)
+    assert figures["model_auc"] >= 0.95 and figures["model_auc"] > figures["rule_auc"]
+    latest = spark.read.parquet(f"{scratch_dir}/features").where("month = date'2026-03-01'")
+    again = fraud_model.predict(PipelineModel.load(f"{scratch_dir}/model"), latest)
+    assert sorted(again.collect()) == sorted(predictions.collect())
+
+
+def test_fraud_model_needs_both_labels(spark, sf001):
+    rows = fraud_model.features(transaction_reports.scored_transactions(spark, sf001))
+    with pytest.raises(ValueError):
+        fraud_model.fit(rows.where("not label"))
+
+
+def test_release_gate_writes_a_status_for_each_requirement(spark, sf001, scratch_dir):
+    verdicts = requirement_reports.run_release_gate(spark, sf001, scratch_dir).collect()
+    status = spark.read.json(f"{scratch_dir}/status").first()
+    assert len(verdicts) == 8 and status.checked_at
+    assert status.status.asDict() == {v.requirement: v.status for v in verdicts}
 
 
 def test_generated_feed_is_deterministic_and_valid(spark, sf001):
@@ -65,8 +89,9 @@ def test_command_line(spark, sf001, scratch_dir):
     assert main(["query", "fraud_reports.fraud_by_category", "--tables", sf001, "--out", f"{scratch_dir}/q"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/q").count() == 3
     code = main(["fraud-cost-report", "--tables", sf001, "--out", f"{scratch_dir}/r"])
-    verdict = spark.read.json(f"{scratch_dir}/r/summary").first().verdict
-    assert code == (0 if verdict == "PASS" else 1)
+    assert code == (0 if spark.read.json(f"{scratch_dir}/r/summary").first().all_passed else 1)
+    failed = main(["release-gate", "--tables", sf001, "--out", f"{scratch_dir}/g"])
+    assert failed == int(spark.read.parquet(f"{scratch_dir}/g/verdicts").where("not passed").count() > 0)
 
 
 def test_send_slots_follow_the_rate(spark):

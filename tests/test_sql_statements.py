@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from carelens.plans import (admissions_reports, alert_reports, cost_reports, feed_reports, fraud_reports,
-                            quality_reports, requirement_reports, service_reports, transaction_reports)
+from carelens.plans import (admissions_reports, alert_reports, cost_reports, feed_reports, fraud_reports, jobs,
+                            quality_reports, record_jobs, requirement_reports, service_reports, transaction_reports)
 from tests.helpers import assert_same_rows, duck, rows
 
 CASES = [
@@ -22,14 +22,16 @@ CASES = [
                            "running_throughput", "service_daily_report", "latency_checks", "latency_headroom"]),
         (transaction_reports, ["transactions_last_hour", "time_since_last_transaction", "transaction_risk_scoring",
                                "detection_quality", "account_fraud_profile", "merchant_category_fraud",
-                               "region_mismatch_by_risk"]),
+                               "region_mismatch_by_risk", "scoring_latency_by_risk", "stay_payment_totals"]),
         (cost_reports, ["config_cost_scenario", "priced_workloads", "instance_sizing", "infrastructure_cost",
                         "cost_savings", "optimization_roi", "cost_efficiency", "savings_projection"]),
-        (requirement_reports, ["slo_checks", "requirements_rollup"]),
+        (requirement_reports, ["slo_checks", "requirements_rollup", "production_gate_job"]),
+        (record_jobs, ["admissions_cleaning_job", "patient_event_assembly", "account_baseline_refresh"]),
+        (jobs, ["fraud_cost_report_job"]),
         (quality_reports, ["completeness", "data_drift", "drift_by_month", "schema_compliance",
                            "data_quality_checks"]),
         (feed_reports, ["feed_quarantine", "feed_lateness"]),
-        (alert_reports, ["sustained_alerts", "capacity_signal"]),
+        (alert_reports, ["sustained_alerts", "capacity_signal", "autoscaling_replay"]),
     ] for name in names
 ]
 
