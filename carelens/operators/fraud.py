@@ -122,20 +122,25 @@ def fraud_by_category(scored: DataFrame, categories: list[str] | None = None) ->
         F.coalesce(F.col("_mean"), F.lit(0.0)).alias("avg_risk_score"))
 
 
-def account_scoring_input(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+def account_scoring_input(transactions: DataFrame, accounts: DataFrame, copies: int = 1) -> DataFrame:
     """Join transactions to their account and fill the scorer inputs.
 
     ``transactions`` must carry transactions_last_hour. Accounts grow with the
     data, so the join is a regular equi-join: AQE broadcasts the accounts side
     when it is small at run time and splits the hot clearing account's partition
-    when it is skewed.
+    when it is skewed. Streams run without AQE, so they ask for several ``copies`` of each
+    account, over which its transactions are spread by their id.
     """
     acc = accounts.select(
         F.col("account_id").alias("_acc_id"),
         F.col("avg_transaction_amount").alias("_acc_avg"),
         F.col("risk_level").alias("_acc_risk"),
         F.col("home_region").alias("_acc_region"))
-    joined = transactions.join(acc, transactions["account_id"] == acc["_acc_id"], "left")
+    own = transactions["account_id"] == acc["_acc_id"]
+    if copies > 1:
+        acc = acc.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        own &= F.pmod(F.xxhash64(transactions["transaction_id"]), F.lit(copies)) == acc["_copy"]
+    joined = transactions.join(acc, own, "left")
     return joined.select(
         "transaction_id", "account_id", "event_time",
         F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"),

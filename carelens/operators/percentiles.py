@@ -7,8 +7,8 @@ Plan (all steps are shuffles of aggregated rows, never of a whole group):
 
 1. count each distinct value per group (combined map-side, so a value repeated a
    billion times is one row);
-2. map each value to a coarse, order-preserving bucket (about 1.6 % wide on a log
-   scale) and total the counts per (group, bucket) -- a small table;
+2. map each value to an order-preserving bucket (about 0.02 % wide on a log scale) and
+   total the counts per (group, bucket) -- some 10,000 rows for each factor of ten;
 3. a running sum over that small table finds, per percentile, the bucket holding
    the target position and how many values lie below the bucket;
 4. only the distinct values of those target buckets are ranked, to pick the value.
@@ -21,9 +21,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per factor e of the value: 64 gives a relative bucket width of ~1.6 %.
-BUCKETS_PER_E = 64
-_OFFSET = 1_000_000   # keeps the negative, zero and positive bucket ranges apart
+# Buckets per factor e of the value. One bucket is ranked in one task: of a billion different
+# values within a factor of ten it holds about 100,000.
+BUCKETS_PER_E = 4096
+_OFFSET = 10_000_000   # keeps the negative, zero and positive bucket ranges apart
 _TOP = 10 * _OFFSET   # +infinity and NaN (Spark orders NaN above every number)
 
 

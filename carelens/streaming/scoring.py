@@ -10,6 +10,9 @@ from carelens.functions import scoring as fs
 from carelens.operators import fraud
 from carelens.streaming.runner import append_to_parquet
 
+#: Parts that the transactions of one account are joined in.
+ACCOUNT_COPIES = 16
+
 
 def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: str | None = None) -> DataFrame:
     """One scored row per distinct transaction_id, late events included.
@@ -32,7 +35,7 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: st
     with_velocity = distinct.withColumn(
         "transactions_last_hour",
         F.when(F.col("account_id").isNull(), F.lit(3)).otherwise(fs.velocity_proxy("account_id")))
-    inputs = fraud.account_scoring_input(with_velocity, accounts)
+    inputs = fraud.account_scoring_input(with_velocity, accounts, ACCOUNT_COPIES)
     return fraud.score(inputs).select(
         "transaction_id", "account_id", "event_time", "amount", "avg_transaction",
         F.col("transactions_last_hour").cast("int").alias("transactions_last_hour"),

@@ -101,3 +101,26 @@ def test_threshold_sweep_counts_scores_above_each_threshold(spark):
     got = {str(r.threshold): (r.flagged, r.tp, r.fp, round(r.recall_pct, 2)) for r in fraud.threshold_sweep(df).collect()}
     assert len(got) == 21 and got["0.00"] == (5, 3, 2, 100.0) and got["0.05"] == (4, 2, 2, 66.67)
     assert got["0.30"] == (3, 2, 1, 66.67) and got["0.70"] == (2, 1, 1, 33.33) and got["1.00"] == (0, 0, 0, 0.0)
+
+
+def test_spread_accounts_split_a_busy_one(spark):
+    # Account 1 has most transactions, account 9 is unknown and some have none; all made up for the test.
+    tx = spark.range(4000).select(
+        F.col("id").alias("transaction_id"), F.expr("case when id % 4 < 2 then 1 when id % 4 = 2 then null else 9 - id % 3 end")
+        .cast("long").alias("account_id"), F.expr("timestamp'2026-01-01 12:00:00'").alias("event_time"),
+        F.lit(5.0).alias("amount"), F.lit(1).alias("transactions_last_hour"), F.lit("eu").alias("ip_region"),
+        F.lit(False).alias("is_fraud_actual"), F.lit("food").alias("merchant_category"))
+    accounts = spark.createDataFrame([(1, 10.0, "HIGH", "us"), (8, 20.0, "LOW", "eu")],
+                                     "account_id long, avg_transaction_amount double, risk_level string, home_region string")
+    plain, spread = fraud.account_scoring_input(tx, accounts), fraud.account_scoring_input(tx, accounts, copies=16)
+    assert spread.count() == 4000 and spread.exceptAll(plain).isEmpty()
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:  # as in a stream whose accounts are too many to send to every task
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for df, least, most in ((plain, 1, 1), (spread, 3, 16)):
+            tasks = df.where("account_id = 1").select(F.spark_partition_id()).distinct().count()
+            assert least <= tasks <= most
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -99,7 +99,7 @@ def test_service_metrics_within_tolerance(spark, sf01, scratch_dir, parts):
     batch = read_table(spark, sf01, "requests").dropDuplicates(["request_id"])
     exact = batch.groupBy("service", F.window("event_time", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("ok")).alias("failed"),
-        F.avg("latency_ms").alias("avg"))
+        F.avg("latency_ms").alias("avg"), F.percentile("latency_ms", 0.95).alias("p95"))
     exact_rows = exact.collect()
     missing = [r for r in exact_rows if (r.service, r.window_start) not in got]
     # one pass sees every line before the watermark moves; after restarts only windows made
@@ -111,6 +111,7 @@ def test_service_metrics_within_tolerance(spark, sf01, scratch_dir, parts):
             continue
         assert 0.97 * r.requests <= g.requests <= r.requests
         assert g.failed <= r.failed
+        assert g.availability_pct == pytest.approx(100 * (r.requests - r.failed) / r.requests, abs=0.5)
         if r.avg is not None:
             assert g.avg_latency_ms == pytest.approx(r.avg, rel=0.03)
 
