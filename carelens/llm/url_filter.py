@@ -37,21 +37,41 @@ def tidy_url(url: Column) -> Column:
     return F.regexp_replace(bare, r"[?&]$", "")
 
 
+def _resolved(url: Column, link: Column) -> Column:
+    """``link`` as a browser at ``url`` reads it: ``.`` and ``..`` are steps of the path."""
+    link = F.regexp_replace(link, r"#(?s:.*)$", "")
+    scheme, site = F.regexp_extract(url, r"^[^:/?#]+:", 0), F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0)
+    path = F.regexp_extract(link, r"^[^?]*", 0)
+    query = F.substring(link, F.length(path) + 1, F.length(link))
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"^/((?s:.*)/)?", 1))
+    whole = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    steps = F.split(F.regexp_replace(whole, r"(?<=/)(\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(step)))))
+    relative = F.concat(site, F.when(path == "", url_path(url)).otherwise(F.concat(F.lit("/"), F.array_join(kept, "/"))), query)
+    return (F.when(link == "", F.regexp_replace(url, r"#(?s:.*)$", "")).when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(scheme, link)).when(site != "", relative))
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Edges (``url``, ``to``): canonical links and immediate redirects named in the pages.
+    """Edges (``url``, ``to``): each page's canonical links, immediate redirects and tidy URL.
 
-    A page that names none leads to its tidy URL. Addresses may be absolute, begin with
-    ``//`` or begin with ``/``; others are ignored.
+    Addresses in a page may be relative to its URL. Every address leads to its own tidy URL
+    too, so that pages meet whose links differ in tracking parameters only.
     """
     url, html = F.col(url_column), F.col(html_column)
-    canonical = F.regexp_extract(F.regexp_extract(
-        html, r"""(?i)<link\s(?=[^>]*?rel\s*=\s*["']?canonical\b)[^>]*>""", 0), r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?i)<meta\s(?=[^>]*?http-equiv\s*=\s*["']?refresh\b)[^>]*?url=["']?([^"'\s>]+)""", 1)
-    named = F.replace(F.coalesce(F.nullif(canonical, F.lit("")), F.nullif(refresh, F.lit(""))), F.lit("&amp;"), F.lit("&"))
-    scheme, site = F.regexp_extract(url, r"^[^:/?#]+:", 0), F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0)
-    target = (F.when(named.contains("://"), named).when(named.startswith("//"), F.concat(scheme, named))
-              .when(named.startswith("/"), F.concat(site, named)).otherwise(tidy_url(url)))
-    return pages.where(url.isNotNull()).select(url.alias("url"), target.alias("to")).where("url != to")
+    tags = F.regexp_extract_all(html, F.lit(r"""(?i)<link\s(?=[^>]*?rel\s*=\s*["']?canonical\b)[^>]*>"""), F.lit(0))
+    canonical = F.transform(tags, lambda t: F.regexp_extract(t, r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)""", 1))
+    refresh = F.regexp_extract_all(
+        html, F.lit(r"""(?i)<meta\s(?=[^>]*?http-equiv\s*=\s*["']?refresh\b)[^>]*?url=["']?([^"'\s>]+)"""), F.lit(1))
+    none = F.array().cast("array<string>")
+    named = F.filter(F.concat(F.coalesce(canonical, none), F.coalesce(refresh, none)), lambda n: n != "")
+    rows = pages.where(url.isNotNull()).select(url.alias("url"), named.alias("named"))
+    links = (rows.where(F.size("named") > 0).select("url", F.explode("named").alias("link"))
+             .select("url", _resolved(F.col("url"), F.replace("link", F.lit("&amp;"), F.lit("&"))).alias("to")))
+    tidy = rows.select("url", tidy_url(F.col("url")).alias("to"))
+    return tidy.union(links).union(links.select(F.col("to").alias("url"), tidy_url(F.col("to")).alias("to"))).where("url != to")
 
 
 def judge(urls: DataFrame, rules: DataFrame, url_column: str = "url") -> DataFrame:

@@ -156,6 +156,19 @@ def test_url_rules_and_their_aliases(spark):
         (9, "d.org", "/", None, "allow"), (9, "d.org", "/", None, "allow")]
 
 
+def test_every_link_of_a_page_counts(spark):
+    html = ('<link rel="canonical" href="../x/./page.html?a=1&amp;b=2#top"><link rel=canonical href=other>'
+            '<meta http-equiv="refresh" content="0; url=?p=2">')
+    pages = [("http://a.org/d/e/1?ref=z", html), ("http://b.org", '<link rel="canonical" href="page.html?ref=y">'),
+             ("http://c.org/d/e", '<link rel="canonical" href="../../..">'), ("no url", '<link rel="canonical" href="page.html">')]
+    df = spark.createDataFrame(pages, "url string, html string")
+    assert sorted(tuple(r) for r in url_filter.page_links(df).collect()) == [
+        ("http://a.org/d/e/1?ref=z", "http://a.org/d/e/1"), ("http://a.org/d/e/1?ref=z", "http://a.org/d/e/1?p=2"),
+        ("http://a.org/d/e/1?ref=z", "http://a.org/d/e/other"), ("http://a.org/d/e/1?ref=z", "http://a.org/d/x/page.html?a=1&b=2"),
+        ("http://b.org", "http://b.org/page.html?ref=y"), ("http://b.org/page.html?ref=y", "http://b.org/page.html"),
+        ("http://c.org/d/e", "http://c.org/")]
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 7)
     body = "<p>Größe</p>" * 20
