@@ -64,10 +64,12 @@ def _sets(documents: DataFrame, id_column: str, text_column: str, size: int, ske
                 sets = shingle_sets(texts, size)
                 values = [s[:SKETCH_VALUES] if sketch_only else s for s in sets]
                 ends = np.cumsum([0, *map(len, values)])
+                # With the top bit flipped, signed numbers have the order of the unsigned hashes.
+                signed = (np.concatenate(values) ^ np.uint64(1 << 63)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first_row, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values).view(np.int64)))],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed))],
                     ["id", "n", "digest", "shingles"])
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

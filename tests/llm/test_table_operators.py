@@ -91,6 +91,12 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_sketches_hold_the_first_values_in_order(spark):
+    df = spark.createDataFrame([(k, " ".join(f"w{k}x{n}" for n in range(80))) for k in range(5)], "doc_id long, text string")
+    sketches, sets = ({r.id: r.shingles for r in near_duplicates._sets(df, "doc_id", "text", 3, only).collect()} for only in (True, False))
+    assert sketches == {k: sorted(s)[:near_duplicates.SKETCH_VALUES] for k, s in sets.items()}
+
+
 def test_near_duplicates_of_odd_documents(odd_documents):
     got = near_duplicates.near_duplicate_groups(odd_documents).collect()
     assert len(got) == odd_documents.count()
