@@ -12,6 +12,7 @@ must be one that all executors share.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 import uuid
 from bisect import bisect_left, bisect_right
@@ -62,17 +63,23 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def parse_record(member: bytes) -> dict:
-    """The fields of one compressed record; raises ValueError if its payload was damaged."""
+    """The fields of one compressed record; raises ValueError if its payload was damaged.
+
+    Size and digest are those of the payload as read. A revisit has none, and names those of
+    the page that it refers to.
+    """
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
     told = _fields(head)
     http, _, payload = rest[:int(told["content-length"])].partition(b"\r\n\r\n")
     number = lambda name: int(told[name][10:-1]) if told.get(name, "<urn:page:>") != "<urn:page:>" else None
-    size = int(_fields(http)["content-length"])
-    if told["warc-type"] == "response" and len(payload) != size:
-        raise ValueError(f"record {told['warc-record-id']} is incomplete")
+    size, digest = int(_fields(http)["content-length"]), told["warc-payload-digest"].removeprefix("sha256:")
+    if told["warc-type"] == "response":
+        named, (size, digest) = (size, digest), (len(payload), hashlib.sha256(payload).hexdigest())
+        if named != (size, digest):
+            raise ValueError(f"record {told['warc-record-id']} is damaged")
     return {"page_id": number("warc-record-id"), "url": told.get("warc-target-uri"), "record_type": told["warc-type"],
             "refers_to": number("warc-refers-to"), "payload_bytes": size,
-            "payload_digest": told["warc-payload-digest"].removeprefix("sha256:"), "payload": payload}
+            "payload_digest": digest, "payload": payload}
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -198,3 +199,12 @@ def test_archives_give_back_every_page(spark, monkeypatch):
     assert {r.page_id % 30 for r in web_archive.look_up(one, index, folder).collect()} == {3}
     empty = web_archive.write_archives(df.where("false"), folder)
     assert web_archive.look_up(one, web_archive.build_index(empty, folder), folder).count() == 0
+
+
+def test_wrong_payloads_are_noticed():
+    digest = hashlib.sha256(b"right").hexdigest()
+    date = "1970-01-01T00:00:00Z"
+    good = web_archive.parse_record(web_archive._record(1, "http://a.org/", b"right", digest, None, date))
+    assert (good["payload_bytes"], good["payload_digest"]) == (5, digest)
+    with pytest.raises(ValueError, match="damaged"):  # deliberately another payload of the same length
+        web_archive.parse_record(web_archive._record(1, "http://a.org/", b"wrong", digest, None, date))
