@@ -2,7 +2,7 @@
 
 Addresses and numbers with a known form are the seeds. The words before them are contexts; a
 context is trusted by the share of different values after it that are known, and a value by
-the trust of the contexts it occurs in. Trusted values become known in turn, so identifiers
+the trusted contexts it occurs in. Trusted values become known in turn, so identifiers
 of other forms are found wherever they occur. All of it is DataFrame expressions.
 """
 
@@ -29,8 +29,10 @@ MIN_KNOWN_VALUES = 3
 MIN_TRUST = 0.8
 
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# A phone number, or anything between white space that holds a digit.
-_VALUE = rf"{PHONE}|(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Characters that stand for a span: one at its start, the other for the rest of its length.
+_MARKS = "\ue000\ue001"
+# A marked span, or anything else between white space that holds a letter or digit.
+_WORD = rf"{_MARKS[0]}{_MARKS[1]}*+|[^\s\p{{L}}\p{{N}}{_MARKS}]*+[\p{{L}}\p{{N}}][^\s{_MARKS}]*+"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 _CHUNK = 128
@@ -109,41 +111,91 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def _marked(text: Column, spans: Column) -> Column:
+    """The text with the characters of all spans replaced by marks, so that positions stay."""
+    text = F.translate(text, _MARKS, " " * len(_MARKS))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(done: Column, s: Column) -> Column:
+        piece = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        whole = F.array(piece, F.rpad(F.lit(_MARKS[0]), s["end"] - s["start"], F.lit(_MARKS[1])))
+        rest = F.array(F.repeat(F.lit(_MARKS[1]), F.greatest(s["end"] - done["at"], F.lit(0))))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
+                        F.concat(done["parts"], F.when(s["start"] >= done["at"], whole).otherwise(rest)).alias("parts"))
+
+    return F.aggregate(spans, start, add, lambda d: F.concat(
+        F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
+
+
+def _mentions(documents: DataFrame, id_column: str, text_column: str, seeds_only: bool = False) -> DataFrame:
+    """Values of six characters or more: where they are, and hashes of them and their contexts.
+
+    ``seed`` marks spans of the fixed kinds and ``coded`` these and words with a digit. In a
+    context all of these are alike, so the fields of a record have the same contexts in all
+    records. It is 0 for the first two words of a text and after two such values, which say
+    nothing about the next.
+    """
+    text = F.col(text_column)
+    rows = documents.select(F.col(id_column).alias("id"), _text_key(text).alias("text_key"), text.alias("text"), base_spans(text).alias("spans"))
+    marked = _marked(F.col("text"), F.col("spans"))
+    rows = rows.select("id", "text_key", "text", (F.when(F.size("spans") > 0, marked) if seeds_only else marked).alias("marked"))
+    rows = rows.select("id", "text_key", "text", _matches(F.col("marked"), _WORD).alias("words"))
+    # The words of contexts are made once each, in a step of their own.
+    rows = rows.select("*", F.transform("words", lambda w: F.when(w["value"].rlike(f"[0-9{_MARKS}]"), "#")
+                                        .otherwise(F.lower(w["value"]))).alias("terms"))
+
+    def mention(word: Column, k: Column) -> Column:
+        seed = word["value"].rlike(f"[{_MARKS}]")
+        opening = F.when(seed, 0).otherwise(F.length(F.regexp_extract(word["value"], r"^[\"'(\[{<]*", 0)))
+        value = (F.when(seed, F.substring(F.col("text"), word["start"] + 1, word["end"] - word["start"]))
+                 .otherwise(F.regexp_extract(word["value"], r"^[\"'(\[{<]*(.*?)[^\p{L}\p{N}]*$", 1)))
+        before = F.get("terms", k - 2), F.get("terms", k - 1)
+        context = F.when((k >= 2) & ((before[0] != "#") | (before[1] != "#")), F.xxhash64(*before)).otherwise(F.lit(0))
+        return F.when(seed if seeds_only else F.length(word["value"]) >= 6, F.struct(
+            (word["start"] + opening).alias("start"), value.alias("value"), seed.alias("seed"), context.alias("context")))
+
+    # The outer form, as Spark puts a filter that repeats all of the above before the other one.
+    found = rows.select("id", "text_key", F.explode_outer(F.transform("words", mention)).alias("m")).select("id", "text_key", "m.*")
+    return (found.where("seed" if seeds_only else "length(value) >= 6")
+            .select("id", "text_key", "start", (F.col("start") + F.length("value")).alias("end"), "context", "seed",
+                    (F.col("seed") | F.col("value").rlike("[0-9]")).alias("coded"), F.xxhash64("value").alias("value")))
+
+
 def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of values that only their contexts reveal, per different (``id``, ``text_key``).
 
     A context is the two words before a value, without regard to case. It needs three
     different known values, and four fifths of all values after it known, to be trusted.
+    Words without a digit count among these values only where such a word is judged, so
+    prose after a context doesn't hide numbers. A word without a digit that has most of its
+    contexts elsewhere is an ordinary one, and found after trusted contexts only.
     """
-    text = F.col(text_column)
-    mentions = stored(
-        documents.where(text.rlike("[0-9]"))
-        .select(F.col(id_column).alias("id"), _text_key(text).alias("text_key"), F.explode(_matches(text, _VALUE)).alias("m"))
-        .select("id", "text_key", F.regexp_extract("m.value", r"^[\"'(\[{<]*", 0).alias("open"), "m.start", "m.value",
-                F.lower(F.regexp_extract(F.right("m.before", F.lit(80)), r"(\S+\s+\S+)\s+$", 1)).alias("context"))
-        .withColumn("start", F.col("start") + F.length("open"))
-        .withColumn("value", F.regexp_extract(F.expr("substring(value, length(open) + 1)"), r"^(.*?)[^\p{L}\p{N}]*$", 1))
-        .where("length(value) >= 6").drop("open"), "mentions")
-    value = F.col("value")
-    known = (value.rlike(EMAIL) | value.rlike(PHONE) & _valid("phone", value) | _valid("ip", value)
-             | value.rlike(rf"^{CARD}$") & _valid("card", value))
-    edges = stored(mentions.where("context != ''").select("context", "value", known.alias("seed")).distinct(), "contexts")
+    seeds = _mentions(documents, id_column, text_column, seeds_only=True).where("context != 0")
+    taught = seeds.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= MIN_KNOWN_VALUES)
+    if not taught.head(1):  # no context can ever be trusted
+        return documents.select(F.col(id_column).alias("id"), F.lit(0).cast("long").alias("text_key"),
+                                F.array().cast(_SPANS).alias("learnt")).limit(0)
+    mentions = _mentions(documents, id_column, text_column)
+    edges = stored(mentions.select("context", "value", "seed", "coded").distinct(), "contexts")
     learnt = edges.select("value").limit(0)
     for _ in range(ROUNDS):
-        told = edges.join(learnt.withColumn("learnt", F.lit(True)), "value", "left")
-        trust = (told.groupBy("context").agg(F.count_if(F.col("seed") | F.col("learnt").isNotNull()).alias("n"), F.count("*").alias("all"))
-                 .where(F.col("n") >= MIN_KNOWN_VALUES).withColumn("trust", F.col("n") / (F.col("all") + 0.1))
-                 .where(F.col("trust") >= MIN_TRUST))
-        doubt = F.exp(F.sum(F.log(1 - F.col("trust"))))
-        now = stored(edges.where(~F.col("seed")).join(trust, "context").groupBy("value").agg(doubt.alias("doubt"))
-                     .where(F.col("doubt") <= 1 - MIN_TRUST).select("value"), "identifiers")
+        told = edges.where("context != 0").join(learnt.withColumn("learnt", F.lit(True)), "value", "left")
+        known = F.col("seed") | F.col("learnt").isNotNull()
+        trust = (told.groupBy("context").agg(F.count_if(known).alias("n"), F.count_if(known | F.col("coded")).alias("codes"), F.count("*").alias("all"))
+                 .where(F.col("n") >= MIN_KNOWN_VALUES).where(F.col("n") / (F.col("codes") + 0.1) >= MIN_TRUST)
+                 .select("context", (F.col("n") / (F.col("all") + 0.1) >= MIN_TRUST).alias("for_words")))
+        judged = (edges.where(~F.col("seed")).join(trust, "context", "left")
+                  .withColumn("trusted", F.col("for_words").isNotNull() & (F.col("coded") | F.col("for_words"))))
+        now = stored(judged.groupBy("value").agg(F.count_if("trusted").alias("n"), F.count("*").alias("all"), F.first("coded").alias("coded"))
+                     .where((F.col("n") > 0) & (F.col("coded") | (2 * F.col("n") >= F.col("all")))).select("value"), "identifiers")
         grown = now.count() > learnt.count()
         learnt = now
         if not grown:
             break
-    end = F.col("start") + F.length("value")
-    return stored(mentions.join(learnt, "value").groupBy("id", "text_key")
-                  .agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), end.alias("end"))).cast(_SPANS)
+    found = stored(judged.join(learnt.withColumn("learnt", F.lit(True)), "value", "left")
+                   .where(F.col("trusted") | F.col("learnt").isNotNull()).select("context", "value"), "found")
+    return stored(mentions.where(~F.col("seed")).join(found, ["context", "value"]).groupBy("id", "text_key")
+                  .agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).cast(_SPANS)
                        .alias("learnt")), "learnt-spans")
 
 

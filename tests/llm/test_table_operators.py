@@ -56,6 +56,30 @@ def test_identifiers_are_learnt_from_their_contexts(spark):
     assert masked[4] == "In row 1 the member contact <email> was noted."
 
 
+def masked_texts(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = private_data.find_private_data(df, keep=["doc_id", "text"])
+    masked = rows.select("doc_id", private_data.mask(F.col("text"), F.col("spans")).alias("t")).collect()
+    return [r.t for r in sorted(masked)]
+
+
+def test_addresses_and_identifiers_without_digits(spark):
+    # Made-up members; "unlisted" stands in the place of an address but is an ordinary word.
+    texts = [f"Today the member contact {name}@mail.example.com was noted." for name in "ann bob cleo dora emil finn gus hal ida jon".split()]
+    texts += ["Today the member contact QX-ABCD was noted.", "Elsewhere QX-ABCD is named.", "Today the member contact unlisted was noted."]
+    texts += ["An unlisted number.", "Some unlisted streets.", "They were unlisted then."]
+    assert masked_texts(spark, texts)[10:] == [
+        "Today the member contact <identifier> was noted.", "Elsewhere <identifier> is named.",
+        "Today the member contact <identifier> was noted.", *texts[13:]]
+
+
+def test_identifiers_are_learnt_from_records(spark):
+    # Made-up records, in which each value follows another one.
+    texts = [f"member AB-{99312 + k} phone: +1 (017) 555-77{k:02} mail: {'abcdefghijkl'[k]}@example.com end" for k in range(12)]
+    texts += ["member AB-10000 phone: 555/0199/7 mail: someone(at)example end"]
+    assert masked_texts(spark, texts)[12] == "member AB-10000 phone: <identifier> mail: <identifier> end"
+
+
 def plain_groups(rows, size, percent):
     """Smallest reachable id by comparing all pairs."""
     sets = {}
