@@ -24,7 +24,6 @@ KINDS = list(PATTERNS)
 #: The kind of values that only their contexts reveal.
 LEARNT = "identifier"
 
-ROUNDS = 3
 MIN_KNOWN_VALUES = 3
 MIN_TRUST = 0.8
 
@@ -178,7 +177,7 @@ def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colu
     mentions = _mentions(documents, id_column, text_column)
     edges = stored(mentions.select("context", "value", "seed", "coded").distinct(), "contexts")
     learnt = edges.select("value").limit(0)
-    for _ in range(ROUNDS):
+    while True:  # known values only grow in number, so this ends
         told = edges.where("context != 0").join(learnt.withColumn("learnt", F.lit(True)), "value", "left")
         known = F.col("seed") | F.col("learnt").isNotNull()
         trust = (told.groupBy("context").agg(F.count_if(known).alias("n"), F.count_if(known | F.col("coded")).alias("codes"), F.count("*").alias("all"))

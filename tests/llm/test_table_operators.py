@@ -80,6 +80,16 @@ def test_identifiers_are_learnt_from_records(spark):
     assert masked_texts(spark, texts)[12] == "member AB-10000 phone: <identifier> mail: <identifier> end"
 
 
+def test_learning_goes_on_while_values_are_found(spark):
+    # Made-up holders: values of each context are trusted only once those of the one before are.
+    texts = []
+    for k, word in enumerate(["red", "green", "blue", "black", "white", "grey"]):
+        values = [f"user{k}{n}@example.com" for n in range(10 if k else 13)]
+        values += [f"ID-{step}-{n}00" for step in (k - 1, k) if step >= 0 for n in range(3)]
+        texts += [f"Note {word} holder {v} here." for v in values]
+    assert masked_texts(spark, texts)[-6:] == ["Note grey holder <identifier> here."] * 6
+
+
 def plain_groups(rows, size, percent):
     """Smallest reachable id by comparing all pairs."""
     sets = {}
