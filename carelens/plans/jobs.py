@@ -27,6 +27,9 @@ def readmission_analysis_job(spark: SparkSession, csv_path: str, out_dir: str) -
     """Load the admissions export, enrich it, analyse cohorts and costs, train the
     readmission model and save everything under ``out_dir``.
 
+    ``csv_path`` is a folder of files of bounded size, as ``sinks.write_csv`` makes them: each
+    file is parsed by one task.
+
     Each run writes into a folder of its own, and its last step enters that folder in
     ``out_dir/runs``, so readers of :func:`latest_output` see a finished run replace the one
     before. Earlier output is never deleted.

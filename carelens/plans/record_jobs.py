@@ -52,7 +52,10 @@ def account_baseline_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_schema_report(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Which columns of the admissions export no longer fit the fixed schema."""
+    """Which columns of the admissions export no longer fit the fixed schema.
+
+    ``csv_path`` is a folder of files of bounded size; each is parsed by one task.
+    """
     return records.schema_fit(read_csv_inferred(spark, csv_path, multi_line=True))
 
 

@@ -22,10 +22,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+CSV_FILE_ROWS = 500_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> None:
     """Write a CSV export with a header; text is written exactly (no trimming) and an
-    empty text stays distinguishable from NULL."""
-    (df.write.mode(mode).option("header", True)
+    empty text stays distinguishable from NULL. Files have a bounded number of rows, as one
+    task reads a whole file where text may hold line breaks."""
+    (df.write.mode(mode).option("header", True).option("maxRecordsPerFile", CSV_FILE_ROWS)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 

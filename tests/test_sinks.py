@@ -84,3 +84,10 @@ def test_readmitted_only(spark, sf001):
     adm = read_table(spark, sf001, "admissions")
     r = readmission_rate(adm).first()
     assert readmitted_only(adm).count() == round(r.readmission_rate * r.total_patients)
+
+
+def test_csv_exports_have_files_of_bounded_size(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    sinks.write_csv(spark.range(35).coalesce(1), f"{scratch_dir}/bounded")
+    back = spark.read.option("header", True).option("multiLine", True).csv(f"{scratch_dir}/bounded")
+    assert len(back.inputFiles()) == 4 and back.count() == 35
