@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import (decontamination, language_id, line_quality, near_duplicates, private_data, quality_classifier,
-                          source_mixing, token_counts, url_filter, web_archive)
+from carelens.llm import (decontamination, filter_audit, importance_sampling, language_id, line_quality, near_duplicates, private_data,
+                          quality_classifier, simhash, source_mixing, token_counts, url_filter, web_archive)
 from carelens.session import work_dir
 from carelens.sources.tables import read_table
 
@@ -110,3 +110,29 @@ def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which one of a group is kept."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), size=3, percent=85)
+
+
+def target_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark's texts."""
+    return importance_sampling.importance_sample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove per language, in each of the 120 orders to apply them in.
+
+    A: fewer than 200 words; B: less than half of the words different; C: more than 3 % capitals;
+    D: a symbol of markup or code; E: the text of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", text.alias("text"), words.alias("words"))
+    n_words, characters = F.size("words"), F.length("text")
+    rules = [n_words < 200, 100 * F.size(F.array_distinct("words")) < 50 * n_words,
+             100 * F.regexp_count("text", F.lit("[A-Z]")) > 3 * characters, F.col("text").rlike("[#$%&*|]")]
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_orders(filter_audit.count_failures(documents, rules, labels), "ABCDE", ["good", "toxic"])
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of those that differ from it in a few bits."""
+    return simhash.fingerprint_groups(read_table(spark, tables_dir, "documents"))
