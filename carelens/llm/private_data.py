@@ -8,16 +8,19 @@ of other forms are found wherever they occur. All of it is DataFrame expressions
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.graphs import stored
 
 # The kinds and what they look like. Quantifiers that never give back and look-behinds keep
-# the search linear in the text; the matches are the leftmost ones without overlap.
+# the search linear in the text; the matches are the leftmost ones without overlap. Runs of
+# digits are matched only where their number of digits fits a card.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9]++(?:[ -][0-9]++)*+"
+CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 KINDS = list(PATTERNS)
@@ -26,40 +29,77 @@ LEARNT = "identifier"
 
 MIN_KNOWN_VALUES = 3
 MIN_TRUST = 0.8
+MIN_LENGTH = 6
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# Characters that stand for a span: one at its start, the other for the rest of its length.
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+# Characters that stand for a span: one at its start, the other after it or for its other characters.
 _MARKS = "\ue000\ue001"
-# A marked span, or anything else between white space that holds a letter or digit.
-_WORD = rf"{_MARKS[0]}{_MARKS[1]}*+|[^\s\p{{L}}\p{{N}}{_MARKS}]*+[\p{{L}}\p{{N}}][^\s{_MARKS}]*+"
+_NAMED = rf"[\p{{L}}\p{{N}}{_MARKS[0]}]"
+_CODED = f"[0-9{_MARKS[0]}]"
+# What may surround a value that is a word.
+_OPENING, _CLOSING = "\"'([{<", "\"')]}>.,;:!?…"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
-_FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
-_CHUNK = 128
+_BLOCK = 1024
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array combined with all before it, in steps that double their reach.
+
+    ``combine`` takes whole numbers from 0, and 0 must change nothing.
+    """
+    def all_steps(values: Column, size: Column) -> Column:
+        reaches = F.transform(F.sequence(F.lit(0), F.length(F.bin(size))), lambda k: F.call_function("shiftleft", F.lit(1), k))
+        return F.aggregate(reaches, values, lambda found, reach: F.zip_with(found, F.concat(
+            F.array_repeat(F.lit(0), F.least(reach, size)), F.slice(found, F.lit(1), F.greatest(size - reach, F.lit(0)))), combine))
+
+    return _once(values, lambda v: F.when(F.size(v) > 1, _once(F.size(v), lambda size: all_steps(v, size))).otherwise(v))
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Every match with its position in characters and the text since the one before.
+    """Every match (``value``) with its position in characters (``start``, ``end``)."""
+    def placed(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
+        ends = _running(F.zip_with(values, gaps, lambda v, g: F.length(v) + F.length(g)), lambda a, b: a + b)
+        return F.zip_with(values, ends, lambda v, end: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value")))
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda v: F.when(F.size(v) > 0, placed(v)).otherwise(none))
+
+
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text in blocks of equal length."""
+    first = F.floor(start / _BLOCK).cast("int")
+    some = F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(some, ""), start % _BLOCK + 1, end - start)
 
-    Positions are running sums of lengths. They are gathered in chunks, as appending to one
-    long array would copy it each time.
+
+def _replaced(text: Column, spans: Column, whole: Callable[[Column, Column], Column],
+              rest: Callable[[Column], Column] | None = None) -> Column:
+    """The text with sorted spans replaced by ``whole(span, value)``.
+
+    A span that starts within an earlier one is replaced by ``rest`` of the number of
+    characters that it goes beyond it, or by nothing. The text is cut into blocks first, as finding
+    a place from the start of a long one takes long.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(values, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)),
-                       lambda v, b: F.struct(v.alias("value"), b.alias("before")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("full"),
-                     F.array().cast(_FOUND).alias("last"))
+    def pieces(blocks: Column, spans: Column, covered: Column) -> Column:
+        def piece(s: Column, at: Column) -> Column:
+            beyond = rest(F.greatest(s["end"] - at, F.lit(0))) if rest else F.lit("")
+            return F.when(s["start"] < at, beyond).otherwise(
+                F.concat(_cut(blocks, at, s["start"]), whole(s, _cut(blocks, s["start"], s["end"]))))
 
-    def add(found: Column, pair: Column) -> Column:
-        begin = found["at"] + F.length(pair["before"])
-        end = begin + F.length(pair["value"])
-        one = F.array(F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                               pair["before"].alias("before"))).cast(_FOUND)
-        whole = F.size(found["last"]) >= _CHUNK
-        return F.struct(end.alias("at"),
-                        F.when(whole, F.concat(found["full"], F.array(found["last"]))).otherwise(found["full"]).alias("full"),
-                        F.when(whole, one).otherwise(F.concat(found["last"], one)).alias("last"))
+        before = F.concat(F.array(F.lit(0)), F.slice(covered, F.lit(1), F.size(spans) - 1))
+        end = _cut(blocks, F.element_at(covered, -1), F.length(text))
+        return F.concat(F.array_join(F.zip_with(spans, before, piece), ""), end)
 
-    return F.aggregate(pairs, start, add, lambda f: F.concat(F.flatten(f["full"]), f["last"]))
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    return _once(spans, lambda found: F.when(F.size(found) > 0, _once(in_blocks, lambda blocks: _once(
+        _running(F.transform(found, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), lambda covered: pieces(blocks, found, covered))))
+        .otherwise(text))
 
 
 def _digits(value: Column) -> Column:
@@ -110,92 +150,124 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _marked(text: Column, spans: Column) -> Column:
-    """The text with the characters of all spans replaced by marks, so that positions stay."""
-    text = F.translate(text, _MARKS, " " * len(_MARKS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+def _unmarked(text: Column) -> Column:
+    """The text without characters that are used as marks."""
+    return F.when(text.contains(_MARKS[0]) | text.contains(_MARKS[1]), F.translate(text, _MARKS, "  ")).otherwise(text)
 
-    def add(done: Column, s: Column) -> Column:
-        piece = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        whole = F.array(piece, F.rpad(F.lit(_MARKS[0]), s["end"] - s["start"], F.lit(_MARKS[1])))
-        rest = F.array(F.repeat(F.lit(_MARKS[1]), F.greatest(s["end"] - done["at"], F.lit(0))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.concat(done["parts"], F.when(s["start"] >= done["at"], whole).otherwise(rest)).alias("parts"))
 
-    return F.aggregate(spans, start, add, lambda d: F.concat(
-        F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
+def _in_context(texts: DataFrame, words: Column) -> DataFrame:
+    """A row for each of the ``words`` (``text`` and ``start``) with letters, digits or a mark, and
+    the two such words before it (``before`` and ``last``)."""
+    none = F.array(F.lit(None).cast("struct<text:string,start:int>"))
+    named = texts.select("id", "text_key", F.filter(words, lambda w: w["text"].rlike(_NAMED)).alias("w"))
+    # The list is laid beside itself, moved by one and by two places.
+    rows = named.select("id", "text_key", F.explode(F.arrays_zip(
+        F.col("w").alias("w0"), F.concat(none, "w").alias("w1"), F.concat(none, none, "w").alias("w2"))).alias("k"))
+    return rows.where("k.w0 is not null").select("id", "text_key", F.col("k.w0.text").alias("word"), F.col("k.w0.start").alias("start"),
+                                                 F.col("k.w1.text").alias("last"), F.col("k.w2.text").alias("before"))
 
 
-def _mentions(documents: DataFrame, id_column: str, text_column: str, seeds_only: bool = False) -> DataFrame:
-    """Values of six characters or more: where they are, and hashes of them and their contexts.
+def _mentions(texts: DataFrame, coded_only: bool = False) -> DataFrame:
+    """Words of six characters or more in all ``texts`` (``id``, ``text_key``, ``text``).
 
-    ``seed`` marks spans of the fixed kinds and ``coded`` these and words with a digit. In a
-    context all of these are alike, so the fields of a record have the same contexts in all
-    records. It is 0 for the first two words of a text and after two such values, which say
-    nothing about the next.
+    ``context`` is a hash of the two words before, in which known values and words with a digit
+    are all alike. It is 0 for the first two words of a text and after two coded words,
+    which say nothing about the next. ``seed`` marks spans of the fixed kinds, each taken as one
+    word, and ``coded`` these and words with a digit.
     """
-    text = F.col(text_column)
-    rows = documents.select(F.col(id_column).alias("id"), _text_key(text).alias("text_key"), text.alias("text"), base_spans(text).alias("spans"))
-    marked = _marked(F.col("text"), F.col("spans"))
-    rows = rows.select("id", "text_key", "text", (F.when(F.size("spans") > 0, marked) if seeds_only else marked).alias("marked"))
-    rows = rows.select("id", "text_key", "text", _matches(F.col("marked"), _WORD).alias("words"))
-    # The words of contexts are made once each, in a step of their own.
-    rows = rows.select("*", F.transform("words", lambda w: F.when(w["value"].rlike(f"[0-9{_MARKS}]"), "#")
-                                        .otherwise(F.lower(w["value"]))).alias("terms"))
-
-    def mention(word: Column, k: Column) -> Column:
-        seed = word["value"].rlike(f"[{_MARKS}]")
-        opening = F.when(seed, 0).otherwise(F.length(F.regexp_extract(word["value"], r"^[\"'(\[{<]*", 0)))
-        value = (F.when(seed, F.substring(F.col("text"), word["start"] + 1, word["end"] - word["start"]))
-                 .otherwise(F.regexp_extract(word["value"], r"^[\"'(\[{<]*(.*?)[^\p{L}\p{N}]*$", 1)))
-        before = F.get("terms", k - 2), F.get("terms", k - 1)
-        context = F.when((k >= 2) & ((before[0] != "#") | (before[1] != "#")), F.xxhash64(*before)).otherwise(F.lit(0))
-        return F.when(seed if seeds_only else F.length(word["value"]) >= 6, F.struct(
-            (word["start"] + opening).alias("start"), value.alias("value"), seed.alias("seed"), context.alias("context")))
-
-    # The outer form, as Spark puts a filter that repeats all of the above before the other one.
-    found = rows.select("id", "text_key", F.explode_outer(F.transform("words", mention)).alias("m")).select("id", "text_key", "m.*")
-    return (found.where("seed" if seeds_only else "length(value) >= 6")
-            .select("id", "text_key", "start", (F.col("start") + F.length("value")).alias("end"), "context", "seed",
-                    (F.col("seed") | F.col("value").rlike("[0-9]")).alias("coded"), F.xxhash64("value").alias("value")))
+    text = _unmarked(F.col("text"))
+    marked = _replaced(text, base_spans(text), lambda s, v: F.concat(F.lit(f" {_MARKS[0]}"), F.hex(F.xxhash64(v)), F.lit(" ")))
+    words = texts.select("id", "text_key", F.split(marked, r"\s+").alias("words"))
+    return _described(_in_context(words, F.arrays_zip(F.col("words").alias("text"), F.array().cast("array<int>").alias("start"))), coded_only)
 
 
-def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Spans of values that only their contexts reveal, per different (``id``, ``text_key``).
+def _described(rows: DataFrame, coded_only: bool = False) -> DataFrame:
+    rows = rows.where(F.length("word") >= MIN_LENGTH)
+    if coded_only:
+        rows = rows.where(F.col("word").rlike(_CODED))
+    terms = [F.when(F.col(c).rlike(_CODED), "#").otherwise(F.lower(c)) for c in ("before", "last")]
+    rows = rows.select("id", "text_key", "word", "start", *[t.alias(n) for t, n in zip(terms, ("before", "last"))])
+    context = F.when(F.col("before").isNull() | ((F.col("before") == "#") & (F.col("last") == "#")), 0).otherwise(F.xxhash64("before", "last"))
+    return rows.select("id", "text_key", "word", "start", context.alias("context"), F.col("word").startswith(_MARKS[0]).alias("seed"))
+
+
+def _valued(mentions: DataFrame) -> DataFrame:
+    """``mentions`` with a hash of each word as ``value``, without the signs around it."""
+    bare = F.ltrim("word", F.lit(_OPENING))
+    opening = F.length("word") - F.length(bare)
+    value = F.rtrim(bare, F.lit(_CLOSING))
+    return (mentions.select("*", value.alias("bare"), opening.alias("opening")).where(F.length("bare") >= MIN_LENGTH)
+            .withColumn("value", F.xxhash64("bare")).withColumn("coded", F.col("word").rlike(_CODED)))
+
 
-    A context is the two words before a value, without regard to case. It needs three
-    different known values, and four fifths of all values after it known, to be trusted.
-    Words without a digit count among these values only where such a word is judged, so
-    prose after a context doesn't hide numbers. A word without a digit that has most of its
-    contexts elsewhere is an ordinary one, and found after trusted contexts only.
+def _learn(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From ``edges`` of contexts and coded values: trusted contexts, and values to take as known.
+
+    A context needs three different known values, and four fifths of all after it known.
+    Known values only grow in number, so the steps end.
     """
-    seeds = _mentions(documents, id_column, text_column, seeds_only=True).where("context != 0")
-    taught = seeds.groupBy("context").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= MIN_KNOWN_VALUES)
-    if not taught.head(1):  # no context can ever be trusted
-        return documents.select(F.col(id_column).alias("id"), F.lit(0).cast("long").alias("text_key"),
-                                F.array().cast(_SPANS).alias("learnt")).limit(0)
-    mentions = _mentions(documents, id_column, text_column)
-    edges = stored(mentions.select("context", "value", "seed", "coded").distinct(), "contexts")
     learnt = edges.select("value").limit(0)
-    while True:  # known values only grow in number, so this ends
+    while True:
         told = edges.where("context != 0").join(learnt.withColumn("learnt", F.lit(True)), "value", "left")
-        known = F.col("seed") | F.col("learnt").isNotNull()
-        trust = (told.groupBy("context").agg(F.count_if(known).alias("n"), F.count_if(known | F.col("coded")).alias("codes"), F.count("*").alias("all"))
-                 .where(F.col("n") >= MIN_KNOWN_VALUES).where(F.col("n") / (F.col("codes") + 0.1) >= MIN_TRUST)
-                 .select("context", (F.col("n") / (F.col("all") + 0.1) >= MIN_TRUST).alias("for_words")))
-        judged = (edges.where(~F.col("seed")).join(trust, "context", "left")
-                  .withColumn("trusted", F.col("for_words").isNotNull() & (F.col("coded") | F.col("for_words"))))
-        now = stored(judged.groupBy("value").agg(F.count_if("trusted").alias("n"), F.count("*").alias("all"), F.first("coded").alias("coded"))
-                     .where((F.col("n") > 0) & (F.col("coded") | (2 * F.col("n") >= F.col("all")))).select("value"), "identifiers")
-        grown = now.count() > learnt.count()
+        trusted = (told.groupBy("context").agg(F.count_if(F.col("seed") | F.col("learnt").isNotNull()).alias("known"), F.count("*").alias("codes"))
+                   .where((F.col("known") >= MIN_KNOWN_VALUES) & (F.col("known") / (F.col("codes") + 0.1) >= MIN_TRUST)))
+        trusted = stored(trusted, "trusted")
+        now = stored(edges.where(~F.col("seed")).join(trusted, "context", "left_semi").select("value").distinct(), "identifiers")
+        if now.count() <= learnt.count():
+            return trusted, now
         learnt = now
-        if not grown:
-            break
-    found = stored(judged.join(learnt.withColumn("learnt", F.lit(True)), "value", "left")
-                   .where(F.col("trusted") | F.col("learnt").isNotNull()).select("context", "value"), "found")
-    return stored(mentions.where(~F.col("seed")).join(found, ["context", "value"]).groupBy("id", "text_key")
-                  .agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).cast(_SPANS)
-                       .alias("learnt")), "learnt-spans")
+
+
+def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Spans of values that only their contexts reveal, per different (``id``, ``text_key``).
+
+    A context is the two words before a value, without regard to case. Contexts and values
+    with a digit teach each other until nothing new is found; these values are found
+    wherever they occur. A word without a digit is found after a trusted context whose
+    values are known to four fifths, such words included, and elsewhere too if at least half of its
+    contexts are of that kind.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), _text_key(F.col(text_column)).alias("text_key"), F.col(text_column).alias("text"))
+    none = texts.select("id", "text_key", F.array().cast(_SPANS).alias("learnt")).limit(0)
+    coded = _valued(_mentions(texts.where(F.col("text").rlike("[0-9@]")), coded_only=True))
+    trusted, learnt = _learn(stored(coded.select("context", "value", "seed").distinct(), "contexts"))
+    if not trusted.head(1):
+        return none
+
+    # Words without a digit after trusted contexts.
+    plain = _valued(_mentions(texts).join(trusted, "context")).where("not coded").select("context", "known", "codes", "value")
+    plain = stored(plain.distinct(), "words")
+    for_words = (plain.groupBy("context", "known", "codes").agg(F.count("*").alias("words"))
+                 .where(F.col("known") / (F.col("codes") + F.col("words") + 0.1) >= MIN_TRUST).select("context"))
+    pairs = stored(plain.join(for_words, "context").select("context", "value"), "pairs")
+    wanted = stored(learnt.select("value", F.lit(False).alias("judge")).union(
+        pairs.select("value").distinct().select("value", F.lit(True))), "wanted")
+    if not wanted.head(1):
+        return none
+
+    held = stored(_valued(_mentions(texts)).join(wanted, "value").select("id", "text_key", "context", "value", "judge").distinct(), "held")
+    after = pairs.withColumn("after", F.lit(True))
+    common = (held.where("judge").select("context", "value").distinct().join(after, ["context", "value"], "left")
+              .groupBy("value").agg(F.count("after").alias("n"), F.count("*").alias("all")).where("2 * n >= all").select("value"))
+    everywhere = stored(learnt.union(common), "everywhere").withColumn("known", F.lit(True))
+
+    # Positions are worked out for the texts that hold such values only.
+    there = held.select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    some = texts.join(there, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_semi")
+    found = (_valued(_placed(some)).where("not seed").join(everywhere, "value", "left").join(after, ["context", "value"], "left")
+             .where("known or after"))
+    start = F.col("start") + F.col("opening")
+    span = F.struct(start.alias("start"), F.lit(len(KINDS)).alias("kind"), (start + F.length("bare")).alias("end"))
+    return stored(found.groupBy("id", "text_key").agg(F.collect_set(span).cast(_SPANS).alias("learnt")), "learnt-spans")
+
+
+def _placed(texts: DataFrame) -> DataFrame:
+    """As :func:`_mentions`, with the ``start`` of each word in its text."""
+    text, rest = _unmarked(F.col("text")), F.lit(_MARKS[1])
+    marked = _replaced(text, base_spans(text), lambda s, v: F.rpad(F.lit(_MARKS[0]), s["end"] - s["start"], rest), lambda n: F.repeat(rest, n))
+    words = _matches(F.col("marked"), rf"{_MARKS[0]}{_MARKS[1]}*+|[^\s{_MARKS}]++")
+    rows = texts.select("id", "text_key", marked.alias("marked")).select("id", "text_key", words.alias("words"))
+    return _described(_in_context(rows, F.transform("words", lambda m: F.struct(m["value"].alias("text"), m["start"].alias("start")))))
 
 
 def find_private_data(documents: DataFrame, keep: list[str] | None = None, id_column: str = "doc_id",
@@ -226,13 +298,4 @@ def span_text(spans: Column) -> Column:
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, such as ``<email>``; overlaps are cut once."""
     names = F.array(*[F.lit(f"<{k}>") for k in [*KINDS, LEARNT]])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def add(done: Column, s: Column) -> Column:
-        piece = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(piece, F.element_at(names, s["kind"] + 1))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.otherwise(done["parts"]).alias("parts"))
-
-    whole = F.aggregate(spans, start, add, lambda d: F.concat(
-        F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    return _replaced(text, spans, lambda s, v: F.element_at(names, s["kind"] + 1))

@@ -34,9 +34,9 @@ def spans_of(text):
 def test_private_data_equals_a_plain_search(spark, odd_documents):
     # Made-up texts of pieces that addresses and numbers consist of.
     draw = random.Random(5)
-    pieces = ["1", "25", "255", "256", ".", "-", " ", "@", "a", "b.c", "+", "(", ")", "é", "🎉", "4111111111111111", "\n"]
+    pieces = ["0", "00", "1", "25", "255", "256", ".", "-", " ", "@", "a", "b.c", "+", "(", ")", "é", "🎉", "4111111111111111", "\n"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(1500)]
-    texts += ["a@b.com_x@y.org", "1.2.3.4.5.6.7.8", "9" * 4000, "a." * 4000, "1 " * 4000 + "z", "+1 2" * 2000]
+    texts += ["10.0.0.1 and 8.8.4.0, 0.0.0.0 and 010.000.00256.1", "a@b.com_x@y.org", "1.2.3.4.5.6.7.8", "9" * 4000, "a." * 4000, "1 " * 4000 + "z", "+1 2" * 2000]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [tuple(s) for s in r.base_spans] for r in private_data.find_private_data(df).collect()}
     assert got == {k: spans_of(t) for k, t in enumerate(texts)}
