@@ -17,44 +17,55 @@ from carelens.sources.tables import read_table
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The id, text and source of each row, and the whole row as ``document``.
+
+    Whatever columns a table has besides, their names can't clash with those an operator adds.
+    """
+    return docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; the model learns from those with a ``lang``."""
-    told = language_id.identify_languages(docs, language_id.train(docs), keep=docs.columns)
-    return told.where((F.col("language") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    model = language_id.train(docs.select("doc_id", "text", "lang"))
+    told = language_id.identify_languages(_packed(docs), model, keep=["document"])
+    return told.where((F.col("language") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row for each id.
+    """One document of each group of near-duplicates; those without words all stay.
 
-    Documents without an id stay, as nothing tells them apart.
+    Rows are numbered first, so that repeated and missing ids don't matter.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = stored(groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id"), "dropped")
-    rest = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated")
-    if not repeated.head(1):
-        return rest
-    return (rest.join(repeated, "doc_id", "left_anti")
-            .unionByName(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns))
+    numbered = stored(_packed(docs).select("text", "document", F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = near_duplicates.near_duplicate_groups(numbered, id_column="number")
+    dropped = stored(groups.where(~F.col("kept")).select("number"), "dropped")
+    return numbered.join(dropped, "number", "left_anti").select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark."""
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"), keep=docs.columns)
-    return found.where("n_hit = 0").select(docs.columns)
+    found = decontamination.find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"), keep=["document"])
+    return found.where("n_hit = 0").select("document.*")
 
 
 def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and ``n_chars`` brought up to date."""
-    found = private_data.find_private_data(docs, keep=docs.columns)
-    text = private_data.mask(F.col("text"), F.col("spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = private_data.find_private_data(_packed(docs), keep=["document"])
+    text = private_data.mask(F.col("document.text"), F.col("spans"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked")}
+    return found.select("document", text.alias("masked")).select(
+        *[new.get(f.name, F.col("document")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the mix; ``taken`` says how many of their words to read, repeats counted."""
-    mix = source_mixing.mix_sources(docs.withColumn("_words", word_count(F.col("text"))), size_column="_words", keep=docs.columns)
-    return mix.where("taken > 0").select(*docs.columns, "size", "target", "taken")
+    """Documents in the mix; ``taken`` says how many of their words to read, repeats counted.
+
+    Added are ``size``, ``target`` and ``taken``, behind ``mix_`` where the documents have such a column.
+    """
+    mix = source_mixing.mix_sources(_packed(docs).withColumn("size", word_count(F.col("text"))), keep=["document"])
+    added = [F.col(c).alias(f"mix_{c}" if c in docs.columns else c) for c in ("size", "target", "taken")]
+    return mix.where("taken > 0").select("document.*", *added)
 
 
 STAGES = [
