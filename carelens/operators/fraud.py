@@ -122,14 +122,15 @@ def fraud_by_category(scored: DataFrame, categories: list[str] | None = None) ->
         F.coalesce(F.col("_mean"), F.lit(0.0)).alias("avg_risk_score"))
 
 
-def account_scoring_input(transactions: DataFrame, accounts: DataFrame, copies: int = 1) -> DataFrame:
+def account_scoring_input(transactions: DataFrame, accounts: DataFrame, copies: int = 1, keep: list[str] | None = None) -> DataFrame:
     """Join transactions to their account and fill the scorer inputs.
 
     ``transactions`` must carry transactions_last_hour. Accounts grow with the
     data, so the join is a regular equi-join: AQE broadcasts the accounts side
     when it is small at run time and splits the hot clearing account's partition
     when it is skewed. Streams run without AQE, so they ask for several ``copies`` of each
-    account, over which its transactions are spread by their id.
+    account, over which its transactions are spread by their id. With ``keep``, these columns
+    of the transactions stand in place of the label and the merchant category.
     """
     acc = accounts.select(
         F.col("account_id").alias("_acc_id"),
@@ -150,9 +151,7 @@ def account_scoring_input(transactions: DataFrame, accounts: DataFrame, copies:
                    & (F.col("ip_region") != F.col("_acc_region")), F.lit(False)).alias("location_mismatch"),
         ((utc_hour("event_time") > 22) | (utc_hour("event_time") < 6)).alias("unusual_time"),
         F.coalesce(F.col("_acc_risk"), F.lit(fs.DEFAULT_RISK_CATEGORY)).alias("risk_category"),
-        "is_fraud_actual",
-        "merchant_category",
-    )
+        *(keep or ["is_fraud_actual", "merchant_category"]))
 
 
 def detection_quality(scored: DataFrame, predicted: str = "is_fraud", actual: str = "is_fraud_actual") -> DataFrame:

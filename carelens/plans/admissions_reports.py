@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import admissions as ops
+from carelens.operators import summaries
 from carelens.sources.tables import read_table
 
 
@@ -268,3 +269,17 @@ def readmitted_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 READMITTED_ADMISSIONS_SQL = "SELECT * FROM admissions WHERE readmitted_30_days = 'Yes'"
+
+
+def patient_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays and distinct patients per hospital and month, hospital, month and in total."""
+    return summaries.patient_counts(summaries.monthly_patients(_admissions(spark, tables_dir)))
+
+
+EXACT_PATIENT_COUNTS_SQL = """
+WITH s AS (SELECT DISTINCT ON (admission_id) *, date_trunc('month', admission_date)::DATE AS admission_month FROM admissions)
+SELECT CASE grouping(hospital_code, admission_month) WHEN 0 THEN 'hospital_month' WHEN 1 THEN 'hospital' WHEN 2 THEN 'month' ELSE 'total' END AS level,
+       hospital_code, admission_month, count(*)::BIGINT AS stays, count(DISTINCT patient_id)::BIGINT AS patients,
+       (count(DISTINCT patient_id) FILTER (WHERE readmitted_30_days = 'Yes'))::BIGINT AS readmitted_patients
+FROM s GROUP BY CUBE (hospital_code, admission_month)
+"""

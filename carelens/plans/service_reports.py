@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.operators import checks, service
+from carelens.operators import checks, service, summaries
+from carelens.session import work_dir
+from carelens.sources.sinks import write_parquet
 from carelens.sources.tables import read_table
 
 
@@ -155,3 +157,18 @@ SELECT service, p99_latency_ms, 50.0 - p99_latency_ms AS margin_ms,
        CASE WHEN p99_latency_ms < 50 THEN 0 ELSE 1 END AS spare_instances
 FROM p
 """
+
+
+def latency_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency percentiles per service, week and month from stored hourly summaries."""
+    path = f"{work_dir(spark, 'latency-history')}/hours"
+    write_parquet(summaries.hourly_latencies(_requests(spark, tables_dir)), path)
+    return summaries.period_latencies(spark.read.parquet(path))
+
+
+LATENCY_HISTORY_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM requests WHERE latency_ms IS NOT NULL AND NOT isnan(latency_ms)),
+p AS (SELECT service, unnest(['week', 'month']) AS period, event_time AT TIME ZONE 'UTC' AS moment, latency_ms FROM r)
+SELECT service, period, date_trunc(period, moment)::DATE AS period_start, count(*)::BIGINT AS measured, max(latency_ms) AS max_latency_ms
+FROM p GROUP BY 1, 2, 3
+"""

@@ -13,7 +13,7 @@ from carelens.plans.feed_reports import FEED_QUARANTINE_SQL
 from carelens.plans.quality_reports import kind_check_sql
 from carelens.session import work_dir
 from carelens.sources.tables import read_table
-from carelens.streaming import feed_ingest, scoring, service_metrics
+from carelens.streaming import alerts, decisions, feed_ingest, scoring, service_metrics, velocity
 from carelens.streaming.runner import drain
 from carelens.streaming.sources import FEED_SCHEMA, table_stream
 
@@ -68,6 +68,33 @@ def service_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service_metrics.current_metrics(_read_output(spark, f"{out}/updates", schema))
 
 
+def live_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spill and drift alerts, each sent by the sample that filled its duration."""
+    out = work_dir(spark, "live-alerts")
+    samples = table_stream(spark, tables_dir, "metric_samples")
+    schema = alerts.live_alerts(samples).schema
+    drain(alerts.start_alerts(samples, f"{out}/alerts", f"{out}/_checkpoint"))
+    return _read_output(spark, f"{out}/alerts", schema)
+
+
+def live_velocity_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions scored on arrival with their account's count of the last hour."""
+    out = work_dir(spark, "velocity-scoring")
+    tx, accounts = table_stream(spark, tables_dir, "transactions"), read_table(spark, tables_dir, "accounts")
+    schema = velocity.scored_stream(tx, accounts).schema
+    drain(velocity.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint"))
+    return _read_output(spark, f"{out}/scored", schema)
+
+
+def live_detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection quality per day of arrival, undecided payments counting as not flagged."""
+    out = work_dir(spark, "live-quality")
+    tx, calls = table_stream(spark, tables_dir, "transactions"), table_stream(spark, tables_dir, "scoring_calls")
+    drain(*decisions.start_quality(tx, calls, read_table(spark, tables_dir, "accounts"), out, f"{out}/_checkpoints"))
+    return decisions.daily_quality(_read_output(spark, f"{out}/payments", decisions.PAYMENTS),
+                                   _read_output(spark, f"{out}/calls", decisions.CALLS))
+
+
 def typed_sql(field: str, kind: str) -> str:
     if kind == "datetime":
         return f"CASE WHEN {kind_check_sql(field, kind)} THEN TRY_CAST(json_extract_string(j, '$.{field}') AS TIMESTAMP) END"
@@ -117,3 +144,53 @@ SELECT transaction_id, account_id, event_time, amount, avg_transaction, transact
        unusual_time, risk_category, risk_score, risk_score > 0.7::DOUBLE AS is_fraud
 FROM s
 """
+
+LIVE_ALERTS_SQL = """
+WITH rules(alert, severity, metric, lim, min_s) AS (VALUES
+  ('HighShuffleSpill', 'warning', 'spark_shuffle_spill_memory', 1e9, 600),
+  ('HighDataDrift', 'critical', 'data_drift_score', 0.2, 300)),
+s AS (SELECT m.*, r.alert, r.severity, r.min_s, coalesce(m.reading > r.lim AND NOT isnan(m.reading), false) AS above
+      FROM metric_samples m JOIN rules r ON m.metric = r.metric),
+l AS (SELECT *, lag(event_time) OVER w AS pt, lag(above) OVER w AS pa FROM s
+      WINDOW w AS (PARTITION BY instance, alert ORDER BY event_time, sample_id)),
+n AS (SELECT *, sum(CASE WHEN above AND (pt IS NULL OR NOT pa OR epoch_us(event_time) - epoch_us(pt) > 60000000) THEN 1 ELSE 0 END)
+        OVER (PARTITION BY instance, alert ORDER BY event_time, sample_id) AS run FROM l),
+g AS (SELECT *, min(event_time) OVER (PARTITION BY instance, alert, run) AS started_at FROM n WHERE above)
+SELECT alert, severity, service, instance, started_at, event_time AS fired_at, reading FROM g
+WHERE epoch_us(event_time) - epoch_us(started_at) >= min_s * 1000000
+QUALIFY row_number() OVER (PARTITION BY instance, alert, run ORDER BY event_time, sample_id) = 1
+"""
+
+LIVE_VELOCITY_SCORING_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transactions),
+k AS (SELECT *, epoch_us(event_time) AS e, epoch_us(ingest_time) AS i, epoch_us(ingest_time) - epoch_us(event_time) > 3600000000 AS late FROM t),
+p AS (SELECT a.transaction_id, count(*) AS n FROM k a JOIN k b ON a.account_id = b.account_id AND b.e < a.e AND b.e >= a.e - 3600000000
+      WHERE NOT a.late AND NOT b.late AND b.i <= a.i GROUP BY 1),
+s AS (SELECT k.*, coalesce(p.n, 0)::BIGINT AS transactions_last_hour, coalesce(k.amount, 0.0) AS paid,
+        coalesce(a.avg_transaction_amount, 10000.0) AS usual, coalesce(a.risk_level, 'LOW') AS risk,
+        coalesce(k.ip_region <> a.home_region, false) AS elsewhere, hour(k.event_time AT TIME ZONE 'UTC') AS h
+      FROM k LEFT JOIN p ON k.transaction_id = p.transaction_id LEFT JOIN accounts a ON k.account_id = a.account_id),
+r AS (SELECT *, least(greatest((
+        (CASE WHEN paid > usual * 2.5 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) * 0.35::DOUBLE
+      + (CASE WHEN transactions_last_hour > 8 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) * 0.25::DOUBLE
+      + (CASE WHEN elsewhere THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) * 0.20::DOUBLE
+      + (CASE WHEN h > 22 OR h < 6 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) * 0.10::DOUBLE
+      + least(paid / (usual + 1.0::DOUBLE), 2.0::DOUBLE) / 2.0::DOUBLE * 0.10::DOUBLE)
+      * CASE risk WHEN 'HIGH' THEN 1.5::DOUBLE WHEN 'LOW' THEN 0.5::DOUBLE ELSE 1.0::DOUBLE END, 0.0::DOUBLE), 1.0::DOUBLE) AS risk_score FROM s)
+SELECT transaction_id, account_id, event_time, ingest_time, late, transactions_last_hour, risk_score, risk_score > 0.7::DOUBLE AS is_fraud FROM r
+"""
+
+LIVE_DETECTION_QUALITY_SQL = f"""
+WITH scored AS ({TRANSACTION_STREAM_SCORING_SQL}),
+t AS (SELECT DISTINCT transaction_id, ingest_time, is_fraud_actual FROM transactions),
+ok AS (SELECT DISTINCT t.transaction_id, true AS decided FROM t JOIN scoring_calls c ON t.transaction_id = c.transaction_id
+       WHERE c.ok AND c.called_at BETWEEN t.ingest_time AND t.ingest_time + INTERVAL 10 MINUTE),
+r AS (SELECT (t.ingest_time AT TIME ZONE 'UTC')::DATE AS day, coalesce(decided, false) AS decided, coalesce(decided, false) AND is_fraud AS flagged,
+             is_fraud_actual AS fraud FROM t JOIN scored USING (transaction_id) LEFT JOIN ok USING (transaction_id)),
+n AS (SELECT day, count(*)::BIGINT AS transactions, (count(*) FILTER (WHERE decided))::BIGINT AS decided,
+             (count(*) FILTER (WHERE flagged AND fraud))::BIGINT AS tp, (count(*) FILTER (WHERE flagged AND NOT fraud))::BIGINT AS fp,
+             (count(*) FILTER (WHERE NOT flagged AND fraud))::BIGINT AS fn, (count(*) FILTER (WHERE NOT flagged AND NOT fraud))::BIGINT AS tn
+      FROM r GROUP BY day)
+SELECT *, CASE WHEN tp + fp = 0 THEN 0.0::DOUBLE ELSE 100.0::DOUBLE * tp / (tp + fp) END AS precision_pct,
+       100.0::DOUBLE * fp / transactions AS fp_share_pct FROM n
+"""

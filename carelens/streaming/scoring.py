@@ -14,7 +14,8 @@ from carelens.streaming.runner import append_to_parquet
 ACCOUNT_COPIES = 16
 
 
-def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: str | None = None,
+                  keep: list[str] | None = None) -> DataFrame:
     """One scored row per distinct transaction_id, late events included.
 
     A stream-static left join attaches the account's profile (the static side is
@@ -25,7 +26,7 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: st
     gives every transaction, backfills and replays included. With ``copy_horizon`` (for
     example ``"7 days"``) an id is kept that long in arrival time (``ingest_time``), which
     bounds the state; a transaction that arrives further behind the newest one is then
-    dropped as late.
+    dropped as late. ``keep`` names further columns of the transactions to pass on.
     """
     if copy_horizon is None:
         distinct = transactions.dropDuplicates(["transaction_id"])
@@ -35,11 +36,11 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: st
     with_velocity = distinct.withColumn(
         "transactions_last_hour",
         F.when(F.col("account_id").isNull(), F.lit(3)).otherwise(fs.velocity_proxy("account_id")))
-    inputs = fraud.account_scoring_input(with_velocity, accounts, ACCOUNT_COPIES)
+    inputs = fraud.account_scoring_input(with_velocity, accounts, ACCOUNT_COPIES, keep)
     return fraud.score(inputs).select(
         "transaction_id", "account_id", "event_time", "amount", "avg_transaction",
         F.col("transactions_last_hour").cast("int").alias("transactions_last_hour"),
-        "location_mismatch", "unusual_time", "risk_category", "risk_score", "is_fraud")
+        "location_mismatch", "unusual_time", "risk_category", "risk_score", "is_fraud", *(keep or []))
 
 
 def start_scoring(transactions: DataFrame, accounts: DataFrame, output_path: str, checkpoint: str,
