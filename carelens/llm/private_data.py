@@ -30,6 +30,8 @@ LEARNT = "identifier"
 MIN_KNOWN_VALUES = 3
 MIN_TRUST = 0.8
 MIN_LENGTH = 6
+#: Contexts are first tried on one text in so many.
+PARTS = (64, 8)
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # Characters that stand for a span: one at its start, the other after it or for its other characters.
@@ -218,6 +220,22 @@ def _learn(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         learnt = now
 
 
+def _plain_words(texts: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Words without a digit after trusted contexts, and the contexts that stay trusted with them.
+
+    Most contexts are followed by too many such words to stay trusted. As more texts only
+    add words, those that fail in a part of the texts are settled and left out of larger parts.
+    """
+    for share in (*PARTS, 1):
+        part = texts.where(F.pmod("text_key", F.lit(share)) == 0)
+        plain = _valued(_mentions(part).join(trusted, "context")).where("not coded").select("context", "known", "codes", "value")
+        plain = stored(plain.distinct(), "words")
+        counted = plain.groupBy("context", "known", "codes").agg(F.count("*").alias("words"))
+        stays = F.col("known") / (F.col("codes") + F.col("words") + 0.1) >= MIN_TRUST
+        trusted = stored(trusted.join(counted.where(~stays).select("context"), "context", "left_anti"), "trusted")
+    return plain, counted.where(stays).select("context")
+
+
 def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of values that only their contexts reveal, per different (``id``, ``text_key``).
 
@@ -234,18 +252,17 @@ def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colu
     if not trusted.head(1):
         return none
 
-    # Words without a digit after trusted contexts.
-    plain = _valued(_mentions(texts).join(trusted, "context")).where("not coded").select("context", "known", "codes", "value")
-    plain = stored(plain.distinct(), "words")
-    for_words = (plain.groupBy("context", "known", "codes").agg(F.count("*").alias("words"))
-                 .where(F.col("known") / (F.col("codes") + F.col("words") + 0.1) >= MIN_TRUST).select("context"))
+    plain, for_words = _plain_words(texts, trusted)
     pairs = stored(plain.join(for_words, "context").select("context", "value"), "pairs")
     wanted = stored(learnt.select("value", F.lit(False).alias("judge")).union(
         pairs.select("value").distinct().select("value", F.lit(True))), "wanted")
     if not wanted.head(1):
         return none
 
-    held = stored(_valued(_mentions(texts)).join(wanted, "value").select("id", "text_key", "context", "value", "judge").distinct(), "held")
+    # Without such words, only texts with digits can hold what is wanted.
+    coded_only = not pairs.head(1)
+    mentions = _mentions(texts.where(F.col("text").rlike("[0-9]")) if coded_only else texts, coded_only)
+    held = stored(_valued(mentions).join(wanted, "value").select("id", "text_key", "context", "value", "judge").distinct(), "held")
     after = pairs.withColumn("after", F.lit(True))
     common = (held.where("judge").select("context", "value").distinct().join(after, ["context", "value"], "left")
               .groupBy("value").agg(F.count("after").alias("n"), F.count("*").alias("all")).where("2 * n >= all").select("value"))
