@@ -25,10 +25,12 @@ RISK_LEVELS = ["LOW", "MEDIUM", "HIGH", "CRITICAL"]
 def features(scored: DataFrame) -> DataFrame:
     """Model inputs of scored transactions, with the label and the first day of their month."""
     risk = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in RISK_LEVELS]), F.upper("risk_category")), F.lit(0))
+    finite = F.when(F.abs("amount") < float("inf"), F.col("amount"))  # NaN counts as more than infinity
+    scored = scored.withColumn("amount", F.coalesce(finite, F.lit(0.0)))
     return scored.select(
         "transaction_id", F.col("is_fraud_actual").alias("label"), utc_month("event_time").alias("month"),
-        F.col("risk_score").alias("rule_score"), F.coalesce(F.nanvl("amount", F.lit(0.0)), F.lit(0.0)).alias("amount"),
-        F.coalesce(F.try_divide("amount", "avg_transaction"), F.lit(0.0)).alias("amount_ratio"),
+        F.col("risk_score").alias("rule_score"), "amount",
+        F.coalesce(F.try_divide("amount", F.nanvl("avg_transaction", F.lit(0.0))), F.lit(0.0)).alias("amount_ratio"),
         F.col("transactions_last_hour").cast("double").alias("velocity"),
         F.col("location_mismatch").cast("double").alias("other_region"),
         F.col("unusual_time").cast("double").alias("at_night"), risk.cast("double").alias("risk"))

@@ -7,7 +7,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.operators import model
+from carelens.operators import model, model_selection
 from carelens.session import work_dir
 from carelens.sources import sinks
 from carelens.sources.tables import read_table
@@ -55,3 +55,27 @@ def readmission_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFr
     adm = read_table(spark, tables_dir, "admissions")
     fitted = model.fit(model.model_rows(adm, "train"))
     return model.evaluate(model.predict(fitted, model.model_rows(adm, "test")))
+
+
+def readmission_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the curve per setting and fold; the chosen setting's model is saved and recorded."""
+    out = work_dir(spark, "model-selection")
+    sinks.write_parquet(model_selection.selection_rows(read_table(spark, tables_dir, "admissions")), f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    found = model_selection.cross_validate(rows)
+    regularisation, mix = next(f[:2] for f in found if f[-1])
+    labels = rows.select(model.LABEL).distinct().count()
+    if labels == 2:
+        params = model.LR_PARAMS | {"regParam": float(regularisation), "elasticNetParam": float(mix)}
+        model.fit(rows, params).write().save(f"{out}/model")
+        sinks.append_run_metrics(spark, f"{out}/run_metrics", uuid.uuid4().hex, "selection", {"model": f"{out}/model", **params})
+    return spark.createDataFrame(found, "regularisation decimal(4,3), mix decimal(2,1), fold int, test_rows long, auc double, chosen boolean")
+
+
+def readmission_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the readmission model's area under the curve loses when a feature's values are dealt out anew."""
+    admissions, out = read_table(spark, tables_dir, "admissions"), work_dir(spark, "feature-importance")
+    fitted = model.fit(model.model_rows(admissions, "train"))
+    sinks.write_parquet(model.model_rows(admissions, "test"), f"{out}/rows")
+    return spark.createDataFrame(model_selection.feature_importance(fitted, spark.read.parquet(f"{out}/rows")),
+                                 "feature string, base_auc double, shuffled_auc double, importance double")
