@@ -78,7 +78,10 @@ def _judge(texts: Texts, phrases: re.Pattern) -> tuple[list[np.ndarray], np.ndar
     _, again = _repeated(hashes(data, lines.starts, lines.ends), lines.text())
 
     notice = np.zeros(len(some), bool)
-    found = np.array([m.start() for m in phrases.finditer(data.tobytes())], np.int64)
+    # Line breaks between the texts keep phrases from running on into the next one.
+    begins = offsets[:-1] + np.arange(len(texts))
+    found = np.array([m.start() for m in phrases.finditer(np.insert(data, offsets[1:-1], 10).tobytes())], np.int64)
+    found -= np.searchsorted(begins, found, "right") - 1
     notice[np.searchsorted(lines.starts, found, "right") - 1] = True
 
     failed = some & (

@@ -40,7 +40,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is kept after its bad lines are cut."""
-    return line_quality.clean_lines(read_table(spark, tables_dir, "documents")).drop("clean_text")
+    return line_quality.clean_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_lines", "n_failed_lines", "n_lost_words")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
