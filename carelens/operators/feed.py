@@ -29,7 +29,11 @@ def with_parsed(feed: DataFrame) -> DataFrame:
     The parse is the output of a one-element ``explode``: a filter on ``_v`` cannot
     be pushed below it, so the optimizer cannot copy the parse into every branch of
     the acceptance rules (a plain projection would be inlined into the filter).
+
+    JSON allows an object to repeat a key; its last value counts. Spark refuses such objects
+    unless the session says otherwise, so this sets ``spark.sql.variant.allowDuplicateKeys``.
     """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     return feed.select("*", F.explode(F.array(ff.parsed("value"))).alias("_v"))
 
 

@@ -76,6 +76,18 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
 
 
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the probability of readmission and the prediction; both are NULL where one
+    of the five measures is missing. Flags are 1 only for exactly 'Yes'."""
+    measures = FEATURES[:5]
+    known = F.array_min(F.array(*[F.col(f"row.{c}").isNotNull() for c in measures]))
+    scored = model.transform(rows.select(
+        F.struct("*").alias("row"), *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in measures],
+        yes_flag("diabetes").alias("diabetes_encoded"), yes_flag("hypertension").alias("hypertension_encoded")))
+    return scored.select("row.*", F.when(known, vector_to_array("probability")[1]).alias("probability")).withColumn(
+        "prediction", F.when(F.col("probability").isNotNull(), (F.col("probability") > 0.5).cast("double")))
+
+
 def evaluate(predictions: DataFrame) -> DataFrame:
     """test_rows, positives and the exact area under the ROC curve (NULL with one class).
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import admissions as ops
-from carelens.operators import summaries
+from carelens.operators import occupancy, summaries
 from carelens.sources.tables import read_table
 
 
@@ -283,3 +283,19 @@ SELECT CASE grouping(hospital_code, admission_month) WHEN 0 THEN 'hospital_month
        (count(DISTINCT patient_id) FILTER (WHERE readmitted_30_days = 'Yes'))::BIGINT AS readmitted_patients
 FROM s GROUP BY CUBE (hospital_code, admission_month)
 """
+
+
+def bed_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beds in use, admissions and discharges per hospital and day."""
+    return occupancy.bed_occupancy(_admissions(spark, tables_dir))
+
+
+BED_OCCUPANCY_SQL = """
+WITH s AS (SELECT DISTINCT ON (admission_id) hospital_code, admission_date AS d0,
+             coalesce(discharge_date, admission_date + length_of_stay) AS d1 FROM admissions),
+ok AS (SELECT * FROM s WHERE d0 <= d1),
+d AS (SELECT hospital_code, unnest(generate_series(d0::TIMESTAMP, d1::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day, d0, d1 FROM ok)
+SELECT hospital_code, day, (count(*) FILTER (WHERE day < d1))::BIGINT AS occupied_beds,
+  (count(*) FILTER (WHERE day = d0))::BIGINT AS admissions, (count(*) FILTER (WHERE day = d1))::BIGINT AS discharges
+FROM d GROUP BY ALL
+"""

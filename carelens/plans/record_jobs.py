@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens import schemas
-from carelens.operators import feed, fraud, records
+from carelens.operators import feed, fraud, patients, records
 from carelens.plans.feed_reports import FEED_QUARANTINE_SQL
 from carelens.plans.stream_reports import typed_sql
 from carelens.session import work_dir
@@ -45,6 +45,16 @@ def patient_event_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(feed.patient_events(read_table(spark, tables_dir, "patient_feed")), f"{work_dir(spark, 'patient-events')}/events")
 
 
+def patient_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's stays, latest vital signs and lab results, and payments, as JSON for a health-record system."""
+    records_of_all = patients.patient_history(
+        read_table(spark, tables_dir, "admissions"), feed.patient_events(read_table(spark, tables_dir, "patient_feed")),
+        read_table(spark, tables_dir, "transactions"))
+    path = f"{work_dir(spark, 'patient-history')}/patients"
+    sinks.write_json(records_of_all, path)
+    return spark.read.schema(records_of_all.schema).json(path)
+
+
 def account_baseline_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts with their usual amount brought up to date, as a table for the scoring jobs."""
     fresh = fraud.refresh_baselines(read_table(spark, tables_dir, "accounts"), read_table(spark, tables_dir, "transactions"))
@@ -105,3 +115,20 @@ SELECT patient_id, event_time, a.kafka_ts IS NOT NULL AS has_admission, v.kafka_
   l.kafka_ts IS NOT NULL AS has_labs, {", ".join(f"{t}.{name}" for t, topic in _PARTS.items() for name, _ in schemas.FEED_FIELDS[topic][2:])}
 FROM a FULL JOIN v USING (patient_id, event_time) FULL JOIN l USING (patient_id, event_time)
 """
+
+PATIENT_HISTORY_SQL = f"""
+WITH e AS ({PATIENT_EVENT_ASSEMBLY_SQL}),
+s AS (SELECT patient_id, list({{{", ".join(f"'{c}': {c}" for c in patients.STAY_FIELDS)}}} ORDER BY admission_date NULLS LAST, admission_id) AS stays
+      FROM (SELECT DISTINCT ON (admission_id) * FROM admissions) GROUP BY 1),
+v AS (SELECT DISTINCT ON (patient_id) *, event_time AS vitals_at FROM e WHERE has_vitals ORDER BY patient_id, event_time DESC),
+l AS (SELECT DISTINCT ON (patient_id) *, event_time AS labs_at FROM e WHERE has_labs ORDER BY patient_id, event_time DESC),
+t AS (SELECT patient_id, count(*) AS payments, sum(amount) AS paid_amount
+      FROM (SELECT DISTINCT ON (transaction_id) * FROM transactions) GROUP BY 1),
+p AS (SELECT patient_id FROM s UNION SELECT patient_id FROM e UNION SELECT patient_id FROM t)
+SELECT p.patient_id, coalesce(s.stays, []) AS stays,
+  vitals_at, {", ".join(f"v.{name}" for name, _ in schemas.FEED_FIELDS[schemas.VITALS_TOPIC][2:])},
+  labs_at, {", ".join(f"l.{name}" for name, _ in schemas.FEED_FIELDS[schemas.LABS_TOPIC][2:])},
+  coalesce(payments, 0) AS payments, coalesce(paid_amount, 0) AS paid_amount
+FROM p LEFT JOIN s USING (patient_id) LEFT JOIN v USING (patient_id) LEFT JOIN l USING (patient_id) LEFT JOIN t USING (patient_id)
+WHERE p.patient_id IS NOT NULL
+"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from carelens import schemas
 from carelens.plans.feed_reports import FEED_QUARANTINE_SQL
+from carelens.plans.model_reports import train_and_record
 from carelens.plans.quality_reports import kind_check_sql
 from carelens.session import work_dir
 from carelens.sources.tables import read_table
-from carelens.streaming import alerts, decisions, feed_ingest, scoring, service_metrics, velocity
+from carelens.streaming import alerts, decisions, feed_ingest, readmissions, scoring, service_metrics, velocity
 from carelens.streaming.runner import drain
 from carelens.streaming.sources import FEED_SCHEMA, table_stream
 
@@ -95,6 +96,15 @@ def live_detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    _read_output(spark, f"{out}/calls", decisions.CALLS))
 
 
+def readmission_feed_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients' readmission risk as their admission messages arrive, by the model learnt from past admissions."""
+    out = work_dir(spark, "readmission-scoring")
+    train_and_record(read_table(spark, tables_dir, "admissions"), out)
+    messages = table_stream(spark, tables_dir, "patient_feed", FEED_SCHEMA)
+    drain(readmissions.start_scoring(messages, f"{out}/model", f"{out}/scored", f"{out}/_checkpoint"))
+    return _read_output(spark, f"{out}/scored", readmissions.SCORES)
+
+
 def typed_sql(field: str, kind: str) -> str:
     if kind == "datetime":
         return f"CASE WHEN {kind_check_sql(field, kind)} THEN TRY_CAST(json_extract_string(j, '$.{field}') AS TIMESTAMP) END"

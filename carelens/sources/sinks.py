@@ -35,8 +35,10 @@ def write_csv(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> None:
 
 
 def write_json(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> None:
-    """Write a JSON-lines document; NULL fields are kept as JSON null."""
-    df.write.mode(mode).option("ignoreNullFields", False).json(path)
+    """Write a JSON-lines document; NULL fields are kept as JSON null and
+    timestamps keep their microseconds."""
+    (df.write.mode(mode).option("ignoreNullFields", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
 
 
 def append_run_metrics(spark: SparkSession, path: str, run_id: str, stage: str,

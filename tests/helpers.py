@@ -17,6 +17,8 @@ def norm(v):
         return "nan" if math.isnan(v) else v + 0.0
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return norm(tuple(v.values()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v

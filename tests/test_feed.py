@@ -2,6 +2,7 @@
 
 from carelens.functions import feed as ff
 from carelens.operators import feed
+from carelens.streaming.sources import FEED_SCHEMA
 
 # Messages below are made up for the test.
 GOOD_VITALS = '{"patient_id": 7, "heart_rate": 80, "respiratory_rate": 14, "temperature": 37, "spo2": 97, ' \
@@ -81,3 +82,13 @@ def test_text_after_the_object_is_no_message(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "k int, value string")
     got = {r.k for r in df.where(ff.reject_reason("value").isNull()).collect()}
     assert got == {0, 1}
+
+
+def test_an_object_that_repeats_a_key_is_accepted_with_its_last_value(spark):
+    # Made-up messages.
+    values = ['{"patient_id": 1, "patient_id": 2, "timestamp": "2024-01-01T10:00:00", "age": "old", "age": 40}',
+              '{"patient_id": 1, "patient_id": "2", "timestamp": "2024-01-01T10:00:00"}']
+    messages = spark.createDataFrame([("hospital_admissions", 0, k, None, v) for k, v in enumerate(values)], FEED_SCHEMA)
+    assert [(r.patient_id, r.age) for r in feed.typed_events(messages, "hospital_admissions").collect()] == [(2, 40)]
+    assert [r.reason for r in feed.quarantine(messages).collect()] == ["bad_patient_id"]
+    assert feed.schema_compliance(messages).where("topic = 'all'").first().compliant == 1

@@ -16,7 +16,7 @@ CASES = [
                               "readmission_stats", "age_readmission_counts", "chronic_condition_stats",
                               "readmission_rate", "hospital_costs", "readmission_by_hospital_month",
                               "means_with_defaults", "head_sample", "patient_readmission_intervals",
-                              "readmission_label_agreement", "destination_outcomes"]),
+                              "readmission_label_agreement", "destination_outcomes", "bed_occupancy"]),
         (fraud_reports, ["transaction_features", "admission_fraud_scoring", "fraud_summary", "fraud_by_category"]),
         (service_reports, ["latency_stats", "latency_percentiles", "availability", "throughput", "latest_requests",
                            "running_throughput", "service_daily_report", "latency_checks", "latency_headroom"]),
@@ -26,7 +26,7 @@ CASES = [
         (cost_reports, ["config_cost_scenario", "priced_workloads", "instance_sizing", "infrastructure_cost",
                         "cost_savings", "optimization_roi", "cost_efficiency", "savings_projection"]),
         (requirement_reports, ["slo_checks", "requirements_rollup", "production_gate_job"]),
-        (record_jobs, ["admissions_cleaning_job", "patient_event_assembly", "account_baseline_refresh"]),
+        (record_jobs, ["admissions_cleaning_job", "patient_event_assembly", "account_baseline_refresh", "patient_history"]),
         (jobs, ["fraud_cost_report_job"]),
         (quality_reports, ["completeness", "data_drift", "drift_by_month", "schema_compliance",
                            "data_quality_checks"]),
