@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens.llm.graphs import stored
 from carelens.llm.ragged import ALPHANUMERIC, Texts, hashes, mix, runs, text_slices, windows
 
 WINDOW_WORDS = 10
 #: Benchmark text held by the driver and sent to the tasks at once, in characters.
 BLOCK_CHARS = 8_000_000
 
+_NO_ID = -(1 << 63)  # stands for the missing id of an item
 _TABLE_BITS = 20
 _PIECE = 256  # windows that one search position walks over
 
@@ -115,7 +117,8 @@ def search_tables(items: list[tuple[int, str]], size: int = WINDOW_WORDS) -> lis
 
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[list[tuple[int, str]]]:
     block, held = [], 0
-    for row in (benchmark.select(F.col(id_column).cast("long"), text_column).dropna().toLocalIterator()):
+    ids = F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID))
+    for row in benchmark.select(ids, text_column).where(F.col(text_column).isNotNull()).toLocalIterator():
         block.append((row[0], row[1]))
         held += len(row[1])
         if held > BLOCK_CHARS:
@@ -170,11 +173,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, keep: list[st
     Words are runs of letters, digits and signs beyond ASCII, without regard to the case of
     A-Z. Added are ``n_words``, ``hit_words`` (runs of words inside occurrences, as start
     and end), ``n_hit`` words in them and ``items`` (ids of the items found, ascending).
-    Items of fewer than ten words are found as a whole; items without words, text or id are
-    left out. NULL texts have no words. Rows are neither merged nor dropped. ``keep``
-    defaults to ``doc_id`` and must not use the names added here.
+    Items of fewer than ten words are found as a whole; items without words or text are left
+    out, and those without an id are found but not listed in ``items``. NULL texts have no
+    words. Rows are neither merged nor dropped. ``keep`` defaults to ``doc_id`` and must not use the names added here.
 
-    A benchmark of any size is searched in blocks of bounded size, one after the other.
+    A benchmark of any size is searched in blocks of bounded size, one after the other. What was
+    found is written after each block but the last, so tasks hold the tables of one block only.
     """
     keep = keep or ["doc_id"]
     rows = documents.select(*keep, F.col(text_column).alias("_text"), F.lit(0).cast("long").alias("n_words"),
@@ -193,9 +197,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, keep: list[st
         return run
 
     blocks = _blocks(benchmark, item_column, item_text_column)
-    for block in [next(blocks, [])]:
-        rows = rows.mapInArrow(search(context.broadcast(search_tables(block))), rows.schema)
-    for block in blocks:
-        rows = rows.mapInArrow(search(context.broadcast(search_tables(block))), rows.schema)
+    block = next(blocks, [])
+    while block is not None:
+        shared = context.broadcast(search_tables(block))
+        rows = rows.mapInArrow(search(shared), rows.schema)
+        block = next(blocks, None)
+        if block is not None:
+            rows = stored(rows, "searched")
+            shared.unpersist()
     n_hit = F.aggregate("hit_words", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
-    return rows.drop("_text").withColumn("n_hit", n_hit)
+    return rows.drop("_text").withColumns({"items": F.array_remove("items", _NO_ID), "n_hit": n_hit})

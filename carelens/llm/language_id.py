@@ -22,8 +22,9 @@ from carelens.llm.ragged import Texts, text_slices
 
 UNDETERMINED = "und"
 BITS = 15
-#: Labelled texts that the weights and the temperature are fitted on, over all languages.
+#: Labelled texts, and characters in them, that the weights and the temperature are fitted on, over all languages.
 SAMPLE_TEXTS = 3000
+SAMPLE_CHARS = 100_000_000
 EPOCHS = 4
 
 _SCALE = 8.0  # lengthens the vectors of relative frequencies to suit the learning rate
@@ -149,16 +150,17 @@ def fit_temperature(scores: np.ndarray, own: np.ndarray) -> float:
 
 
 def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          language_column: str = "lang", sample: int = SAMPLE_TEXTS) -> Model:
+          language_column: str = "lang", sample: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> Model:
     """A model of the languages in ``labelled``; rows without text or language are left out.
 
     All texts give document frequencies. Weights and temperature come from at most about
-    ``sample`` texts, chosen by a hash of the id and spread evenly over the languages, so
-    the driver's share of the work does not grow with the table.
+    ``sample`` texts and ``sample_chars`` characters, chosen by a hash of the id and spread
+    evenly over the languages, so the driver's share of the work does not grow with the table.
     """
     rows = labelled.select(F.xxhash64(id_column).alias("draw"), F.col(language_column).alias("language"),
                            F.col(text_column).alias("text")).dropna()
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    sizes = rows.groupBy("language").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
+    counts = {r["language"]: r for r in sizes.collect()}
     languages = sorted(counts)
     if not languages:
         return Model([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0, np.float32))
@@ -170,7 +172,8 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 0.1
 
     share = F.create_map(*[F.lit(x) for name in languages
-                           for x in (name, min(1.0, sample / len(languages) / counts[name]))])
+                           for x in (name, min(1.0, sample / len(languages) / counts[name]["texts"],
+                                           sample_chars / len(languages) / max(1, counts[name]["chars"])))])
     some = rows.where(F.pmod("draw", F.lit(1_000_003)) < share[F.col("language")] * 1_000_003)
     got = some.select("language", "text").mapInArrow(_vectors, "language string, buckets binary, shares binary").collect()
     number = {name: k for k, name in enumerate(languages)}

@@ -21,8 +21,9 @@ from carelens.llm.ragged import ALPHANUMERIC, NOT_SPACE, Texts, hashes, runs, te
 BITS = 18
 #: Bytes of a word's beginnings, which inflected and compound forms share.
 BEGINNINGS = (7,)
-#: Rated texts that the model is fitted on.
+#: Rated texts, and characters in them, that the model is fitted on.
 SAMPLE_TEXTS = 12_000
+SAMPLE_CHARS = 100_000_000
 EPOCHS = 6
 
 _ALPHA, _BETA, _L1, _L2 = 1.0, 1.0, 8.0, 1.0
@@ -91,15 +92,17 @@ def fit(rows: list[tuple[int, np.ndarray]], grades: int) -> Model:
 
 
 def train(rated: DataFrame, grades: int, id_column: str = "doc_id", text_column: str = "text",
-          grade_column: str = "grade", sample: int = SAMPLE_TEXTS) -> Model:
-    """A model of ``grade`` (0 to ``grades - 1``), fitted on at most about ``sample`` rated texts.
+          grade_column: str = "grade", sample: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> Model:
+    """A model of ``grade`` (0 to ``grades - 1``), fitted on a bounded sample of rated texts.
 
-    The sample is chosen by a hash of the id, so it is the same in every run. Rows without
-    text or grade are left out; without any rows every text gets the same grade.
+    The sample holds at most about ``sample`` texts and ``sample_chars`` characters. It is
+    chosen by a hash of the id, so it is the same in every run. Rows without text or grade are
+    left out; without any rows every text gets the same grade.
     """
     rows = rated.select(F.xxhash64(id_column).alias("draw"), F.col(grade_column).cast("int").alias("grade"),
                         F.col(text_column).alias("text")).where(F.col("grade").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, sample / max(1, rows.count()))
+    rated_texts = rows.agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars")).first()
+    share = min(1.0, sample / max(1, rated_texts["texts"]), sample_chars / max(1, rated_texts["chars"] or 0))
     some = rows.where(F.pmod("draw", F.lit(1_000_003)) < int(share * 1_000_003))
     got = some.select("grade", "text").mapInArrow(_vectors, "grade int, buckets binary").collect()
     return fit(sorted(((r["grade"], np.frombuffer(r["buckets"], np.int32)) for r in got),

@@ -87,7 +87,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     documents = read_table(spark, tables_dir, "documents")
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return source_mixing.mix_sources(sized)
+    return source_mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ from carelens.llm.graphs import stored
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1 << 30
 BLOCK_LINES = 3000
+#: Compressed records are read in slices of an archive, and a task reads several.
+SLICE_BYTES = 1 << 20
+TASK_BYTES = 1 << 26
 
 _CAPTURES = "key string, page_id long, file string, offset long, length long"
 _RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -209,7 +212,10 @@ def look_up(keys: DataFrame, index: DataFrame, folder: str) -> DataFrame:
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
-    """The records at the given places, each file read forwards by one task."""
+    """The records at the given places.
+
+    Archives are read in slices, forwards, by as many tasks as their bytes call for.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
@@ -229,5 +235,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                     records, held = [], 0
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    places = captures.select("file", "offset", "length")
-    return places.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(run, _RECORDS)
+    places = stored(captures.select("file", "offset", "length"), "places")
+    held = places.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(captures.sparkSession.sparkContext.defaultParallelism, held // TASK_BYTES)
+    return places.repartition(tasks, "file", F.floor(F.col("offset") / SLICE_BYTES)).sortWithinPartitions("file", "offset").mapInArrow(run, _RECORDS)

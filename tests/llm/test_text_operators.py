@@ -77,7 +77,7 @@ def passages(items, text, size=10):
                 if tuple(own[k:k + len(window)]) == window:
                     hit |= set(range(k, k + len(window)))
                     found.add(item)
-    return len(own), len(hit), sorted(found)
+    return len(own), len(hit), sorted(found - {None})
 
 
 @pytest.mark.parametrize("block", [8_000_000, 300])
@@ -85,7 +85,7 @@ def test_contamination_equals_a_plain_search(spark, odd_documents, sf001, monkey
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)  # one block, and several in turn
     documents = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id % 4 = 0 or doc_id < 20").select("doc_id", "text")
     items = [(i, t) for i, t in spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").limit(12).collect()]
-    items += [(901, "the"), (902, " .. "), (903, "A few WORDS"), (904, None), (905, "twice the same row"), (901, "plain")]
+    items += [(None, "item without an id"), (901, "the"), (902, " .. "), (903, "A few WORDS"), (904, None), (905, "twice the same row"), (901, "plain")]
     quoted = [(5000 + k, f"Before it {t}\nafter it") for k, (_, t) in enumerate(items) if t]
     documents = documents.union(spark.createDataFrame(quoted, "doc_id long, text string"))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
