@@ -21,6 +21,10 @@ from carelens.operators.admissions import means_with_defaults
 
 RISK_CATEGORIES = ["HIGH", "MEDIUM", "LOW"]
 
+#: An account is busy with more than this share of all transactions, and is joined in so many copies.
+BUSY_SHARE = 0.005
+BUSY_COPIES = 16
+
 
 def baseline_amount(admissions: DataFrame):
     """The table-wide usual amount, as a scalar-subquery ``Column``.
@@ -122,15 +126,24 @@ def fraud_by_category(scored: DataFrame, categories: list[str] | None = None) ->
         F.coalesce(F.col("_mean"), F.lit(0.0)).alias("avg_risk_score"))
 
 
-def account_scoring_input(transactions: DataFrame, accounts: DataFrame, copies: int = 1, keep: list[str] | None = None) -> DataFrame:
+def busy_accounts(transactions: DataFrame, share: float = BUSY_SHARE) -> list[int]:
+    """Accounts with more than ``share`` of all transactions, so fewer than ``1 / share`` however many there are."""
+    counts = transactions.groupBy("account_id").agg(F.count("*").alias("n"))
+    total = F.lit(transactions.count())
+    busy = counts.where(F.col("account_id").isNotNull() & (F.col("n") > F.lit(share) * total))
+    return sorted(row["account_id"] for row in busy.collect())
+
+
+def account_scoring_input(transactions: DataFrame, accounts: DataFrame, busy: list[int] | None = None,
+                          keep: list[str] | None = None) -> DataFrame:
     """Join transactions to their account and fill the scorer inputs.
 
     ``transactions`` must carry transactions_last_hour. Accounts grow with the
     data, so the join is a regular equi-join: AQE broadcasts the accounts side
     when it is small at run time and splits the hot clearing account's partition
-    when it is skewed. Streams run without AQE, so they ask for several ``copies`` of each
-    account, over which its transactions are spread by their id. With ``keep``, these columns
-    of the transactions stand in place of the label and the merchant category.
+    when it is skewed. Streams run without AQE, so they name their ``busy`` accounts, which
+    are joined in several copies over which their transactions are spread by id. With ``keep``, these
+    columns of the transactions stand in place of the label and the merchant category.
     """
     acc = accounts.select(
         F.col("account_id").alias("_acc_id"),
@@ -138,9 +151,11 @@ def account_scoring_input(transactions: DataFrame, accounts: DataFrame, copies:
         F.col("risk_level").alias("_acc_risk"),
         F.col("home_region").alias("_acc_region"))
     own = transactions["account_id"] == acc["_acc_id"]
-    if copies > 1:
-        acc = acc.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        own &= F.pmod(F.xxhash64(transactions["transaction_id"]), F.lit(copies)) == acc["_copy"]
+    if busy:
+        last = F.when(F.col("_acc_id").isin(busy), BUSY_COPIES - 1).otherwise(0)
+        acc = acc.withColumn("_copy", F.explode(F.sequence(F.lit(0), last)))
+        place = F.pmod(F.xxhash64(transactions["transaction_id"]), F.lit(BUSY_COPIES))
+        own &= F.when(transactions["account_id"].isin(busy), place).otherwise(0) == acc["_copy"]
     joined = transactions.join(acc, own, "left")
     return joined.select(
         "transaction_id", "account_id", "event_time",

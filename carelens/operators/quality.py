@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.common import pct
+from carelens.session import checkpoint_base
 
 DRIFT_COLUMNS = ["age", "cholesterol", "bmi", "length_of_stay", "medication_count"]
 DRIFT_BINS = 10          # equal-width bins between the baseline minimum and maximum
@@ -37,9 +40,22 @@ def _long_measures(admissions: DataFrame, columns: list[str]) -> DataFrame:
             .where(F.col("x").isNotNull()))
 
 
-def _months(admissions: DataFrame) -> DataFrame:
-    """The months of all dated lines, whether or not any measure is filled in."""
-    return admissions.where(F.col("admission_date").isNotNull()).select(F.trunc("admission_date", "month").alias("month"))
+def _month_ranges(admissions: DataFrame, columns: list[str]) -> DataFrame:
+    """The smallest and largest value of each measure per month, written once.
+
+    One row per calendar month that has a dated line, whether or not any measure is filled in.
+    """
+    checkpoint_base(admissions.sparkSession)
+    measures = [F.struct(F.lit(c).alias("column_name"), F.min(F.col(c).cast("double")).alias("_a"),
+                         F.max(F.col(c).cast("double")).alias("_b")) for c in columns]
+    return (admissions.where(F.col("admission_date").isNotNull())
+            .groupBy(F.trunc("admission_date", "month").alias("month")).agg(F.array(*measures).alias("measures")).checkpoint())
+
+
+def _in_month(month: dt.date | None) -> F.Column:
+    """Dates in ``month``, stated as a range that Parquet files can be skipped by."""
+    start = F.lit(month).cast("date")
+    return (F.col("admission_date") >= start) & (F.col("admission_date") < F.add_months(start, 1))
 
 
 def _bin(x, a, b, w) -> F.Column:
@@ -48,38 +64,31 @@ def _bin(x, a, b, w) -> F.Column:
             .when(w == 0, F.lit(1)).when(x == b, F.lit(DRIFT_BINS)).otherwise(inner))
 
 
-def psi_by_month(admissions: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """PSI of every later month against the earliest month, per measure.
+def _psi(admissions: DataFrame, ranges: DataFrame, first: dt.date | None, columns: list[str]) -> DataFrame:
+    """PSI of every month in ``ranges`` against the ``first``, per measure.
 
     Returns (month, column_name, psi, baseline_values, current_values). Bins are
     fixed by the baseline month's range; counts per (month, column, bin) come from
     one aggregate, and the bin grid per (month, column) is a literal 12-entry
     explode, so no data is paired with data.
     """
-    columns = columns or DRIFT_COLUMNS
-    spark = admissions.sparkSession
-    long = _long_measures(admissions, columns)
-    first = _months(admissions).agg(F.min("month")).scalar()
-    base = long.where(F.col("month") == first)
-    stats = base.groupBy("column_name").agg(F.min("x").alias("_a"), F.max("x").alias("_b"))
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    stats = F.broadcast(names.join(stats, "column_name", "left")
+    stats = F.broadcast(ranges.where(F.col("month") == F.lit(first)).select(F.inline("measures"))
                         .withColumn("_w", (F.col("_b") - F.col("_a")) / F.lit(float(DRIFT_BINS))))
-    binned = long.join(stats, "column_name").withColumn(
+    binned = _long_measures(admissions, columns).join(stats, "column_name").withColumn(
         "bin", _bin(F.col("x"), F.col("_a"), F.col("_b"), F.col("_w")))
     counts = binned.groupBy("month", "column_name", "bin").agg(F.count(F.lit(1)).alias("_n"))
-    totals = counts.groupBy("month", "column_name").agg(F.sum("_n").alias("_total"))
-    months = _months(admissions).distinct()
-    grid = (months.select("month", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
-            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(DRIFT_BINS + 1)))))
+    bins = F.sequence(F.lit(0), F.lit(DRIFT_BINS + 1))
+    grid = ranges.select("month", F.explode("measures.column_name").alias("column_name")).withColumn("bin", F.explode(bins))
+    own = Window.partitionBy("month", "column_name")  # twelve rows
     shares = (grid.join(counts, ["month", "column_name", "bin"], "left")
-              .join(totals, ["month", "column_name"], "left")
+              .withColumn("_total", F.sum("_n").over(own))
               .withColumn("_share", F.greatest(
                   F.coalesce(F.try_divide(F.col("_n").cast("double"), F.col("_total").cast("double")), F.lit(0.0)),
                   F.lit(SHARE_FLOOR))))
-    base_shares = shares.where(F.col("month") == first).select(
-        "column_name", "bin", F.col("_share").alias("_p"), F.col("_total").alias("_base_total"))
-    cur = shares.join(F.broadcast(base_shares), ["column_name", "bin"])
+    in_first = F.col("month") == F.lit(first)
+    base = Window.partitionBy("column_name", "bin")  # one row per month
+    cur = shares.withColumns({"_p": F.max(F.when(in_first, F.col("_share"))).over(base),
+                              "_base_total": F.max(F.when(in_first, F.col("_total"))).over(base)})
     term = (F.col("_share") - F.col("_p")) * F.log(F.col("_share") / F.col("_p"))
     return cur.groupBy("month", "column_name").agg(
         F.sum(term).alias("psi"),
@@ -88,18 +97,25 @@ def psi_by_month(admissions: DataFrame, columns: list[str] | None = None) -> Dat
 
 
 def data_drift(admissions: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """PSI of the latest admission month against the earliest, per measure."""
-    p = psi_by_month(admissions, columns)
-    last = _months(admissions).agg(F.max("month")).scalar()
-    return p.where(F.col("month") == last).select("column_name", "psi", "baseline_values", "current_values")
+    """PSI of the latest admission month against the earliest, per measure.
+
+    The whole table is read once, for its months, and after that these two months only.
+    """
+    columns = columns or DRIFT_COLUMNS
+    ranges = _month_ranges(admissions, columns)
+    first, last = ranges.agg(F.min("month"), F.max("month")).first()
+    ends = ranges.where(F.col("month").isin(first, last))
+    return (_psi(admissions.where(_in_month(first) | _in_month(last)), ends, first, columns)
+            .where(F.col("month") == F.lit(last)).select("column_name", "psi", "baseline_values", "current_values"))
 
 
 def drift_by_month(admissions: DataFrame, columns: list[str] | None = None, limit: float = DRIFT_LIMIT) -> DataFrame:
     """PSI of each later month against the first, flagged when at least ``limit``."""
-    p = psi_by_month(admissions, columns)
-    first = _months(admissions).agg(F.min("month")).scalar()
-    return p.where(F.col("month") > first).select("month", "column_name", "psi",
-                                                  (F.col("psi") >= F.lit(limit)).alias("drifted"))
+    columns = columns or DRIFT_COLUMNS
+    ranges = _month_ranges(admissions, columns)
+    first = ranges.agg(F.min("month")).first()[0]
+    return _psi(admissions, ranges, first, columns).where(F.col("month") > F.lit(first)).select(
+        "month", "column_name", "psi", (F.col("psi") >= F.lit(limit)).alias("drifted"))
 
 
 def quality_verdicts(drift: DataFrame, compliance: DataFrame, complete: DataFrame) -> DataFrame:

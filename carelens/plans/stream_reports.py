@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens import schemas
+from carelens.operators import fraud
 from carelens.plans.feed_reports import FEED_QUARANTINE_SQL
 from carelens.plans.model_reports import train_and_record
 from carelens.plans.quality_reports import kind_check_sql
@@ -56,7 +57,8 @@ def transaction_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFram
     tx = table_stream(spark, tables_dir, "transactions")
     accounts = read_table(spark, tables_dir, "accounts")
     schema = scoring.scored_stream(tx, accounts).schema
-    drain(scoring.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint"))
+    busy = fraud.busy_accounts(read_table(spark, tables_dir, "transactions"))
+    drain(scoring.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint", busy=busy))
     return _read_output(spark, f"{out}/scored", schema)
 
 
@@ -83,7 +85,8 @@ def live_velocity_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "velocity-scoring")
     tx, accounts = table_stream(spark, tables_dir, "transactions"), read_table(spark, tables_dir, "accounts")
     schema = velocity.scored_stream(tx, accounts).schema
-    drain(velocity.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint"))
+    busy = fraud.busy_accounts(read_table(spark, tables_dir, "transactions"))
+    drain(velocity.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint", busy=busy))
     return _read_output(spark, f"{out}/scored", schema)
 
 
@@ -91,7 +94,8 @@ def live_detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection quality per day of arrival, undecided payments counting as not flagged."""
     out = work_dir(spark, "live-quality")
     tx, calls = table_stream(spark, tables_dir, "transactions"), table_stream(spark, tables_dir, "scoring_calls")
-    drain(*decisions.start_quality(tx, calls, read_table(spark, tables_dir, "accounts"), out, f"{out}/_checkpoints"))
+    busy = fraud.busy_accounts(read_table(spark, tables_dir, "transactions"))
+    drain(*decisions.start_quality(tx, calls, read_table(spark, tables_dir, "accounts"), out, f"{out}/_checkpoints", busy=busy))
     return decisions.daily_quality(_read_output(spark, f"{out}/payments", decisions.PAYMENTS),
                                    _read_output(spark, f"{out}/calls", decisions.CALLS))
 

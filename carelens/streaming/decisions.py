@@ -41,12 +41,13 @@ def judged_calls(calls: DataFrame, transactions: DataFrame, disorder: str = DISO
 
 
 def start_quality(transactions: DataFrame, calls: DataFrame, accounts: DataFrame, output_path: str, checkpoints: str,
-                  available_now: bool = True) -> list[StreamingQuery]:
+                  available_now: bool = True, busy: list[int] | None = None) -> list[StreamingQuery]:
     """Append payments to ``<output_path>/payments`` and calls to ``<output_path>/calls``.
 
     Stray calls are in the latter's folder ``stray=true``. Both queries restart where they stopped.
+    ``busy`` accounts are spread as in ``streaming.scoring.scored_stream``.
     """
-    payments = scored_stream(transactions, accounts, keep=["ingest_time", "is_fraud_actual"])
+    payments = scored_stream(transactions, accounts, keep=["ingest_time", "is_fraud_actual"], busy=busy)
     return [append_to_parquet(payments.select("transaction_id", "ingest_time", "is_fraud", "is_fraud_actual"),
                               f"{output_path}/payments", f"{checkpoints}/payments", available_now=available_now),
             append_to_parquet(judged_calls(calls, transactions), f"{output_path}/calls", f"{checkpoints}/calls",

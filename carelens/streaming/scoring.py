@@ -10,12 +10,9 @@ from carelens.functions import scoring as fs
 from carelens.operators import fraud
 from carelens.streaming.runner import append_to_parquet
 
-#: Parts that the transactions of one account are joined in.
-ACCOUNT_COPIES = 16
-
 
 def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: str | None = None,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, busy: list[int] | None = None) -> DataFrame:
     """One scored row per distinct transaction_id, late events included.
 
     A stream-static left join attaches the account's profile (the static side is
@@ -26,7 +23,9 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: st
     gives every transaction, backfills and replays included. With ``copy_horizon`` (for
     example ``"7 days"``) an id is kept that long in arrival time (``ingest_time``), which
     bounds the state; a transaction that arrives further behind the newest one is then
-    dropped as late. ``keep`` names further columns of the transactions to pass on.
+    dropped as late. ``keep`` names further columns of the transactions to pass on, and ``busy``
+    accounts with very many transactions (``operators.fraud.busy_accounts`` of past ones),
+    which are then spread over several tasks.
     """
     if copy_horizon is None:
         distinct = transactions.dropDuplicates(["transaction_id"])
@@ -36,7 +35,7 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: st
     with_velocity = distinct.withColumn(
         "transactions_last_hour",
         F.when(F.col("account_id").isNull(), F.lit(3)).otherwise(fs.velocity_proxy("account_id")))
-    inputs = fraud.account_scoring_input(with_velocity, accounts, ACCOUNT_COPIES, keep)
+    inputs = fraud.account_scoring_input(with_velocity, accounts, busy, keep)
     return fraud.score(inputs).select(
         "transaction_id", "account_id", "event_time", "amount", "avg_transaction",
         F.col("transactions_last_hour").cast("int").alias("transactions_last_hour"),
@@ -44,6 +43,6 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, copy_horizon: st
 
 
 def start_scoring(transactions: DataFrame, accounts: DataFrame, output_path: str, checkpoint: str,
-                  available_now: bool = True, copy_horizon: str | None = None) -> StreamingQuery:
-    return append_to_parquet(scored_stream(transactions, accounts, copy_horizon), output_path, checkpoint,
+                  available_now: bool = True, copy_horizon: str | None = None, busy: list[int] | None = None) -> StreamingQuery:
+    return append_to_parquet(scored_stream(transactions, accounts, copy_horizon, busy=busy), output_path, checkpoint,
                              available_now=available_now)

@@ -23,7 +23,6 @@ from carelens.operators import fraud
 from carelens.operators.activity import HOUR_US
 from carelens.operators.series import bucket_of
 from carelens.streaming.runner import append_to_parquet
-from carelens.streaming.scoring import ACCOUNT_COPIES
 
 SHARDS = 64
 
@@ -90,13 +89,18 @@ def counted_stream(transactions: DataFrame, shards: int = SHARDS, copy_horizon:
                         F.timestamp_micros("ingest_us").alias("ingest_time"), "late", "transactions_last_hour")
 
 
-def scored_stream(transactions: DataFrame, accounts: DataFrame, shards: int = SHARDS, copy_horizon: str | None = None) -> DataFrame:
-    """One scored row per distinct transaction, bursts of its account included."""
+def scored_stream(transactions: DataFrame, accounts: DataFrame, shards: int = SHARDS, copy_horizon: str | None = None,
+                  busy: list[int] | None = None) -> DataFrame:
+    """One scored row per distinct transaction, bursts of its account included.
+
+    ``busy`` accounts are spread as in ``streaming.scoring.scored_stream``.
+    """
     counted = counted_stream(transactions, shards, copy_horizon)
-    return fraud.score(fraud.account_scoring_input(counted, accounts, ACCOUNT_COPIES, ["ingest_time", "late"])).select(
+    return fraud.score(fraud.account_scoring_input(counted, accounts, busy, ["ingest_time", "late"])).select(
         "transaction_id", "account_id", "event_time", "ingest_time", "late", "transactions_last_hour", "risk_score", "is_fraud")
 
 
 def start_scoring(transactions: DataFrame, accounts: DataFrame, output_path: str, checkpoint: str, available_now: bool = True,
-                  copy_horizon: str | None = None) -> StreamingQuery:
-    return append_to_parquet(scored_stream(transactions, accounts, copy_horizon=copy_horizon), output_path, checkpoint, available_now=available_now)
+                  copy_horizon: str | None = None, busy: list[int] | None = None) -> StreamingQuery:
+    return append_to_parquet(scored_stream(transactions, accounts, copy_horizon=copy_horizon, busy=busy), output_path, checkpoint,
+                             available_now=available_now)

@@ -52,6 +52,17 @@ def test_psi_zero_for_identical_months_and_positive_otherwise(spark):
     assert d.psi == pytest.approx(got[(mar, "age")].psi)
 
 
+def test_drift_reads_only_the_compared_months(spark, scratch_dir):
+    days = [dt.date(2026, month, day) for month in (1, 2, 3) for day in (1, 28)]
+    _adm(spark, [(i, day, 30 + i) for i, day in enumerate(days)] + [(9, None, 50)]).write.parquet(f"{scratch_dir}/lines")
+    drift = quality.data_drift(spark.read.parquet(f"{scratch_dir}/lines"), ["age"])
+    plan = drift._jdf.queryExecution().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(admission_date,2026-01-01),LessThan(admission_date,2026-02-01))" in plan
+    assert [(r.baseline_values, r.current_values) for r in drift.collect()] == [(2, 2)]
+    empty = spark.createDataFrame([], "admission_date date, age int")
+    assert quality.data_drift(empty, ["age"]).count() == quality.drift_by_month(empty, ["age"]).count() == 0
+
+
 def test_a_month_without_measures_keeps_its_rows(spark):
     lines = [(dt.date(2026, 1, 5), 40.0), (dt.date(2026, 1, 6), 60.0), (dt.date(2026, 2, 1), None), (dt.date(2026, 3, 1), 50.0)]
     df = spark.createDataFrame(lines, "admission_date date, age double")

@@ -112,14 +112,16 @@ def test_spread_accounts_split_a_busy_one(spark):
         F.lit(False).alias("is_fraud_actual"), F.lit("food").alias("merchant_category"))
     accounts = spark.createDataFrame([(1, 10.0, "HIGH", "us"), (8, 20.0, "LOW", "eu")],
                                      "account_id long, avg_transaction_amount double, risk_level string, home_region string")
-    plain, spread = fraud.account_scoring_input(tx, accounts), fraud.account_scoring_input(tx, accounts, copies=16)
+    assert fraud.busy_accounts(tx) == [1, 7, 8, 9] and fraud.busy_accounts(tx, 0.3) == [1]
+    assert fraud.busy_accounts(tx.limit(0)) == []
+    plain, spread = fraud.account_scoring_input(tx, accounts), fraud.account_scoring_input(tx, accounts, busy=[1])
     assert spread.count() == 4000 and spread.exceptAll(plain).isEmpty()
     before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
     try:  # as in a stream whose accounts are too many to send to every task
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        for df, least, most in ((plain, 1, 1), (spread, 3, 16)):
-            tasks = df.where("account_id = 1").select(F.spark_partition_id()).distinct().count()
+        for df, account, least, most in ((plain, 1, 1, 1), (spread, 1, 3, 16), (spread, 8, 1, 1)):
+            tasks = df.where(F.col("account_id") == account).select(F.spark_partition_id()).distinct().count()
             assert least <= tasks <= most
     finally:
         for key, value in before.items():
