@@ -9,7 +9,8 @@ their similarity, and full sets confirm every link. Work stays linear in large g
   must share one, so passages that many documents quote bring nobody together;
 * in each list, all are compared with the member that has most in common with the others.
   What that leaves apart is compared further only where shingles that occur nowhere else
-  don't rule a link out, and only links leave that step.
+  don't rule a link out. Large lists are dealt into blocks for that, each pair of which can
+  be another task's, and only links leave that step.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SKETCH_VALUES = 32
 # Of two sketches of documents at the threshold, so many standard deviations fewer values
 # than expected may agree; it happens once in several million such pairs.
 _DEVIATIONS = 5.5
+# Members of one hub that are compared with each other in blocks of about this size.
+_BLOCK_ROWS = 100
 
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
@@ -111,8 +114,8 @@ def _maybe_similar(a: Column, b: Column, least: float) -> Column:
 
 
 def _similar(a: Column, b: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return 100 * shared >= percent * (n_a + n_b - shared)
+    # 100 * shared >= percent * (n_a + n_b - shared), with the costly part stated once
+    return (100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (n_a + n_b)
 
 
 def _links(documents: DataFrame, nodes: DataFrame, id_column: str, text_column: str, size: int, percent: int) -> DataFrame:
@@ -145,8 +148,12 @@ def _links(documents: DataFrame, nodes: DataFrame, id_column: str, text_column:
     rows = (placed.join(open_sets, "id").join(alone, "id", "left").withColumn("largest", largest))
     smallest = rows.groupBy("hub").agg(F.min("n").alias("smallest"))
     rows = stored(rows.join(smallest, "hub").where("largest >= smallest").select("hub", "id", "part", "n", "largest", "shingles"), "open")
-    a, b = rows.alias("a"), rows.alias("b")
-    second = a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.part") != F.col("b.part"))
+    blocks = rows.groupBy("hub").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
+    dealt = (rows.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    a, b = dealt.alias("a"), dealt.alias("b")
+    meet = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.block") == F.col("b.other")) & (F.col("a.other") == F.col("b.block"))
+    second = a.join(b, meet & (F.col("a.id") < F.col("b.id")) & (F.col("a.part") != F.col("b.part"))
                     & (F.col("a.n") <= F.col("b.largest")) & (F.col("b.n") <= F.col("a.largest"))
                     & _similar(F.col("a.shingles"), F.col("b.shingles"), F.col("a.n"), F.col("b.n"), percent))
     return first.union(second.select("a.id", "b.id"))
