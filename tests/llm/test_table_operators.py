@@ -107,7 +107,7 @@ def plain_groups(rows, size, percent):
     return {i: (len(sets[i]), group[i]) for i in ids}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     # Made-up copies: each group changes a different share of the words of one text.
     draw = random.Random(3)
     rows, word = [], lambda: "".join(draw.choices("abcdefgh", k=5))
@@ -120,7 +120,8 @@ def test_near_duplicates_equal_all_pairs(spark):
     rows += [(len(rows) + k, f"{shared} {' '.join(word() for _ in range(60))}") for k in range(40)]
     rows += [(900, None), (901, ""), (902, "two words"), (903, "TWO  words"), (904, "one")]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    for size, percent in ((3, 85), (5, 80)):
+    for size, percent, block_rows in ((3, 85, 4), (5, 80, 100)):
+        monkeypatch.setattr(near_duplicates, "_BLOCK_ROWS", block_rows)
         got = near_duplicates.near_duplicate_groups(df, size=size, percent=percent).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain_groups(rows, size, percent)
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
