@@ -20,7 +20,8 @@ def stay_payments(admissions: DataFrame, transactions: DataFrame) -> DataFrame:
 
     Payments are first added up per patient and day, and stays with equal dates are looked up
     once, so a patient with very many stays and payments costs at most one row per pair of
-    dates. Stays are followed only over the days that the transactions cover.
+    dates. Stays are followed only over the days that the transactions cover. The joins are merge
+    joins, as Spark takes a stay's days for no more data than the stay and would broadcast them.
     """
     paid = (distinct_transactions(transactions.where("patient_id is not null")
                                   .select("transaction_id", "patient_id", "event_time", "amount"))
@@ -36,10 +37,10 @@ def stay_payments(admissions: DataFrame, transactions: DataFrame) -> DataFrame:
                .withColumn("_to", F.least("discharge_date", covered["last"]))
                .where("admission_date is not null and discharge_date is not null and _from <= _to")
                .withColumn("_day", F.explode(F.sequence("_from", "_to"))))
-    totals = (periods.join(paid, ["patient_id", "_day"]).groupBy(*period)
+    totals = (periods.join(paid.hint("merge"), ["patient_id", "_day"]).groupBy(*period)
               .agg(F.sum("_payments").alias("_payments"), F.sum("_amount").alias("_amount")))
     dated = F.col("admission_date").isNotNull() & F.col("discharge_date").isNotNull()
-    return stays.join(totals, period, "left").select(
+    return stays.join(totals.hint("merge"), period, "left").select(
         "admission_id", *period, F.when(dated, F.coalesce("_payments", F.lit(0))).alias("payments"),
         F.when(dated, F.coalesce("_amount", F.lit(0.0))).alias("paid_amount"), "bed_cost")
 

@@ -48,6 +48,10 @@ def test_feed_messages_are_parsed_once(spark, sf001):
     assert plan.count("parseJson(") == 2
 
 
+def test_payments_of_stays_are_not_broadcast(spark, sf001):
+    assert "Broadcast" not in _plan(transaction_reports.stay_payment_totals(spark, sf001))
+
+
 def test_last_hour_takes_two_shuffles(spark, sf001):
     plan = _plan(transaction_reports.transactions_last_hour(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
