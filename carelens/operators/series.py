@@ -36,7 +36,9 @@ def position(df: DataFrame, keys: list[str], order: list[str], bucket: str, out:
 def previous(df: DataFrame, keys: list[str], order: list[str], bucket: str,
              carry: list[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each column of ``carry``: its value on the previous row
-    of the same key in ``order`` (NULL on the key's first row)."""
+    of the same key in ``order`` (NULL on the key's first row).
+
+    With sparse rows the summary is nearly as long as ``df``, so it is never broadcast."""
     payload = F.struct(*[F.col(c).alias(c) for c in carry])
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
     local = df.withColumn("_prev_local", F.lag(payload).over(in_bucket))
@@ -45,7 +47,7 @@ def previous(df: DataFrame, keys: list[str], order: list[str], bucket: str,
         .alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy(bucket)
     carried = last.select(*keys, bucket, F.lag(F.col("_last._p")).over(earlier).alias("_prev_bucket"))
-    joined = local.join(carried, on=[*keys, bucket], how="inner")
+    joined = local.join(carried.hint("merge"), on=[*keys, bucket], how="inner")
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
     return joined.withColumns({prefix + c: prev[c] for c in carry}).drop("_prev_local", "_prev_bucket")
 

@@ -129,7 +129,8 @@ def transactions(accounts: DataFrame, per_account: int, start, span_seconds: int
     is the usual amount times 0.1, 5, 10 or 100, a normal one is drawn around the
     usual amount (spread 30 %, at least 1). Times spread uniformly over
     ``span_seconds`` after ``start``; the one-hour count and the gap since the
-    previous transaction are then computed from those times, per account.
+    previous transaction are then computed from those times, per account. Both are merged by
+    id: Spark takes generated rows for no more data than the accounts and would broadcast them.
     """
     ranked = position(accounts.withColumn("_b", F.floor(F.col("account_id") / F.lit(bucket)).cast("long")),
                       [], ["account_id"], "_b", "_acc_pos")
@@ -159,5 +160,5 @@ def transactions(accounts: DataFrame, per_account: int, start, span_seconds: int
         ip.alias("ip_address"),
         is_fraud.alias("is_fraud_actual"))
     gaps = activity.time_since_last(out).select("transaction_id", "seconds_since_last")
-    return (activity.with_last_hour(out).join(gaps, "transaction_id", "left")
+    return (activity.with_last_hour(out).join(gaps.hint("merge"), "transaction_id", "left")
             .withColumnRenamed("seconds_since_last", "time_since_last_transaction"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from carelens.plans import (admissions_reports, cost_reports, feed_reports, fraud_reports, quality_reports,
+from carelens.plans import (admissions_reports, cost_reports, feed_reports, fraud_reports, publish_reports, quality_reports,
                             service_reports, transaction_reports)
 
 
@@ -52,6 +52,13 @@ def test_payments_of_stays_are_not_broadcast(spark, sf001):
     assert "Broadcast" not in _plan(transaction_reports.stay_payment_totals(spark, sf001))
 
 
+def test_generated_transactions_are_not_broadcast(spark, sf001):
+    plan = _plan(publish_reports.synthetic_transactions(spark, sf001))
+    # Only the positions of the accounts, which are a few rows, may be.
+    joins = re.findall(r"(\w+Join) \[([a-z_]+)#", plan)
+    assert {kind for kind, key in joins if key != "_b"} == {"SortMergeJoin"}
+
+
 def test_last_hour_takes_two_shuffles(spark, sf001):
     plan = _plan(transaction_reports.transactions_last_hour(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
