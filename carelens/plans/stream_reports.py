@@ -85,8 +85,9 @@ def live_velocity_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "velocity-scoring")
     tx, accounts = table_stream(spark, tables_dir, "transactions"), read_table(spark, tables_dir, "accounts")
     schema = velocity.scored_stream(tx, accounts).schema
-    busy = fraud.busy_accounts(read_table(spark, tables_dir, "transactions"))
-    drain(velocity.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint", busy=busy))
+    backlog = read_table(spark, tables_dir, "transactions")
+    drain(velocity.start_scoring(tx, accounts, f"{out}/scored", f"{out}/_checkpoint", busy=fraud.busy_accounts(backlog),
+                                 shards=velocity.shards_for(backlog.count())))
     return _read_output(spark, f"{out}/scored", schema)
 
 

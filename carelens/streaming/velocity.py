@@ -1,7 +1,7 @@
 """Scoring payments as they arrive, with the account's real one-hour count.
 
 The count of a payment needs its account's payments of the last hour, so these are kept as
-streaming state. Payments are dealt by account and hour to a fixed number of shards, and
+streaming state. Payments are dealt by account and hour to a number of shards, and
 each also enters the following hour, where it can still count. A very busy account
 so moves from shard to shard, and a backlog of it is spread over all of them.
 """
@@ -25,11 +25,18 @@ from carelens.operators.series import bucket_of
 from carelens.streaming.runner import append_to_parquet
 
 SHARDS = 64
+#: A shard's payments of one batch are in memory together, so a shard gets about so many of a backlog at most.
+SHARD_PAYMENTS = 50_000
 
 _STATE = "newest long, keys array<long>, times array<long>"
 _CARRIED = ["transaction_id", "account_id", "amount", "ip_region"]
 
 
+def shards_for(backlog: int) -> int:
+    """How many shards a stream needs that begins with so many payments. A checkpoint must keep its number."""
+    return max(SHARDS, -(-backlog // SHARD_PAYMENTS))
+
+
 def _count(shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """The payments of a shard with their counts, in order of arrival.
 
@@ -101,6 +108,6 @@ def scored_stream(transactions: DataFrame, accounts: DataFrame, shards: int = SH
 
 
 def start_scoring(transactions: DataFrame, accounts: DataFrame, output_path: str, checkpoint: str, available_now: bool = True,
-                  copy_horizon: str | None = None, busy: list[int] | None = None) -> StreamingQuery:
-    return append_to_parquet(scored_stream(transactions, accounts, copy_horizon=copy_horizon, busy=busy), output_path, checkpoint,
+                  copy_horizon: str | None = None, busy: list[int] | None = None, shards: int = SHARDS) -> StreamingQuery:
+    return append_to_parquet(scored_stream(transactions, accounts, shards, copy_horizon, busy), output_path, checkpoint,
                              available_now=available_now)

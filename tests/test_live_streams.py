@@ -85,6 +85,13 @@ def test_velocity_in_batches_equals_one_run(spark, sf01, scratch_dir):
     assert_same_rows(rows(spark.read.parquet(f"{out}/scored")), rows(stream_reports.live_velocity_scoring(spark, scratch_dir)))
 
 
+def test_velocity_deals_a_long_backlog_to_more_shards(spark, sf001, monkeypatch):
+    assert 10**8 / velocity.shards_for(10**8) <= velocity.SHARD_PAYMENTS and velocity.shards_for(0) == velocity.SHARDS
+    expected = rows(stream_reports.live_velocity_scoring(spark, sf001))
+    monkeypatch.setattr(velocity, "SHARD_PAYMENTS", 10)
+    assert_same_rows(rows(stream_reports.live_velocity_scoring(spark, sf001)), expected)
+
+
 def test_velocity_counts_what_has_arrived(spark, scratch_dir):
     # Made-up payments of one account: event and arrival in minutes after ten o'clock.
     times = [(0, 1), (30, 50), (40, 41), (45, 200)]
