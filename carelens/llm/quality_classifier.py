@@ -92,16 +92,19 @@ def fit(rows: list[tuple[int, np.ndarray]], grades: int) -> Model:
 
 
 def train(rated: DataFrame, grades: int, id_column: str = "doc_id", text_column: str = "text",
-          grade_column: str = "grade", sample: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> Model:
+          grade_column: str = "grade", sample: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS,
+          length_column: str | None = None) -> Model:
     """A model of ``grade`` (0 to ``grades - 1``), fitted on a bounded sample of rated texts.
 
     The sample holds at most about ``sample`` texts and ``sample_chars`` characters. It is
     chosen by a hash of the id, so it is the same in every run. Rows without text or grade are
-    left out; without any rows every text gets the same grade.
+    left out; without any rows every text gets the same grade. Where ``rated`` comes from a join, a
+    ``length_column`` with the characters of each text spares it the texts outside the sample.
     """
     rows = rated.select(F.xxhash64(id_column).alias("draw"), F.col(grade_column).cast("int").alias("grade"),
-                        F.col(text_column).alias("text")).where(F.col("grade").isNotNull() & F.col("text").isNotNull())
-    rated_texts = rows.agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars")).first()
+                        F.col(text_column).alias("text"), (F.col(length_column) if length_column else F.length(text_column)).alias("chars")
+                        ).where(F.col("grade").isNotNull() & F.col("text").isNotNull())
+    rated_texts = rows.agg(F.count("*").alias("texts"), F.sum("chars").alias("chars")).first()
     share = min(1.0, sample / max(1, rated_texts["texts"]), sample_chars / max(1, rated_texts["chars"] or 0))
     some = rows.where(F.pmod("draw", F.lit(1_000_003)) < int(share * 1_000_003))
     got = some.select("grade", "text").mapInArrow(_vectors, "grade int, buckets binary").collect()

@@ -75,9 +75,9 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document, and whether it is more likely good than not."""
     documents = read_table(spark, tables_dir, "documents")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = documents.select("doc_id", "text").join(
+    rated = documents.select("doc_id", "text", F.length("text").alias("chars")).join(
         read_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
-    model = quality_classifier.train(rated, GRADES)
+    model = quality_classifier.train(rated, GRADES, length_column="chars")
     return (quality_classifier.grade_documents(documents, model)
             .select("doc_id", "expected_grade", F.col("at_least")[0].alias("p_not_toxic"),
                     F.col("at_least")[1].alias("p_good"), (F.col("at_least")[1] >= 0.5).alias("kept")))

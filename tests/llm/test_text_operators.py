@@ -153,3 +153,12 @@ def test_operators_take_empty_tables(odd_documents, vocabulary):
 def test_contamination_digest(spark, sf001):
     rows = queries.document_contamination(spark, sf001).collect()
     assert all((r.items_sha256 == hashlib.sha256(b"").hexdigest()) == (not r.contaminated) for r in rows)
+
+
+def test_grades_take_lengths_from_a_column(spark):
+    rated = spark.createDataFrame([(k, "good words" if k % 2 else "bad signs", k % 2) for k in range(40)], "doc_id long, text string, grade int")
+    plain = quality_classifier.train(rated, 2)
+    told = quality_classifier.train(rated.withColumn("chars", F.length("text")), 2, length_column="chars")
+    assert plain.weights.any() and (plain.weights == told.weights).all()
+    # Texts said to be very long leave no room for any in the sample.
+    assert not quality_classifier.train(rated.withColumn("chars", F.lit(10**15)), 2, length_column="chars").weights.any()
