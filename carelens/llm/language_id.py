@@ -26,6 +26,8 @@ BITS = 15
 SAMPLE_TEXTS = 3000
 SAMPLE_CHARS = 100_000_000
 EPOCHS = 4
+#: Bytes of text looked at together; each takes up to a few hundred bytes of memory for its n-grams.
+SLICE_BYTES = 1 << 18
 
 _SCALE = 8.0  # lengthens the vectors of relative frequencies to suit the learning rate
 _ALPHA, _BETA, _L1, _L2 = 0.5, 1.0, 0.02, 0.01
@@ -83,7 +85,7 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _text_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     for batch in batches:
-        for texts in text_slices(batch.column(column)):
+        for texts in text_slices(batch.column(column), SLICE_BYTES):
             yield batch.slice(texts.first_row, len(texts)), texts
 
 

@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -162,3 +163,9 @@ def test_grades_take_lengths_from_a_column(spark):
     assert plain.weights.any() and (plain.weights == told.weights).all()
     # Texts said to be very long leave no room for any in the sample.
     assert not quality_classifier.train(rated.withColumn("chars", F.lit(10**15)), 2, length_column="chars").weights.any()
+
+
+def test_language_slices_are_bounded_in_bytes():
+    column = pa.array(["some words " * 1000] * 100)
+    slices = [texts for _, texts in language_id._text_batches([pa.RecordBatch.from_arrays([column], ["text"])], 0)]
+    assert sum(map(len, slices)) == 100 and max(len(texts.data) for texts in slices) <= 1 << 18
