@@ -95,8 +95,10 @@ def live_detection_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection quality per day of arrival, undecided payments counting as not flagged."""
     out = work_dir(spark, "live-quality")
     tx, calls = table_stream(spark, tables_dir, "transactions"), table_stream(spark, tables_dir, "scoring_calls")
-    busy = fraud.busy_accounts(read_table(spark, tables_dir, "transactions"))
-    drain(*decisions.start_quality(tx, calls, read_table(spark, tables_dir, "accounts"), out, f"{out}/_checkpoints", busy=busy))
+    backlog = read_table(spark, tables_dir, "transactions")
+    shards = velocity.shards_for(backlog.count() + read_table(spark, tables_dir, "scoring_calls").count())
+    drain(*decisions.start_quality(tx, calls, read_table(spark, tables_dir, "accounts"), out, f"{out}/_checkpoints",
+                                   busy=fraud.busy_accounts(backlog), shards=shards))
     return decisions.daily_quality(_read_output(spark, f"{out}/payments", decisions.PAYMENTS),
                                    _read_output(spark, f"{out}/calls", decisions.CALLS))
 

@@ -126,3 +126,22 @@ def test_calls_belong_to_payments_whichever_comes_first(spark, scratch_dir):
               .start(f"{scratch_dir}/calls"))
     found = spark.read.parquet(f"{scratch_dir}/calls").collect()
     assert sorted((r.call_id, r.stray) for r in found) == [(1, False), (2, False), (3, True), (4, True), (5, False), (6, False), (7, False)]
+
+
+def test_a_backlog_of_calls_leaves_little_behind(spark, scratch_dir):
+    # Made-up payments of 40 hours, one a minute; every second one has its call half a minute later.
+    minutes = spark.range(2400).select(F.concat(F.lit("T"), "id").alias("transaction_id"), "id",
+                                       (F.lit(START) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("ingest_time"))
+    minutes.drop("id").write.parquet(f"{scratch_dir}/transactions.parquet")
+    called = F.when(F.col("id") % 2 == 0, F.col("transaction_id")).otherwise("unknown")
+    minutes.select(F.col("id").alias("call_id"), called.alias("transaction_id"), F.lit(True).alias("ok"),
+                   (F.col("ingest_time") + F.expr("INTERVAL 30 SECONDS")).alias("called_at")).write.parquet(f"{scratch_dir}/scoring_calls.parquet")
+    judged = decisions.judged_calls(table_stream(spark, scratch_dir, "scoring_calls"), table_stream(spark, scratch_dir, "transactions"), shards=4)
+    query = (judged.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True)
+             .start(f"{scratch_dir}/calls"))
+    drain(query)
+    # The whole backlog is one batch, after which each shard has one entry and no row one of its own.
+    assert sum(operator["numRowsTotal"] for operator in query.recentProgress[0]["stateOperators"]) <= 4
+    found = spark.read.parquet(f"{scratch_dir}/calls")
+    assert found.where("not stray").count() == 1200 and found.where("stray").count() >= 1200 - 31
+    assert found.count() == found.select("call_id").distinct().count()
