@@ -42,6 +42,10 @@ _CODED = f"[0-9{_MARKS[0]}]"
 _OPENING, _CLOSING = "\"'([{<", "\"')]}>.,;:!?…"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _BLOCK = 1024
+# Numbers of 64 bits in a sieve. With up to 50,000 hashes in it, it lets few others pass.
+_SIEVE = 8192
+# Whether a word is asked for, by its text, its context and the sieve.
+_Asked = Callable[[Column, Column, Column], Column]
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -157,48 +161,70 @@ def _unmarked(text: Column) -> Column:
     return F.when(text.contains(_MARKS[0]) | text.contains(_MARKS[1]), F.translate(text, _MARKS, "  ")).otherwise(text)
 
 
-def _in_context(texts: DataFrame, words: Column) -> DataFrame:
-    """A row for each of the ``words`` (``text`` and ``start``) with letters, digits or a mark, and
-    the two such words before it (``before`` and ``last``)."""
-    none = F.array(F.lit(None).cast("struct<text:string,start:int>"))
-    named = texts.select("id", "text_key", F.filter(words, lambda w: w["text"].rlike(_NAMED)).alias("w"))
-    # The list is laid beside itself, moved by one and by two places.
-    rows = named.select("id", "text_key", F.explode(F.arrays_zip(
-        F.col("w").alias("w0"), F.concat(none, "w").alias("w1"), F.concat(none, none, "w").alias("w2"))).alias("k"))
-    return rows.where("k.w0 is not null").select("id", "text_key", F.col("k.w0.text").alias("word"), F.col("k.w0.start").alias("start"),
-                                                 F.col("k.w1.text").alias("last"), F.col("k.w2.text").alias("before"))
+def _sieve(hashes: DataFrame) -> Column:
+    """A value of fixed size that tells which hashes may be among those of the first column.
+
+    Texts are searched with it before anything is joined, so that only words that may be wanted become rows.
+    """
+    bit = F.pmod(F.col(hashes.columns[0]), F.lit(64 * _SIEVE))
+    value = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bits = hashes.select(F.floor(bit / 64).cast("long").alias("place"), value.alias("bits"))
+    places = hashes.sparkSession.range(_SIEVE).select(F.col("id").alias("place"), F.lit(0).cast("long").alias("bits"))
+    numbers = places.union(bits).groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    return numbers.agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "bits"))), lambda n: n["bits"])).scalar()
+
+
+def _passes(sieve: Column, value: Column) -> Column:
+    bit = F.pmod(value, F.lit(64 * _SIEVE))
+    return F.getbit(F.get(sieve, F.floor(bit / 64).cast("int")), (bit % 64).cast("int")) == 1
 
 
-def _mentions(texts: DataFrame, coded_only: bool = False) -> DataFrame:
-    """Words of six characters or more in all ``texts`` (``id``, ``text_key``, ``text``).
+def _in_context(texts: DataFrame, words: Column, asked: _Asked, sieve: Column | None) -> DataFrame:
+    """A row for each of the ``words`` (``text`` and ``start``) that is ``asked`` for by its text and context.
 
-    ``context`` is a hash of the two words before, in which known values and words with a digit
-    are all alike. It is 0 for the first two words of a text and after two coded words,
-    which say nothing about the next. ``seed`` marks spans of the fixed kinds, each taken as one
-    word, and ``coded`` these and words with a digit.
+    Only words with letters, digits or a mark count. ``context`` is a hash of the two such words before, in which
+    known values and words with a digit are all alike. It is 0 for the first two words of a text and
+    after two coded words, which say nothing about the next.
+    """
+    def term(word: Column) -> Column:
+        return F.when(word.rlike(_CODED), "#").otherwise(F.lower(word))
+
+    def context(before: Column, last: Column) -> Column:
+        return F.when(before.isNull() | ((before == "#") & (last == "#")), 0).otherwise(F.xxhash64(before, last))
+
+    named = texts.select("id", "text_key", F.filter(words, lambda w: w["text"].rlike(_NAMED)).alias("w"))
+    named = named.select("id", "text_key", "w", F.transform("w", lambda w: term(w["text"])).alias("terms"),
+                         (F.lit(None) if sieve is None else sieve).alias("sieve"))
+    # The list is laid beside its terms, moved by one and by two places.
+    none = F.array(F.lit(None).cast("string"))
+    places = F.arrays_zip(F.col("w").alias("word"), F.concat(none, "terms").alias("last"), F.concat(none, none, "terms").alias("before"))
+    wanted = F.filter(places, lambda k: (F.length(k["word"]["text"]) >= MIN_LENGTH)
+                      & asked(k["word"]["text"], context(k["before"], k["last"]), F.col("sieve")))
+    rows = named.select("id", "text_key", F.explode(wanted).alias("k"))
+    return rows.select("id", "text_key", F.col("k.word.text").alias("word"), F.col("k.word.start").alias("start"),
+                       context(F.col("k.before"), F.col("k.last")).alias("context"), F.col("k.word.text").startswith(_MARKS[0]).alias("seed"))
+
+
+def _mentions(texts: DataFrame, asked: _Asked, sieve: Column | None = None) -> DataFrame:
+    """Words of six characters or more in all ``texts`` (``id``, ``text_key``, ``text``) that are ``asked`` for.
+
+    ``seed`` marks spans of the fixed kinds, each taken as one word, and ``coded`` these and words with a digit.
     """
     text = _unmarked(F.col("text"))
     marked = _replaced(text, base_spans(text), lambda s, v: F.concat(F.lit(f" {_MARKS[0]}"), F.hex(F.xxhash64(v)), F.lit(" ")))
     words = texts.select("id", "text_key", F.split(marked, r"\s+").alias("words"))
-    return _described(_in_context(words, F.arrays_zip(F.col("words").alias("text"), F.array().cast("array<int>").alias("start"))), coded_only)
+    return _in_context(words, F.arrays_zip(F.col("words").alias("text"), F.array().cast("array<int>").alias("start")), asked, sieve)
 
 
-def _described(rows: DataFrame, coded_only: bool = False) -> DataFrame:
-    rows = rows.where(F.length("word") >= MIN_LENGTH)
-    if coded_only:
-        rows = rows.where(F.col("word").rlike(_CODED))
-    terms = [F.when(F.col(c).rlike(_CODED), "#").otherwise(F.lower(c)) for c in ("before", "last")]
-    rows = rows.select("id", "text_key", "word", "start", *[t.alias(n) for t, n in zip(terms, ("before", "last"))])
-    context = F.when(F.col("before").isNull() | ((F.col("before") == "#") & (F.col("last") == "#")), 0).otherwise(F.xxhash64("before", "last"))
-    return rows.select("id", "text_key", "word", "start", context.alias("context"), F.col("word").startswith(_MARKS[0]).alias("seed"))
+def _bare(word: Column) -> Column:
+    """The word without the signs around it."""
+    return F.rtrim(F.ltrim(word, F.lit(_OPENING)), F.lit(_CLOSING))
 
 
 def _valued(mentions: DataFrame) -> DataFrame:
     """``mentions`` with a hash of each word as ``value``, without the signs around it."""
-    bare = F.ltrim("word", F.lit(_OPENING))
-    opening = F.length("word") - F.length(bare)
-    value = F.rtrim(bare, F.lit(_CLOSING))
-    return (mentions.select("*", value.alias("bare"), opening.alias("opening")).where(F.length("bare") >= MIN_LENGTH)
+    opening = F.length("word") - F.length(F.ltrim("word", F.lit(_OPENING)))
+    return (mentions.select("*", _bare(F.col("word")).alias("bare"), opening.alias("opening")).where(F.length("bare") >= MIN_LENGTH)
             .withColumn("value", F.xxhash64("bare")).withColumn("coded", F.col("word").rlike(_CODED)))
 
 
@@ -228,7 +254,8 @@ def _plain_words(texts: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataF
     """
     for share in (*PARTS, 1):
         part = texts.where(F.pmod("text_key", F.lit(share)) == 0)
-        plain = _valued(_mentions(part).join(trusted, "context")).where("not coded").select("context", "known", "codes", "value")
+        mentions = _mentions(part, lambda word, context, sieve: ~word.rlike(_CODED) & _passes(sieve, context), _sieve(trusted.select("context")))
+        plain = _valued(mentions.join(trusted, "context")).where("not coded").select("context", "known", "codes", "value")
         plain = stored(plain.distinct(), "words")
         counted = plain.groupBy("context", "known", "codes").agg(F.count("*").alias("words"))
         stays = F.col("known") / (F.col("codes") + F.col("words") + 0.1) >= MIN_TRUST
@@ -247,7 +274,7 @@ def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colu
     """
     texts = documents.select(F.col(id_column).alias("id"), _text_key(F.col(text_column)).alias("text_key"), F.col(text_column).alias("text"))
     none = texts.select("id", "text_key", F.array().cast(_SPANS).alias("learnt")).limit(0)
-    coded = _valued(_mentions(texts.where(F.col("text").rlike("[0-9@]")), coded_only=True))
+    coded = _valued(_mentions(texts.where(F.col("text").rlike("[0-9@]")), lambda word, *_: word.rlike(_CODED)))
     trusted, learnt = _learn(stored(coded.select("context", "value", "seed").distinct(), "contexts"))
     if not trusted.head(1):
         return none
@@ -260,8 +287,9 @@ def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colu
         return none
 
     # Without such words, only texts with digits can hold what is wanted.
-    coded_only = not pairs.head(1)
-    mentions = _mentions(texts.where(F.col("text").rlike("[0-9]")) if coded_only else texts, coded_only)
+    some = texts if pairs.head(1) else texts.where(F.col("text").rlike("[0-9]"))
+    search = (lambda word, _, sieve: _passes(sieve, F.xxhash64(_bare(word))), _sieve(wanted.select("value")))
+    mentions = _mentions(some, *search)
     held = stored(_valued(mentions).join(wanted, "value").select("id", "text_key", "context", "value", "judge").distinct(), "held")
     after = pairs.withColumn("after", F.lit(True))
     common = (held.where("judge").select("context", "value").distinct().join(after, ["context", "value"], "left")
@@ -271,20 +299,20 @@ def learn_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colu
     # Positions are worked out for the texts that hold such values only.
     there = held.select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     some = texts.join(there, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_semi")
-    found = (_valued(_placed(some)).where("not seed").join(everywhere, "value", "left").join(after, ["context", "value"], "left")
+    found = (_valued(_placed(some, *search)).where("not seed").join(everywhere, "value", "left").join(after, ["context", "value"], "left")
              .where("known or after"))
     start = F.col("start") + F.col("opening")
     span = F.struct(start.alias("start"), F.lit(len(KINDS)).alias("kind"), (start + F.length("bare")).alias("end"))
     return stored(found.groupBy("id", "text_key").agg(F.collect_set(span).cast(_SPANS).alias("learnt")), "learnt-spans")
 
 
-def _placed(texts: DataFrame) -> DataFrame:
+def _placed(texts: DataFrame, asked: _Asked, sieve: Column) -> DataFrame:
     """As :func:`_mentions`, with the ``start`` of each word in its text."""
     text, rest = _unmarked(F.col("text")), F.lit(_MARKS[1])
     marked = _replaced(text, base_spans(text), lambda s, v: F.rpad(F.lit(_MARKS[0]), s["end"] - s["start"], rest), lambda n: F.repeat(rest, n))
     words = _matches(F.col("marked"), rf"{_MARKS[0]}{_MARKS[1]}*+|[^\s{_MARKS}]++")
     rows = texts.select("id", "text_key", marked.alias("marked")).select("id", "text_key", words.alias("words"))
-    return _described(_in_context(rows, F.transform("words", lambda m: F.struct(m["value"].alias("text"), m["start"].alias("start")))))
+    return _in_context(rows, F.transform("words", lambda m: F.struct(m["value"].alias("text"), m["start"].alias("start"))), asked, sieve)
 
 
 def find_private_data(documents: DataFrame, keep: list[str] | None = None, id_column: str = "doc_id",

@@ -56,6 +56,16 @@ def test_identifiers_are_learnt_from_their_contexts(spark):
     assert masked[4] == "In row 1 the member contact <email> was noted."
 
 
+def test_only_words_that_may_be_wanted_become_rows(spark):
+    # Made-up text of 5,000 words, one of which comes after the context that is asked for.
+    text = " ".join(f"letter{'abcdefgh'[k % 8]}" for k in range(5000)) + " member contact Gardener"
+    texts = spark.createDataFrame([(1, 1, text)], "id long, text_key long, text string")
+    asked = spark.createDataFrame([("member", "contact")], "a string, b string").select(F.xxhash64("a", "b").alias("context"))
+    places = private_data._mentions(texts, lambda word, context, sieve: private_data._passes(sieve, context), private_data._sieve(asked))
+    assert [(r.word, r.seed) for r in places.join(asked, "context").collect()] == [("Gardener", False)]
+    assert places.count() == 1
+
+
 def masked_texts(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = private_data.find_private_data(df, keep=["doc_id", "text"])
