@@ -20,6 +20,8 @@ from carelens.operators.fraud import detection_quality
 
 FEATURES = ["amount", "amount_ratio", "velocity", "other_region", "at_night", "risk"]
 RISK_LEVELS = ["LOW", "MEDIUM", "HIGH", "CRITICAL"]
+#: Training keeps its rows in memory, nearly 300 bytes each, and goes through them again for every tree.
+TASK_ROWS = 500_000
 
 
 def features(scored: DataFrame) -> DataFrame:
@@ -36,12 +38,21 @@ def features(scored: DataFrame) -> DataFrame:
         F.col("unusual_time").cast("double").alias("at_night"), risk.cast("double").alias("risk"))
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` over so many tasks that none has much more than ``TASK_ROWS``.
+
+    Files are split by their size, and a small compressed file can hold very many rows.
+    """
+    tasks = -(-rows.count() // TASK_ROWS)
+    return rows.repartition(tasks) if tasks > rows.rdd.getNumPartitions() else rows
+
+
 def fit(train: DataFrame, seed: int = 42) -> PipelineModel:
     """Boosted trees over the features; stops unless ``train`` holds fraud and regular payments."""
     if train.select("label").distinct().count() < 2:
         raise ValueError("training needs both fraudulent and regular transactions")
     trees = GBTClassifier(featuresCol="features", labelCol="target", maxIter=20, maxDepth=4, seed=seed)
-    rows = train.withColumn("target", F.col("label").cast("double"))
+    rows = dealt(train.select(*FEATURES, F.col("label").cast("double").alias("target")))
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(rows)
 
 

@@ -58,6 +58,14 @@ def test_fraud_model_needs_both_labels(spark, sf001):
         fraud_model.fit(rows.where("not label"))
 
 
+def test_fraud_model_training_deals_many_rows_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fraud_model, "TASK_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 2)
+    sizes = fraud_model.dealt(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 110
+    assert fraud_model.dealt(rows.limit(50)).count() == 50
+
+
 def test_release_gate_writes_a_status_for_each_requirement(spark, sf001, scratch_dir):
     verdicts = requirement_reports.run_release_gate(spark, sf001, scratch_dir).collect()
     status = spark.read.json(f"{scratch_dir}/status").first()
