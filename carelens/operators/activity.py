Velocity: shuffle only the columns that are read (account_velocity_profile)

Symptom: account_velocity_profile wrote 768 MB of shuffle for a transactions table of about 50 MB and counted each account's last hour three times.
Evidence: with_last_hour packed every column into one struct, which the optimizer can't prune, so all eleven columns went through both shuffles; the profile's figures and percentiles each started from the transactions again.
Fix: the columns stay apart, so unread ones are dropped at the scan, and the figures come from the counts per account and value that the percentiles use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 342 s, shuffle 7.87 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.25 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 369 -> 352 MB; at 6 GB of input CPU 12408 -> 2719 s, shuffle 48.56 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.52 GB, longest task 47 -> 53 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1808 -> 472 s, shuffle 7.77 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.25 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 369 -> 352 MB.

@@ -29,21 +29,22 @@ def with_last_hour(transactions: DataFrame, window_us: int = HOUR_US, bucket_us:
     The count covers [t - window, t). Every transaction is placed in its own time bucket and,
     without its other columns, in the following ones that its window reaches; one range
     window per (account, bucket) then sees all it needs. A narrower ``bucket_us`` splits a
-    very busy account further, for more copies of the times.
+    very busy account further, for more copies of the times. Columns stay apart, so those that
+    nobody reads afterwards are not shuffled either.
     """
     reach = -(-window_us // bucket_us)
+    distinct = distinct_transactions(transactions)
     later = F.when(F.col("account_id").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(reach)))
-    placed = (distinct_transactions(transactions)
-              .select("account_id", epoch_micros("event_time").alias("_t"), F.struct("*").alias("_row"))
-              .withColumn("_later", F.explode(later))
-              .withColumn("_row", F.when(F.col("_later") == 0, F.col("_row")))
-              # Transactions without an account or a time are not counted, only spread.
-              .withColumn("_b", F.coalesce(bucket_of(F.col("_t"), bucket_us) + F.col("_later"), F.lit(0)))
-              .withColumn("_spread", F.when(F.col("account_id").isNull(), F.xxhash64("_row.transaction_id"))))
+    own = F.col("_later") == 0
+    placed = (distinct.withColumn("_t", epoch_micros("event_time")).withColumn("_later", F.explode(later))
+              .select(*[c if c == "account_id" else F.when(own, F.col(c)).alias(c) for c in distinct.columns], "_t", own.alias("_own"),
+                      # Transactions without an account or a time are not counted, only spread.
+                      F.coalesce(bucket_of(F.col("_t"), bucket_us) + F.col("_later"), F.lit(0)).alias("_b"),
+                      F.when(F.col("account_id").isNull(), F.xxhash64("transaction_id")).alias("_spread")))
     before = Window.partitionBy("account_id", "_b", "_spread").orderBy("_t").rangeBetween(-window_us, -1)
     count = F.when(F.col("account_id").isNull() | F.col("_t").isNull(), F.lit(0)).otherwise(F.count("_t").over(before))
-    return (placed.withColumn("transactions_last_hour", count.cast("long")).where(F.col("_row").isNotNull())
-            .select("_row.*", "transactions_last_hour"))
+    return (placed.withColumn("transactions_last_hour", count.cast("long")).where("_own")
+            .drop("_t", "_own", "_b", "_spread"))
 
 
 def time_since_last(transactions: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
@@ -63,9 +64,11 @@ def velocity_profile(counted: DataFrame, frequent_above: int = 8) -> DataFrame:
     """Per account: how many transactions it makes within an hour (median, p99, maximum),
     and how many of its transactions come after more than ``frequent_above`` others."""
     own = counted.where(F.col("account_id").isNotNull())
-    figures = own.groupBy("account_id").agg(
-        F.count("*").alias("transactions"), F.max("transactions_last_hour").alias("max_last_hour"),
-        F.count_if(F.col("transactions_last_hour") > frequent_above).alias("frequent"))
+    # The percentiles start from the same counts, so Spark works them out once.
+    counts = own.groupBy("account_id", "transactions_last_hour").agg(F.count("*").alias("n"))
+    frequent = F.when(F.col("transactions_last_hour") > frequent_above, F.col("n")).otherwise(0)
+    figures = counts.groupBy("account_id").agg(
+        F.sum("n").alias("transactions"), F.max("transactions_last_hour").alias("max_last_hour"), F.sum(frequent).alias("frequent"))
     ranks = rank_percentiles(own, ["account_id"], "transactions_last_hour", {"median_last_hour": 0.5, "p99_last_hour": 0.99})
     return figures.join(ranks, "account_id").select(
         "account_id", "transactions", F.col("median_last_hour").cast("long").alias("median_last_hour"),

@@ -45,6 +45,17 @@ def test_last_hour_bucket_width_does_not_matter(spark):
     assert a == b
 
 
+def test_last_hour_keeps_every_column_and_rows_without_account_or_time(spark):
+    rows = [("a", T0, 1, "x"), ("b", T0 + dt.timedelta(minutes=5), 1, None), ("c", None, 1, "y"), ("d", T0, None, "z"), ("e", T0, None, "z"),
+            ("a", T0, 1, "x"), (None, T0 + dt.timedelta(minutes=65), 1, "w")]
+    df = spark.createDataFrame(rows, "transaction_id string, event_time timestamp, account_id long, note string")
+    got = activity.with_last_hour(df)
+    assert got.columns == [*df.columns, "transactions_last_hour"]
+    assert {(r.transaction_id, r.account_id, r.note, r.transactions_last_hour) for r in got.collect()} == {
+        ("a", 1, "x", 0), ("b", 1, None, 1), ("c", 1, "y", 0), ("d", None, "z", 0), ("e", None, "z", 0), (None, 1, "w", 1)}
+    assert got.count() == 6
+
+
 def test_time_since_last_matches_brute_force(spark):
     rows = _transactions(1500, seed=11)
     distinct = list({r[0]: r for r in rows}.values())
@@ -66,3 +77,9 @@ def test_velocity_profile_of_known_counts(spark):
     df = spark.createDataFrame(counts, "account_id long, transactions_last_hour long")
     got = sorted(tuple(r) for r in activity.velocity_profile(df).collect())
     assert got == [(1, 100, 50, 99, 99, 91), (2, 1, 0, 0, 0, 0)]
+
+
+def test_velocity_profile_counts_transactions_without_a_count(spark):
+    df = spark.createDataFrame([(1, None), (1, 9), (1, 9), (2, 3)], "account_id long, transactions_last_hour long")
+    got = sorted(tuple(r) for r in activity.velocity_profile(df).collect())
+    assert got == [(1, 3, 9, 9, 9, 2), (2, 1, 3, 3, 3, 0)]

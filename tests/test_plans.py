@@ -62,3 +62,12 @@ def test_generated_transactions_are_not_broadcast(spark, sf001):
 def test_last_hour_takes_two_shuffles(spark, sf001):
     plan = _plan(transaction_reports.transactions_last_hour(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_velocity_profile_counts_once_and_reads_three_columns(spark, sf001):
+    profile = transaction_reports.account_velocity_profile(spark, sf001)
+    profile.collect()
+    plan = _plan(profile).split("Initial Plan")[0]
+    assert re.findall(r"ReadSchema: struct<([^>]*)>", plan) == ["transaction_id:string,event_time:timestamp,account_id:bigint"]
+    # Transactions are dealt once by id and once by account and hour; whoever else needs them reuses that.
+    assert len(re.findall(r"\+- Exchange hashpartitioning\((?:transaction_id#\d+|account_id#\d+L, _b#\d+L, _spread#\d+L),", plan)) == 2
