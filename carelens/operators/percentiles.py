Percentiles: both sides of the join share one count (account_velocity_profile)

Symptom: exact percentiles computed their input twice, so account_velocity_profile ran its one-hour windows twice.
Evidence: the value's bucket counted as nullable, so the join on it put a filter below the count on one side only and Spark could not reuse the shuffle.
Fix: the bucket, which is never null, is declared so.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 342 s, shuffle 7.87 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.25 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 369 -> 352 MB; at 6 GB of input CPU 12408 -> 2719 s, shuffle 48.56 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.52 GB, longest task 47 -> 53 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1808 -> 472 s, shuffle 7.77 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.25 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 369 -> 352 MB.

@@ -29,14 +29,18 @@ _TOP = 10 * _OFFSET   # +infinity and NaN (Spark orders NaN above every number)
 
 
 def value_bucket(v: Column) -> Column:
-    """A LONG that never decreases as ``v`` increases (Spark's double ordering)."""
+    """A LONG that never decreases as ``v`` increases (Spark's double ordering).
+
+    It is never NULL, and declared so: joins on it then add no filter of their own, and both
+    sides can share one computation of the values.
+    """
     scaled = F.floor(F.log(F.abs(v)) * F.lit(float(BUCKETS_PER_E)))
-    return (F.when(F.isnan(v), F.lit(_TOP + 1))
-            .when(v == F.lit(math.inf), F.lit(_TOP))
-            .when(v == F.lit(-math.inf), F.lit(-_TOP))
-            .when(v > 0, F.lit(_OFFSET) + scaled)
-            .when(v < 0, F.lit(-_OFFSET) - scaled)
-            .otherwise(F.lit(0))).cast("long")
+    bucket = (F.when(F.isnan(v), F.lit(_TOP + 1))
+              .when(v == F.lit(math.inf), F.lit(_TOP))
+              .when(v == F.lit(-math.inf), F.lit(-_TOP))
+              .when(v > 0, F.lit(_OFFSET) + scaled)
+              .when(v < 0, F.lit(-_OFFSET) - scaled))
+    return F.coalesce(bucket, F.lit(0)).cast("long")
 
 
 def rank_percentiles(df: DataFrame, keys: list[str], value: str,

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from carelens.operators.percentiles import rank_percentiles
 from carelens.plans import (admissions_reports, cost_reports, feed_reports, fraud_reports, publish_reports, quality_reports,
                             service_reports, transaction_reports)
+from carelens.sources.tables import read_table
 
 
 def _plan(df):
@@ -71,3 +73,9 @@ def test_velocity_profile_counts_once_and_reads_three_columns(spark, sf001):
     assert re.findall(r"ReadSchema: struct<([^>]*)>", plan) == ["transaction_id:string,event_time:timestamp,account_id:bigint"]
     # Transactions are dealt once by id and once by account and hour; whoever else needs them reuses that.
     assert len(re.findall(r"\+- Exchange hashpartitioning\((?:transaction_id#\d+|account_id#\d+L, _b#\d+L, _spread#\d+L),", plan)) == 2
+
+
+def test_percentiles_count_their_values_once(spark, sf001):
+    percentiles = rank_percentiles(read_table(spark, sf001, "requests"), ["service"], "latency_ms", {"p95": 0.95})
+    percentiles.collect()
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(service#\d+, latency_ms#\d+,", _plan(percentiles).split("Initial Plan")[0])) == 1
