@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.session import checkpoint_base
+
 # Latency target (ms) for p99 headroom and spare capacity advice.
 LATENCY_TARGET_MS = 50.0
 # Rule set 'percentiles': mean < 50, p95 < 55, p99 < 60. Rule set 'max': mean < 50, max < 60.
@@ -84,8 +86,12 @@ def requirements_rollup(verdicts: DataFrame) -> DataFrame:
     """Per scope and over all verdicts ('all'): all passed, counts, and failed names.
 
     ``failed`` sorts the names of failed requirements of the scope; a scope has a
-    handful of requirements, so the list is bounded by the rule set, not the data.
+    handful of requirements, so the list is bounded by the rule set, not the data. The
+    verdicts are written once, as both summaries read them and each takes a pass over the data.
     """
+    checkpoint_base(verdicts.sparkSession)
+    verdicts = verdicts.checkpoint()
+
     def summary(df):
         return df.agg(
             F.bool_and("passed").alias("all_passed"),

@@ -6,7 +6,7 @@ import pytest
 
 from carelens.operators.percentiles import rank_percentiles
 from carelens.plans import (admissions_reports, cost_reports, feed_reports, fraud_reports, publish_reports, quality_reports,
-                            service_reports, transaction_reports)
+                            requirement_reports, service_reports, transaction_reports)
 from carelens.sources.tables import read_table
 
 
@@ -75,6 +75,11 @@ def test_velocity_profile_counts_once_and_reads_three_columns(spark, sf001):
     assert len(re.findall(r"\+- Exchange hashpartitioning\((?:transaction_id#\d+|account_id#\d+L, _b#\d+L, _spread#\d+L),", plan)) == 2
 
 
+def test_requirements_rollup_works_out_the_verdicts_once(spark, sf001):
+    # Both summaries read the written verdicts, not the tables again.
+    assert "FileScan" not in _plan(requirement_reports.requirements_rollup(spark, sf001))
+
+
 def test_percentiles_count_their_values_once(spark, sf001):
     percentiles = rank_percentiles(read_table(spark, sf001, "requests"), ["service"], "latency_ms", {"p95": 0.95})
     percentiles.collect()
