@@ -17,10 +17,11 @@ from carelens.llm.graphs import stored
 
 # The kinds and what they look like. Quantifiers that never give back and look-behinds keep
 # the search linear in the text; the matches are the leftmost ones without overlap. Runs of
-# digits are matched only where their number of digits fits a card.
+# digits are matched only where their number of digits fits a card. Patterns of numbers begin with
+# the digit, so what comes before is looked at only there and not at every character.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 KINDS = list(PATTERNS)
@@ -146,10 +147,14 @@ def base_spans(text: Column) -> Column:
     Emails; IPv4 addresses with parts up to 255; card numbers of 14 to 19 digits with a right
     check digit; phone numbers with ``+`` and 10 to 15 digits. NULL has none.
     """
-    signs = {"email": text.contains("@"), "phone": text.contains("+")}
-    found = [F.when(signs.get(kind, text.rlike("[0-9]")), _spans(text, kind)).otherwise(F.array().cast(_SPANS))
-             for kind in KINDS]
-    return F.array_sort(F.concat(*found))
+    def found_if(sign: Column, spans: Column) -> Column:
+        return F.when(sign, spans).otherwise(F.array().cast(_SPANS))
+
+    emails = found_if(text.contains("@"), _spans(text, "email"))
+    phones = found_if(text.contains("+"), _spans(text, "phone"))
+    # All other kinds have digits, for which the text is searched once.
+    numbers = found_if(text.rlike("[0-9]"), F.concat(_spans(text, "ip"), _spans(text, "card"), phones))
+    return F.array_sort(F.concat(emails, numbers))
 
 
 def _text_key(text: Column) -> Column:

@@ -44,6 +44,12 @@ def test_private_data_equals_a_plain_search(spark, odd_documents):
     assert private_data.find_private_data(odd_documents).count() == odd_documents.count()
 
 
+def test_a_text_is_searched_once_for_digits(spark):
+    found = spark.createDataFrame([(None,), ("",), ("no number + @",)], "text string").select(private_data.base_spans(F.col("text")).alias("spans"))
+    assert found._jdf.queryExecution().analyzed().toString().count(", [0-9])") == 1
+    assert [r.spans for r in found.collect()] == [[], [], []]
+
+
 def test_identifiers_are_learnt_from_their_contexts(spark):
     # Made-up members: most give an address after "member contact", two a number of unknown form.
     known = [(k, f"In row {k % 3} the member contact user{k}@mail.example.com was noted.") for k in range(20)]
